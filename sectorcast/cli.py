@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one of them."""
+"""The command line: list the jobs, run one of them, or query a warehouse."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ import json
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from sectorcast.jobs import all_jobs
 from sectorcast.session import build_session
+from sectorcast.sources.warehouse import Warehouse
+from sectorcast.views import register_warehouse
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -30,7 +34,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--target", help="the warehouse folder, for a job that stores tables")
-    run.add_argument("--output", help="a new folder to save the result to, as Parquet")
     run.add_argument(
         "--set",
         type=_option,
@@ -39,29 +42,44 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="another argument of the job; the value is read as JSON if it can be",
     )
+    sql = commands.add_parser("sql", help="run a Spark SQL query over a warehouse's tables")
+    sql.add_argument("query")
+    sql.add_argument("--target", required=True, help="the warehouse folder")
+    for command in (run, sql):
+        command.add_argument("--output", help="a new folder to save the result to, as Parquet")
     return parser
 
 
+def _run_job(parser: argparse.ArgumentParser, given: argparse.Namespace) -> DataFrame:
+    job = all_jobs().get(given.job)
+    if job is None:
+        parser.error(f"there is no job {given.job!r}; 'list' shows them all")
+    options = dict(given.set, **({"target": given.target} if given.target else {}))
+    try:
+        inspect.signature(job).bind("spark", given.data, **options)
+    except TypeError as problem:
+        parser.error(f"{given.job} {problem}")
+    return job(build_session(), given.data, **options)
+
+
+def _run_query(given: argparse.Namespace) -> DataFrame:
+    spark = build_session()
+    register_warehouse(Warehouse(spark, given.target))
+    return spark.sql(given.query)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, give."""
-    parser, jobs = _parser(), all_jobs()
+    parser = _parser()
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, job in jobs.items():
+        for name, job in all_jobs().items():
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    if given.job not in jobs:
-        parser.error(f"there is no job {given.job!r}; 'list' shows them all")
-    options = dict(given.set, **({"target": given.target} if given.target else {}))
-    try:
-        inspect.signature(jobs[given.job]).bind("spark", given.data, **options)
-    except TypeError as problem:
-        parser.error(f"{given.job} {problem}")
-
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sectorcast").setLevel(logging.INFO)
-    result = jobs[given.job](build_session(), given.data, **options)
+    result = _run_job(parser, given) if given.command == "run" else _run_query(given)
     if given.output:
         result.write.parquet(given.output)
     else:

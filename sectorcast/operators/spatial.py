@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorcast.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
+from sectorcast.parallel import spread
 from sectorcast.sources.scratch import materialize
 
 MAX_CELL_ROWS = 2000
@@ -45,7 +46,8 @@ def within_distance(
     corner = _cell(f"(_here.{axis} - {reach}) / {side}" for axis in _AXES)
     steps = [_packed(step) for step in product((0, 1), repeat=3)]
     probes = (
-        left.withColumn("_here", position_km("point"))
+        spread(left, *on, "point")
+        .withColumn("_here", position_km("point"))
         .select("*", corner.alias("_cell"), F.explode(_longs(steps)).alias("_step"))
         .withColumn("_cell", F.col("_cell") + F.col("_step"))
     )

@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side."""
+"""Keeping all cores busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,3 +23,11 @@ def in_parallel(
     with ThreadPoolExecutor() as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [call.result() for call in calls]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, ahead of a step that works long on few bytes.
+
+    Left alone, adaptive execution would go by size and merge such rows into a handful of tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -14,7 +14,7 @@ from sectorcast.sources.tables import read_daily
 from sectorcast.sources.warehouse import Warehouse
 from sectorcast.star.dimensions import DIMENSIONS, FACT_TABLE, LOCATION, locations, weather_types
 from sectorcast.star.fact import LOCATION_ROLE, ROLES
-from sectorcast.star.refresh import Star, refresh_from_folder
+from sectorcast.star.refresh import Star, star_of
 from sectorcast.star.reports import dated, view_of_both_feeds, view_of_daily_feed
 
 # The findings that make a star unusable. All others describe the feeds and are only reported.
@@ -161,8 +161,8 @@ def run_mean_heating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_star_integrity_audit(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the star and audit the stored tables; broken keys fail the job."""
-    return audit_star(refresh_from_folder(Warehouse(spark, target), data_dir))
+    """Audit the stored star for repeats, gaps and unused members; broken keys fail the job."""
+    return audit_star(star_of(Warehouse(spark, target), data_dir))
 
 
 def run_dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def build_fact(
     daily: DataFrame, hourly: DataFrame, dimensions: Mapping[str, DataFrame]
 ) -> DataFrame:
     """The fact table for two feeds and the dimension tables built from the daily one."""
-    rows = _labelled_forecasts(daily, hourly)
+    rows = labelled_forecasts(daily, hourly)
     for role in (LOCATION_ROLE, *WEATHER_ROLES, *WIND_ROLES):
         rows = rows.join(role.view_of(dimensions[role.dimension.name]), role.lookup, "left")
     # The delta has left the rows partitioned by postcode, so naming it here saves a shuffle.
@@ -114,7 +114,7 @@ def live_forecast_view(daily: DataFrame, hourly: DataFrame | None = None) -> Dat
 
     Without ``hourly`` the means and deltas are null, which suits the reports that ignore them.
     """
-    rows = _labelled_forecasts(daily, hourly)
+    rows = labelled_forecasts(daily, hourly)
     for role in (LOCATION_ROLE, *WEATHER_ROLES):
         rows = rows.join(role.view_of(role.dimension.members(daily)), role.lookup, "left")
     types = {field.name: field.dataType.simpleString() for field in schemas.FACT}
@@ -124,7 +124,7 @@ def live_forecast_view(daily: DataFrame, hourly: DataFrame | None = None) -> Dat
     )
 
 
-def _labelled_forecasts(daily: DataFrame, hourly: DataFrame | None) -> DataFrame:
+def labelled_forecasts(daily: DataFrame, hourly: DataFrame | None = None) -> DataFrame:
     """The newest forecast per known sector and date, with every measure and lookup column."""
     measures = ranking_for(schemas.DAILY, WIND_COLUMNS)
     rows = newest(daily.where("pc_sect IS NOT NULL"), schemas.DAILY, SECTOR_DAY, measures)

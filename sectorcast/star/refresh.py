@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from sectorcast import schemas
 from sectorcast.loads.deliveries import delivered_between
 from sectorcast.operators.stacking import row_counts, union_all
-from sectorcast.sources.tables import Source, read_daily, read_hourly
+from sectorcast.sources.tables import (
+    DAILY_FEED,
+    HOURLY_FEED,
+    Source,
+    read_daily,
+    read_hourly,
+    table_path,
+)
 from sectorcast.sources.warehouse import Warehouse
 from sectorcast.star.dimensions import DIMENSIONS, FACT_TABLE, LOCATION
 from sectorcast.star.fact import LOCATION_ROLE, build_fact, forecast_view
@@ -22,42 +29,58 @@ log = logging.getLogger(__name__)
 
 # The five tables of one load, by name.
 Star = dict[str, DataFrame]
+Progress = Callable[[str], None]
 
-STAR_SCHEMAS = {**{d.name: d.schema for d in DIMENSIONS}, FACT_TABLE: schemas.FACT}
+STAR_TABLES = (*[dimension.name for dimension in DIMENSIONS], FACT_TABLE)
 
 FEEDS_STAGED = "feeds staged"
 DIMENSIONS_WRITTEN = "dimensions written"
 FACT_WRITTEN = "fact written"
 
 
-def refresh_star(
-    warehouse: Warehouse, daily: Source, hourly: Source, progress: Callable[[str], None] = log.info
+def load_star(
+    warehouse: Warehouse, daily: DataFrame, hourly: DataFrame, progress: Progress = log.info
 ) -> Star:
-    """Stage both feeds, load the dimensions, load the fact, drop the staging tables and publish.
+    """Write the dimensions, then the fact, and publish the five tables together.
 
-    Readers keep the earlier star until all five tables are complete, so a refresh that stops at
-    any point is simply run again. ``progress`` is told of each finished step.
+    Readers keep the earlier star until then, so a load that stops at any point is simply run
+    again. ``progress`` is told of each finished step.
     """
-    with warehouse.release() as release, staged_feeds(warehouse.spark, daily, hourly) as staged:
-        progress(FEEDS_STAGED)
-        staged_daily, staged_hourly = staged
-        dimensions = release.replace_all({d.name: d.build(staged_daily) for d in DIMENSIONS})
+    with warehouse.release() as release:
+        dimensions = release.replace_all({d.name: d.build(daily) for d in DIMENSIONS})
         progress(DIMENSIONS_WRITTEN)
-        fact = release.replace(FACT_TABLE, build_fact(staged_daily, staged_hourly, dimensions))
+        fact = release.replace(FACT_TABLE, build_fact(daily, hourly, dimensions))
         progress(FACT_WRITTEN)
     return {**dimensions, FACT_TABLE: fact}
 
 
+def refresh_star(
+    warehouse: Warehouse, daily: Source, hourly: Source, progress: Progress = log.info
+) -> Star:
+    """Stage both sources, load the star from the staging tables, and drop those."""
+    with staged_feeds(warehouse.spark, daily, hourly) as staged:
+        progress(FEEDS_STAGED)
+        return load_star(warehouse, *staged, progress)
+
+
 def read_star(warehouse: Warehouse) -> Star:
     """The five tables of the newest complete refresh."""
     snapshot = warehouse.snapshot()
-    return {table: snapshot.read(table) for table in STAR_SCHEMAS}
+    return {table: snapshot.read(table) for table in STAR_TABLES}
 
 
 def refresh_from_folder(warehouse: Warehouse, data_dir: str) -> Star:
     """Refresh the star from the feeds of a data folder."""
+    sources = table_path(data_dir, DAILY_FEED), table_path(data_dir, HOURLY_FEED)
+    return refresh_star(warehouse, *sources)
+
+
+def star_of(warehouse: Warehouse, data_dir: str) -> Star:
+    """The stored star. A warehouse without one first has it loaded from the data folder."""
+    if FACT_TABLE in warehouse.snapshot():
+        return read_star(warehouse)
     spark = warehouse.spark
-    return refresh_star(warehouse, read_daily(spark, data_dir), read_hourly(spark, data_dir))
+    return load_star(warehouse, read_daily(spark, data_dir), read_hourly(spark, data_dir))
 
 
 class _DrillStop(Exception):
@@ -98,8 +121,9 @@ def run_full_refresh(spark: SparkSession, data_dir: str, target: str | None = No
 def run_fact_weather_forecast(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the star, and show the stored fact table with the postcode of each row."""
-    star = refresh_from_folder(Warehouse(spark, target), data_dir)
+    """Load the star straight from the feeds, and show the stored facts with their postcodes."""
+    feeds = read_daily(spark, data_dir), read_hourly(spark, data_dir)
+    star = load_star(Warehouse(spark, target), *feeds)
     located = star[FACT_TABLE].join(LOCATION_ROLE.view_of(star[LOCATION.name]), "dim_location_key")
     return located.select(*schemas.FACT.names, "postcode")
 
@@ -107,8 +131,8 @@ def run_fact_weather_forecast(
 def run_fact_preview(
     spark: SparkSession, data_dir: str, target: str | None = None, rows: int = 10
 ) -> DataFrame:
-    """Rebuild the star, and show a few stored fact rows for a quick look."""
-    return refresh_from_folder(Warehouse(spark, target), data_dir)[FACT_TABLE].limit(rows)
+    """Show a few rows of the stored fact table, for a quick look after a load."""
+    return star_of(Warehouse(spark, target), data_dir)[FACT_TABLE].limit(rows)
 
 
 def run_refresh_restart(

@@ -1,12 +1,15 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from sectorcast.session import build_session
 from sectorcast.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.builders import write_data_folder
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -38,3 +41,29 @@ def sample_dir():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def ahead(request):
+    """Starts ``check(**parameters)`` for all selected cases of a test, and gives their futures.
+
+    On small tables a job mostly waits for its own planning, so several at once finish far sooner.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(test, check):
+        cases = [item for item in request.session.items if item.function is test]
+        return {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

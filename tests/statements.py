@@ -28,6 +28,7 @@ _NAMED_OTHERWISE = {
     "max_temperature_correction": "held_out_maxima",
     "fog_probability_model": "held_out_fog",
     "sector_climate_clusters": "climate_offsets",
+    "keyed_issue_log": "issue_log",
 }
 
 # These are tested against brute force or by their laws, in the test module of their package.
@@ -36,6 +37,7 @@ _WITHOUT_STATEMENT = {
     "feed_coverage",
     "ingest_daily_export",
     "refresh_restart",
+    "star_column_fill",
     "trip_replanning",
     "unusual_weather_scores",
 }
@@ -54,4 +56,5 @@ UNSTATED_COLUMNS = {
     "max_temperature_correction": ["predicted_max"],
     "fog_probability_model": ["fog_probability"],
     "sector_climate_clusters": ["cluster"],
+    "keyed_issue_log": ["issue_key"],
 }
