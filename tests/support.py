@@ -1,6 +1,8 @@
 """Comparing results with each other and with the cross-check SQL."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,8 +49,22 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_statement(result, data_dir, statement, unstated=()):
-    """A result has a statement's columns, types and rows, apart from its ``unstated`` columns."""
+    """But for ``unstated`` columns, a result equals a statement's. Returns the number of rows."""
     actual = result.drop(*unstated).toArrow()
     expected = duckdb_result(data_dir, crosscheck_sql(statement))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
+    return len(actual)
+
+
+def text_rows(result, *columns):
+    """Rows, or some of their columns, as one line of text each, in their own order."""
+    rows = rows_of(result.select(*columns) if columns else result)
+    return [" ".join("-" if value is None else str(value) for value in row) for row in rows]
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    return plan.getvalue()

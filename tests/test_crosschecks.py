@@ -28,7 +28,8 @@ def outcomes(ahead, spark, sample_dir, awkward_dir, empty_dir):
     def check(job, folder):
         result = JOBS[job](spark, folders[folder])
         unstated = UNSTATED_COLUMNS.get(job, ())
-        assert_matches_statement(result, folders[folder], STATEMENTS[job], unstated)
+        rows = assert_matches_statement(result, folders[folder], STATEMENTS[job], unstated)
+        assert rows or folder == "empty_dir", "two empty results prove nothing"
 
     return ahead(test_job_matches_its_statement, check)
 
