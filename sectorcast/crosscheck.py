@@ -31,5 +31,6 @@ def crosscheck_sql(name: str) -> str:
         step = waiting.pop()
         graph[step] = _uses(step)
         waiting += graph[step]
-    steps = [f"{step} AS (\n{_statements()[step]})" for step in TopologicalSorter(graph).static_order()]
+    in_order = TopologicalSorter(graph).static_order()
+    steps = [f"{step} AS (\n{_statements()[step]})" for step in in_order]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
-# A point in well-known text and in GeoJSON. Both give the longitude first.
-_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
-_WKT_POINT = rf"POINT\({_NUMBER} {_NUMBER}\)"
-_GEOJSON_POINT = rf'\{{"type":"Point","coordinates":\[{_NUMBER},{_NUMBER}\]\}}'
+_NUMBER = r"[-+]?[0-9.]+(?:[eE][-+]?[0-9]+)?"
 
 
 def parse_point(text: Column) -> Column:
-    """Read a point from well-known text or compact GeoJSON; null for anything else."""
+    """Read a point from well-known text or GeoJSON, in which it is two numbers, longitude first.
+
+    Text with any other count of numbers, such as an empty point or a line, gives null.
+    """
     numbers = F.regexp_extract_all(text, F.lit(_NUMBER), 0)
-    point = F.struct(
-        F.get(numbers, 0).cast("double").alias("lon"),
-        F.get(numbers, 1).cast("double").alias("lat"),
-    )
-    return F.when(text.rlike(rf"\A(?:{_WKT_POINT}|{_GEOJSON_POINT})\z"), point)
+    lon, lat = (F.get(numbers, place).try_cast("double") for place in (0, 1))
+    return F.when(F.size(numbers) == 2, F.struct(lon.alias("lon"), lat.alias("lat")))
 
 
 def is_valid_point(point: str = "point") -> Column:

@@ -55,9 +55,9 @@ def reload_month(warehouse: Warehouse, daily: DataFrame, hourly: DataFrame, mont
     hours = hourly.where((time >= _midnight(first)) & (time < _midnight(following)))
     facts = sector_day_facts(
         days.unionByName(previous_days, allowMissingColumns=True), hours.unionByName(previous_hours)
-    )
+    ).where(day >= first)
     with warehouse.release() as release:
-        release.replace_partitions(MONTHLY_FACTS, facts.where(day >= first), _BY_MONTH, {str(first)})
+        release.replace_partitions(MONTHLY_FACTS, facts, _BY_MONTH, {first.isoformat()})
 
 
 def _midnight(day: date) -> Column:
@@ -73,7 +73,7 @@ def run_backfill_month(
 ) -> DataFrame:
     """Reload one month of sector-day facts so that it takes in late deliveries.
 
-    A target without the table first gets one built from the deliveries before ``first_load_before``.
+    A target without the table first gets one from the deliveries before ``first_load_before``.
     """
     warehouse = Warehouse(spark, target)
     feeds = read_daily(spark, data_dir), read_hourly(spark, data_dir)

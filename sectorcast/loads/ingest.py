@@ -28,7 +28,9 @@ def ingest_export(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
                 REJECTED_LINES: parsed.where("NOT is_sound").select(schemas.EXPORT_LINES.names),
             }
         )
-    loaded = stored[STAGING_EXPORT].selectExpr("line_id", "'loaded' AS status", *schemas.DAILY.names)
+    loaded = stored[STAGING_EXPORT].selectExpr(
+        "line_id", "'loaded' AS status", *schemas.DAILY.names
+    )
     rejected = stored[REJECTED_LINES].selectExpr("line_id", "'rejected' AS status")
     return with_coordinates(loaded).unionByName(rejected, allowMissingColumns=True)
 

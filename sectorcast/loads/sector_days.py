@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sectorcast import schemas
 from sectorcast.loads.deliveries import catch_up
-from sectorcast.loads.upsert import CURRENT_HOURLY, merge_hourly
-from sectorcast.operators.latest import SECTOR_DAY, greatest_per_key, with_keys
-from sectorcast.plans.forecasts import daily_means, with_temperature_delta
+from sectorcast.loads.upsert import revise_means
+from sectorcast.operators.latest import SECTOR_DAY, with_keys
+from sectorcast.plans.forecasts import with_temperature_delta
 from sectorcast.sources.tables import read_daily, read_hourly
 from sectorcast.sources.warehouse import Partitioning, Release, Warehouse
 
@@ -38,39 +38,53 @@ def merge_sector_days(
     by = Partitioning("validity_date", period)
     if SECTOR_DAY_FACTS not in release:
         release.create(SECTOR_DAY_FACTS, schemas.SECTOR_DAY_FACT, by)
-    arrivals = with_keys(daily, SECTOR_DAY).select(*SECTOR_DAY, *DAILY_VALUES)
-    touched = merge_hourly(release, hourly, period) | by.partitions_of(arrivals)
+    forecast = F.struct(*DAILY_VALUES).alias("forecast")
+    arrivals = schemas.conform(
+        with_keys(daily, SECTOR_DAY).select(*SECTOR_DAY, *DAILY_VALUES), schemas.SECTOR_DAY_FACT
+    ).select(*SECTOR_DAY, forecast)
+    means, touched = revise_means(release, hourly, period, also_for=arrivals)
     if not touched:
         return touched
 
-    stored = release.read(SECTOR_DAY_FACTS, touched).select(arrivals.columns)
-    means = daily_means(release.read(CURRENT_HOURLY, touched))
-    revised = greatest_per_key(arrivals.union(stored), SECTOR_DAY, DAILY_VALUES).join(
-        means.selectExpr(*SECTOR_DAY, "daily_avg AS avg_temperature_day"), SECTOR_DAY, "left"
+    # Stored rows, arrivals and new means meet in one aggregation instead of two joins.
+    stored = release.read(SECTOR_DAY_FACTS, touched).select(*SECTOR_DAY, forecast, _as_stored())
+    revised = (
+        means.unionByName(arrivals, allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(SECTOR_DAY)
+        .agg(*[F.max(name).alias(name) for name in ("forecast", "stored", "hours", "daily_avg")])
+        .where("forecast IS NOT NULL")
+        .selectExpr(
+            *SECTOR_DAY,
+            "forecast.*",
+            "nvl2(hours, daily_avg, stored.tracked.avg_temperature_day) AS avg_temperature_day",
+            "stored",
+        )
     )
     _rewrite(release, batch, revised, by, touched)
 
     later = {name for name in release.partitions(SECTOR_DAY_FACTS) - touched if name > min(touched)}
     if later and (stale := _stale_partitions(release.read(SECTOR_DAY_FACTS), by)):
-        unchanged = release.read(SECTOR_DAY_FACTS, stale).select(revised.columns)
-        _rewrite(release, batch, unchanged, by, stale)
+        rows = release.read(SECTOR_DAY_FACTS, stale).select("*", _as_stored())
+        _rewrite(release, batch, rows, by, stale)
     return release.written_partitions(SECTOR_DAY_FACTS)
 
 
+def _as_stored() -> Column:
+    return F.struct(F.struct(*_TRACKED).alias("tracked"), "last_changed_batch").alias("stored")
+
+
 def _rewrite(
     release: Release, batch: int, rows: DataFrame, by: Partitioning, partitions: set[str]
 ) -> None:
     """Store ``rows`` as the content of ``partitions``, with fresh deltas and batch numbers."""
-    before = release.read(SECTOR_DAY_FACTS, partitions).select(
-        *SECTOR_DAY, F.struct(*_TRACKED).alias("before"), "last_changed_batch"
-    )
-    rows = rows.join(before, SECTOR_DAY, "left").withColumn("is_rewritten", F.lit(True))
+    rows = rows.withColumn("is_rewritten", F.lit(True))
     others = release.partitions(SECTOR_DAY_FACTS) - partitions
     if earlier := {name for name in others if name < max(partitions)}:
         ends = _partition_ends(release.read(SECTOR_DAY_FACTS, earlier), by)
         rows = rows.unionByName(ends, allowMissingColumns=True)
-    unchanged = F.struct(*_TRACKED).eqNullSafe(F.col("before"))
-    last_changed = F.when(unchanged, F.col("last_changed_batch")).otherwise(batch)
+    unchanged = F.struct(*_TRACKED).eqNullSafe(F.col("stored.tracked"))
+    last_changed = F.when(unchanged, F.col("stored.last_changed_batch")).otherwise(batch)
     facts = (
         with_temperature_delta(rows, mean="avg_temperature_day")
         .where("is_rewritten")
@@ -80,7 +94,7 @@ def _rewrite(
 
 
 def _partition_ends(facts: DataFrame, by: Partitioning) -> DataFrame:
-    """Per sector and partition, its last date and mean, and the mean its first row looks back to."""
+    """Per sector and partition, the last date and mean, and what the first row looks back to."""
     return facts.groupBy("pc_sect", by.first_day().alias(by.name)).agg(
         F.max("validity_date").alias("validity_date"),
         F.max_by("avg_temperature_day", "validity_date").alias("avg_temperature_day"),

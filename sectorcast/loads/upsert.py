@@ -1,4 +1,4 @@
-"""Merging new issues into a stored table of current forecasts."""
+"""Taking new issues into stored tables, at a cost that follows the batch and not the history."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sectorcast.operators.latest import SECTOR_TIME, greatest_per_key, with_keys
+from sectorcast.functions.clock import date_of
+from sectorcast.operators.latest import SECTOR_DAY, SECTOR_TIME, greatest_per_key, with_keys
+from sectorcast.plans.forecasts import daily_means
 from sectorcast.sources.warehouse import Partitioning, Release
 
-CURRENT_HOURLY = "current_hourly"
-HOURLY_FORECAST = [*SECTOR_TIME, "issued_at", "screen_temperature"]
+HOURLY_ISSUES = "hourly_issues"
+HOURLY_VERSION = ["issued_at", "screen_temperature"]
+HOURLY_FORECAST = [*SECTOR_TIME, *HOURLY_VERSION]
 
 
 def merge_newest(
@@ -31,7 +34,30 @@ def merge_newest(
     return release.written_partitions(table)
 
 
-def merge_hourly(release: Release, hourly: DataFrame, period: str) -> set[str]:
-    """Merge hourly deliveries into ``current_hourly``; return the partitions touched."""
+def revise_means(
+    release: Release, hourly: DataFrame, period: str, also_for: DataFrame | None = None
+) -> tuple[DataFrame, set[str]]:
+    """Take in hourly deliveries; return the ``daily_means`` they touch, and their partitions.
+
+    ``also_for`` asks for the means of further sector-days. The hourly feed is too large to rewrite
+    partitions of it with every batch, so its issues are appended to ``hourly_issues``. Which one is
+    in force is settled on reading, and only for the sector-days concerned.
+    """
     by = Partitioning("validity_date_and_time", period)
-    return merge_newest(release, CURRENT_HOURLY, hourly.select(HOURLY_FORECAST), SECTOR_TIME, by)
+    is_first_batch = HOURLY_ISSUES not in release
+    arrivals = greatest_per_key(with_keys(hourly, SECTOR_TIME), SECTOR_TIME, HOURLY_VERSION)
+    added = release.append(HOURLY_ISSUES, arrivals, by)
+    days, partitions = _dated(added).select(SECTOR_DAY), release.written_partitions(HOURLY_ISSUES)
+    if also_for is not None:
+        days = days.union(also_for.select(SECTOR_DAY))
+        partitions |= Partitioning("validity_date", period).partitions_of(also_for)
+    if is_first_batch:
+        return daily_means(added), partitions
+    issues = _dated(release.read(HOURLY_ISSUES, partitions))
+    wanted = issues.join(days.distinct(), SECTOR_DAY, "semi")
+    in_force = greatest_per_key(wanted, [*SECTOR_TIME, "validity_date"], HOURLY_VERSION)
+    return daily_means(in_force), partitions
+
+
+def _dated(hourly: DataFrame) -> DataFrame:
+    return hourly.withColumn("validity_date", date_of("validity_date_and_time"))

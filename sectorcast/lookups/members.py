@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorcast.functions.wind import register_wind_functions
 from sectorcast.operators.latest import SECTOR_DAY, current_daily
+from sectorcast.operators.skew import sliced_join
 from sectorcast.plans.wind import current_wind_readings
 from sectorcast.sources.tables import read_daily
 from sectorcast.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ def run_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each current maximum at every point that its sector has had."""
     daily = read_daily(spark, data_dir)
     maxima = current_daily(daily, "max_temperature_day").withColumnRenamed("pc_sect", "postcode")
-    return maxima.join(locations(daily), "postcode")
+    return sliced_join(maxima, locations(daily), ["postcode"])
 
 
 def run_decoded_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def run_star_column_fill(
 
     def columns_of(table: str, rows: DataFrame) -> DataFrame:
         entries = ", ".join(f"'{name}', '{kind}', count({name})" for name, kind in rows.dtypes)
-        listing = f"stack({len(rows.columns)}, {entries}) AS (column_name, column_type, filled_rows)"
+        listing = f"stack({len(rows.columns)}, {entries}) AS (column_name, column_type, filled)"
         return rows.selectExpr(listing).select(F.lit(table).alias("table_name"), "*")
 
     star = star_of(Warehouse(spark, target), data_dir)

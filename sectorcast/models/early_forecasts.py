@@ -130,7 +130,8 @@ def run_max_temperature_correction(
     spark: SparkSession, data_dir: str, target: str | None = None, learn_before: str = "2024-03-15"
 ) -> DataFrame:
     """Learn how early maxima get revised, store the model and try it on the later dates."""
-    revised = revised_forecasts(read_daily(spark, data_dir), CORRECTION_INPUTS, "max_temperature_day")
+    outcome = "max_temperature_day"
+    revised = revised_forecasts(read_daily(spark, data_dir), CORRECTION_INPUTS, outcome)
     examples = materialize(revised.where("max_temperature_day IS NOT NULL"))
     is_past = F.col("validity_date") < F.lit(learn_before).cast("date")
     warehouse = Warehouse(spark, target)

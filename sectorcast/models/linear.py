@@ -35,7 +35,8 @@ class LinearModel:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row, with a column for the intercept and for each weight."""
         numbers = {"intercept": self.intercept, **self.weights}
-        return spark.range(1, numPartitions=1).select([F.lit(v).alias(k) for k, v in numbers.items()])
+        columns = [F.lit(number).alias(name) for name, number in numbers.items()]
+        return spark.range(1, numPartitions=1).select(columns)
 
     def score(self, features: Mapping[str, str]) -> Column:
         terms = [F.expr(features[name]) * weight for name, weight in self.weights.items()]

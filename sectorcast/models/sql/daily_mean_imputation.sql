@@ -1,7 +1,8 @@
 -- uses: current_daily, known_temperatures
 -- Least squares on two inputs has a closed form in their covariances.
 WITH days AS (
-    SELECT forecast.pc_sect, validity_date, max_temperature_day AS high, min_temperature_night AS low,
+    SELECT forecast.pc_sect, validity_date,
+        max_temperature_day AS high, min_temperature_night AS low,
         count(celsius) AS readings, avg(celsius) AS y
     FROM current_daily forecast
     LEFT JOIN known_temperatures hourly

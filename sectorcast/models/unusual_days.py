@@ -41,7 +41,7 @@ def unusual_weather_scores(daily: DataFrame) -> DataFrame:
 
 
 def _squared_distance_sql(moments: Moments) -> str:
-    """Successive residuals are uncorrelated, so their standardised squares add up to the distance."""
+    """Successive residuals are uncorrelated, so the distance sums their standardised squares."""
     residuals = moments.residuals()
     if not residuals[-1].sum_of_squares:
         return "NULL"

@@ -44,7 +44,7 @@ def with_component(
         )
         if edges.isEmpty():
             break
-        merges.append(materialize(_contract(edges, seed, edges_per_chunk)))
+        merges.append(materialize(_merge_locally(edges, seed, edges_per_chunk)))
         edges = _follow(_follow(edges, "src", merges[-1]), "dst", merges[-1])
 
     labelled = rows.withColumn("component", F.col("node"))
@@ -57,14 +57,15 @@ def with_component(
     return _follow(labelled, "component", final)
 
 
-def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _merge_locally(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Give every ``node`` of the edges a ``root`` from its own component."""
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    find_roots = partial(_roots_by_chunk, size=edges_per_chunk)
     return (
         edges.repartitionByRange("src", "dst")
         .sortWithinPartitions("src", "dst")
         .withColumns(ranks)
-        .mapInArrow(partial(_roots_by_chunk, size=edges_per_chunk), "node long, root long, rank long")
+        .mapInArrow(find_roots, "node long, root long, rank long")
         .groupBy("node")
         .agg(F.min_by("root", "rank").alias("root"))
     )

@@ -22,7 +22,8 @@ def moment_sums(columns: Sequence[str]) -> Column:
         return f"array({', '.join(f'sum(CAST({term} AS DECIMAL(28, 0)))' for term in terms)})"
 
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(columns, 2)]
-    return F.expr(f"struct(count(*) AS rows, {sums(columns)} AS sums, {sums(products)} AS products)")
+    fields = f"count(*) AS rows, {sums(columns)} AS sums, {sums(products)} AS products"
+    return F.expr(f"struct({fields})")
 
 
 @dataclass(frozen=True)

@@ -1,23 +1,24 @@
 """Distance joins between points, as equi-joins on the cells of a grid.
 
 The grid is made of cubes in the space around the Earth's centre, so the poles and the 180th
-meridian need no special care. All points must be valid.
+meridian need no special care. All points must be valid. Joins with a side that was exploded over
+cells ask for a sort-merge join, as Spark would take that side for small enough to broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorcast.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
-from sectorcast.parallel import spread
+from sectorcast.operators.skew import sliced_join
 from sectorcast.sources.scratch import materialize
 
-MAX_CELL_ROWS = 2000
+MAX_CELL_ROWS = 500
 
 _AXES = "xyz"
 # A cell's three indices are packed into one bigint, which allows cubes down to 10 metres.
@@ -46,32 +47,17 @@ def within_distance(
     corner = _cell(f"(_here.{axis} - {reach}) / {side}" for axis in _AXES)
     steps = [_packed(step) for step in product((0, 1), repeat=3)]
     probes = (
-        spread(left, *on, "point")
-        .withColumn("_here", position_km("point"))
+        left.withColumn("_here", position_km("point"))
         .select("*", corner.alias("_cell"), F.explode(_longs(steps)).alias("_step"))
         .withColumn("_cell", F.col("_cell") + F.col("_step"))
     )
     targets = right.withColumn("_there", position_km("other_point")).withColumn(
         "_cell", _cell(f"_there.{axis} / {side}" for axis in _AXES)
     )
-
-    keys = [*on, "_cell"]
-    slices = F.ceil(F.count("*") / max_cell_rows).alias("_slices")
-    crowded = targets.groupBy(keys).agg(slices).where("_slices > 1")
-    if not crowded.isEmpty():
-        crowded, count = materialize(crowded), F.expr("coalesce(_slices, 1)")
-        probes = probes.join(crowded, keys, "left").withColumn(
-            "_slice", F.explode(F.sequence(F.lit(0), count - 1))
-        )
-        targets = targets.join(crowded, keys, "left").withColumn(
-            "_slice", F.pmod(F.xxhash64(*right.columns), count)
-        )
-        keys.append("_slice")
-
     chord = _length(f"_here.{axis} - _there.{axis}" for axis in _AXES)
     distance = distance_km("point", "other_point")
     return (
-        probes.join(targets, keys)
+        sliced_join(probes, targets, [*on, "_cell"], max_cell_rows, may_broadcast=False)
         .where(F.expr(f"{chord} <= {reach}") & (distance <= F.expr(f"double({radius_km})")))
         .select(*left.columns, *right.drop(*on).columns, distance.alias("distance_km"))
     )
@@ -87,13 +73,14 @@ def nearest(places: DataFrame, candidates: DataFrame, label: str, max_km: float)
     radii = [max_km]
     while radii[-1] / 4 >= _SMALLEST_RADIUS_KM:
         radii.append(radii[-1] / 4)
-    rungs = ", ".join(f"({radius}D AS _radius, {_clique_side(radius)}D AS _side)" for radius in radii)
+    rungs = ", ".join(f"({km}D AS _radius, {_clique_side(km)}D AS _side)" for km in radii)
+    cell = _cell(f"_at.{axis} / _side" for axis in _AXES)
 
     def on_every_rung(points: DataFrame) -> DataFrame:
         return (
             points.withColumn("_at", position_km("point"))
             .selectExpr("*", f"inline(array({rungs}))")
-            .select(*points.columns, "_radius", _cell(f"_at.{a} / _side" for a in _AXES).alias("_in"))
+            .select(*points.columns, "_radius", cell.alias("_in"))
         )
 
     one_per_point = materialize(candidates.groupBy("point").agg(F.min(label).alias(label)))
@@ -113,21 +100,26 @@ def nearest(places: DataFrame, candidates: DataFrame, label: str, max_km: float)
     )
 
 
-def touch_graph(rows: DataFrame, radius_km: float, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def with_patch(rows: DataFrame, radius_km: float, name: str) -> DataFrame:
+    """Add the patch of each ``point``: a cell so small that all its points are in range."""
+    if radius_km < _SMALLEST_RADIUS_KM:
+        raise ValueError(f"the radius must be at least {_SMALLEST_RADIUS_KM} km")
+    cell = _cell(f"_at.{axis} / {_clique_side(radius_km)}D" for axis in _AXES)
+    return rows.withColumn("_at", position_km("point")).select(*rows.columns, cell.alias(name))
+
+
+def touch_graph(
+    rows: DataFrame, radius_km: float, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """A graph whose components are the chains of rows at most ``radius_km`` apart.
 
-    Returns the rows with a ``node``, and the edges as ``src`` and ``dst``. A node is a cell so small
-    that all its points touch, and two cells are linked at the first touching pair found. However
-    dense the points, no pair of them is ever emitted. Nearby nodes get nearby numbers.
+    Returns the rows with a ``node``, and the edges as ``src`` and ``dst``. A node is a patch, whose
+    points all touch, and two patches are linked at the first touching pair found. However dense the
+    points, no pair of them is ever emitted. Nearby nodes get nearby numbers.
     """
-    if radius_km < _SMALLEST_RADIUS_KM:
-        raise ValueError(f"the radius must be at least {_SMALLEST_RADIUS_KM} km")
     side, reach, keys = f"{_clique_side(radius_km)}D", radius_km + _SLACK_KM, [*on, "_cell"]
-    placed = materialize(
-        rows.withColumn("_at", position_km("point")).withColumn(
-            "_cell", _cell(f"_at.{axis} / {side}" for axis in _AXES)
-        )
-    )
+    placed = materialize(with_patch(rows, radius_km, "_cell"))
+    placed = placed.withColumn("_at", position_km("point"))
     # The numbers are stable from here on, because they are stored before anything uses them.
     cells = materialize(
         placed.groupBy(keys)
@@ -158,7 +150,7 @@ def touch_graph(rows: DataFrame, radius_km: float, on: Sequence[str]) -> tuple[D
         distance_km("point", "other_point") <= radius_km
     )
     edges = (
-        points.join(boxes_nearby, keys)
+        points.join(boxes_nearby.hint("merge"), keys)
         .where(f"{gap_to_box} <= {reach}D")
         .join(others, touches, "semi")
         .selectExpr("node AS src", "dst")
@@ -172,7 +164,7 @@ def _clique_side(radius_km: float) -> float:
     return (chord - _SLACK_KM) / math.sqrt(3)
 
 
-def _cell(coordinates) -> Column:
+def _cell(coordinates: Iterable[str]) -> Column:
     """The cell at three coordinates, each given as SQL in units of the cell's side."""
     return F.expr(" + ".join(f"floor({c}) * {stride}" for c, stride in zip(coordinates, _STRIDES)))
 
@@ -185,5 +177,5 @@ def _longs(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
-def _length(components) -> str:
+def _length(components: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'({c}) * ({c})' for c in components)})"

@@ -13,15 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sectorcast.functions.clock import hour_start
+from sectorcast.operators.skew import has_crowded_key
 
 MAX_WINDOW_ROWS = 50_000
 
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str], limit: int = MAX_WINDOW_ROWS) -> bool:
-    """Whether any key has more rows than one window should hold. Reads the key columns only."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
-
-
 def with_history(
     events: DataFrame, keys: Sequence[str], time: str, value: str, *, by_hour: bool
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from sectorcast import schemas
 from sectorcast.functions import postcodes
 from sectorcast.functions.clock import month_of, season
 from sectorcast.functions.geo import is_valid_point
-from sectorcast.functions.numeric import correlation, rounded_mean
+from sectorcast.functions.numeric import correlation
 from sectorcast.functions.weather import FOG_BELOW_M, degree_days
 from sectorcast.operators.latest import current_daily, ranking_for
 from sectorcast.operators.spatial import within_distance

@@ -139,7 +139,7 @@ def three_hourly_reconciliation(hourly: DataFrame, three_hourly: DataFrame) -> D
 
 
 def feed_coverage(hourly: DataFrame, sketch_bits: int = 14) -> DataFrame:
-    """Rows, and estimates of distinct sectors and sector-hours, per delivery day, month and overall.
+    """Rows, and estimated distinct sectors and sector-hours, per delivery day, month and in all.
 
     The feed is read once into HyperLogLog sketches per day, which merge into the longer periods.
     With 14 bits their standard error is 0.8%.

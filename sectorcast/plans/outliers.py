@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sectorcast.functions.geo import is_valid_point
 from sectorcast.functions.numeric import hundredths
 from sectorcast.operators.latest import SECTOR_DAY, current_daily
-from sectorcast.operators.spatial import within_distance
+from sectorcast.operators.skew import has_crowded_key
+from sectorcast.operators.spatial import with_patch, within_distance
 from sectorcast.sources.scratch import materialize
 from sectorcast.sources.tables import read_daily
 
@@ -16,58 +17,70 @@ _MAXIMUM = "max_temperature_day"
 
 
 def spatial_temperature_outliers(
-    daily: DataFrame, radius_km: float = 10, min_neighbours: int = 3, deviation_above: float = 5
+    daily: DataFrame,
+    radius_km: float = 10,
+    min_neighbours: int = 3,
+    deviation_above: float = 5,
+    max_patch_rows: int = 100,
 ) -> DataFrame:
-    """Maxima far from the median of the other sectors within ``radius_km`` on the same date."""
+    """Maxima far from the median of the other sectors within ``radius_km`` on the same date.
+
+    Rows that agree in point and value share one median, and enter others' medians as one weighted
+    row. If more than ``max_patch_rows`` sectors are anywhere all in range of each other, the rows
+    that provably are ordinary are set aside first, so that a dense town is not joined with itself.
+    """
     current = current_daily(daily, _MAXIMUM, "point")
     rows = materialize(current.where(F.col(_MAXIMUM).isNotNull() & is_valid_point()))
-    # Taking a row out of its own surroundings moves the values above it down by one place.
-    middles = [f"if({_MAXIMUM} > {side}, {side}, after_{side})" for side in ("lower", "upper")]
+    rows = suspects = rows.withColumn("value", hundredths(_MAXIMUM))
+    patches = with_patch(rows, radius_km, "patch")
+    if has_crowded_key(patches, ["validity_date", "patch"], max_patch_rows):
+        suspects = _suspects(patches, radius_km, deviation_above)
+
+    reading = ["validity_date", "point", "value"]
+    others = rows.groupBy(reading).count().toDF("validity_date", "other_point", "other", "count")
+    weight = F.expr("count - int(other_point = point AND other = value)")
+    medians = (
+        within_distance(suspects.select(reading).distinct(), others, radius_km, ["validity_date"])
+        .groupBy(reading)
+        .agg(F.sum(weight).alias("neighbours"), F.percentile("other", 0.5, weight).alias("median"))
+    )
     return (
-        rows.join(_middle_values(rows, radius_km), ["validity_date", "point"])
+        rows.join(medians, reading)
         .selectExpr(
             *SECTOR_DAY,
             _MAXIMUM,
             "neighbours",
-            f"CAST(({' + '.join(middles)}) / 2 AS DECIMAL(8, 3)) AS neighbour_median",
-            f"CAST({_MAXIMUM} - neighbour_median AS DECIMAL(8, 3)) AS deviation",
+            "CAST(median / 100 AS DECIMAL(8, 3)) AS neighbour_median",
+            "CAST((value - median) / 100 AS DECIMAL(8, 3)) AS deviation",
         )
         .where((F.col("neighbours") >= min_neighbours) & (F.abs("deviation") > deviation_above))
     )
 
 
-def _middle_values(rows: DataFrame, radius_km: float) -> DataFrame:
-    """Per date and point, the sorted maxima nearby at the places that a median can come from.
+def _suspects(rows: DataFrame, radius_km: float, far: float) -> DataFrame:
+    """A superset of the outliers, found from counts per patch and whole degree alone.
 
-    Rows are counted by point and value first. Any number of sectors at one point so share one
-    histogram of their surroundings, whose length the range of temperatures bounds.
+    At least half of an outlier's neighbours lie ``far`` to one side of it. For each side, every
+    possible neighbour that may lie there counts for a row, and every row of its own patch that does
+    not counts against it.
     """
-    place = ["validity_date", "point"]
-    readings = rows.groupBy("validity_date", F.col("point").alias("other_point"), _MAXIMUM).count()
-    around = Window.partitionBy(place)
-    histograms = (
-        within_distance(rows.select(place).distinct(), readings, radius_km, on=["validity_date"])
-        .groupBy(*place, _MAXIMUM)
-        .agg(F.sum("count").alias("count"))
-        .select(
-            *place,
-            _MAXIMUM,
-            F.sum("count").over(around.orderBy(_MAXIMUM)).alias("last_place"),
-            (F.sum("count").over(around) - 1).alias("neighbours"),
-        )
+    group = ["validity_date", "patch", "degree"]
+    rows = rows.withColumn("degree", F.floor(F.col("value") / 100))
+    counts = materialize(rows.groupBy(group).agg(F.min("point").alias("point"), F.count("*")))
+    others = counts.toDF("validity_date", "other_patch", "other_degree", "other_point", "others")
+    balances = ", ".join(
+        f"sum(CASE WHEN {gap} + 1 > {far} THEN others WHEN other_patch = patch THEN -others END)"
+        for gap in ("degree - other_degree", "other_degree - degree")
     )
-    places = {
-        "lower": "(neighbours + 1) DIV 2",
-        "after_lower": "(neighbours + 1) DIV 2 + 1",
-        "upper": "neighbours DIV 2 + 1",
-        "after_upper": "neighbours DIV 2 + 2",
-    }
-    return histograms.groupBy(*place, "neighbours").agg(
-        *[
-            F.expr(f"min({_MAXIMUM}) FILTER (WHERE last_place >= {at})").alias(name)
-            for name, at in places.items()
-        ]
+    # Each of two neighbours is within one radius of the point that stands for its group, and a row
+    # has counted against itself once.
+    open_groups = (
+        within_distance(counts.select(*group, "point"), others, 3 * radius_km, ["validity_date"])
+        .groupBy(group)
+        .agg(F.expr(f"greatest({balances}) AS balance"))
+        .where("balance >= -1")
     )
+    return rows.join(open_groups, group, "semi")
 
 
 def temperature_anomalies(

@@ -15,12 +15,8 @@ from sectorcast.operators.latest import (
     ranking_for,
     with_keys,
 )
-from sectorcast.operators.timeline import (
-    MAX_WINDOW_ROWS,
-    greatest_as_of,
-    has_crowded_key,
-    with_history,
-)
+from sectorcast.operators.skew import has_crowded_key
+from sectorcast.operators.timeline import MAX_WINDOW_ROWS, greatest_as_of, with_history
 from sectorcast.sources.tables import read_daily, read_table
 from sectorcast.sources.warehouse import Partitioning, Warehouse
 
@@ -33,7 +29,7 @@ def version_history(daily: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) ->
     versions = daily_versions(daily, *values).withColumn(
         "version", F.struct("issued_at", "max_temperature_day")
     )
-    by_hour = has_crowded_key(with_keys(daily, SECTOR_DAY), SECTOR_DAY, max_window_rows)
+    by_hour = has_crowded_key(daily, SECTOR_DAY, max_window_rows)
     return with_history(versions, SECTOR_DAY, "issued_at", "version", by_hour=by_hour).selectExpr(
         *SECTOR_DAY,
         "issued_at",

@@ -21,6 +21,10 @@ from sectorcast.plans.haulage import PERIOD_HOURS, foggy_nights, periods_met
 from sectorcast.sources.scratch import materialize
 from sectorcast.sources.tables import read_daily, read_table, read_three_hourly
 
+# In replanning, a cost is a time: microseconds since the midnight before the planned departure.
+_MINUTE = 60_000_000
+_HOUR = 60 * _MINUTE
+
 
 def safe_supply_distance(daily: DataFrame, network: RoadNetwork, sites: DataFrame) -> DataFrame:
     """Per sector and date, the shortest road from any warehouse through open sectors only.
@@ -29,16 +33,12 @@ def safe_supply_distance(daily: DataFrame, network: RoadNetwork, sites: DataFram
     """
     speed = "wind_speed_approx_local_midday"
     sector_days = materialize(
-        current_daily(daily, speed).select(
-            *SECTOR_DAY,
-            (~is_risky_wind(speed)).alias("is_open"),
-            F.unix_date("validity_date").cast("long").alias("search"),
-        )
+        current_daily(daily, speed).select(*SECTOR_DAY, (~is_risky_wind(speed)).alias("is_open"))
     )
     open_days = sector_days.where("is_open")
     warehouses = sites.where("site_kind = 'warehouse'").select("pc_sect").distinct()
     starts = open_days.join(warehouses, "pc_sect", "semi").selectExpr(
-        "search",
+        "validity_date AS search",
         "validity_date",
         "pc_sect AS sector",
         "0L AS cost",
@@ -56,9 +56,8 @@ def safe_supply_distance(daily: DataFrame, network: RoadNetwork, sites: DataFram
         )
 
     distances = cheapest_routes(network, starts, ["validity_date"], open_roads)
-    return sector_days.join(
-        distances.toDF("search", "pc_sect", "distance_m"), ["search", "pc_sect"], "left"
-    ).select(*SECTOR_DAY, "is_open", "distance_m")
+    distances = distances.toDF("validity_date", "pc_sect", "distance_m")
+    return sector_days.join(distances, SECTOR_DAY, "left")
 
 
 def trips(legs: DataFrame) -> DataFrame:
@@ -101,14 +100,15 @@ def night_detours(
     )
 
     def safe_roads(wanted: DataFrame) -> DataFrame:
-        roads = wanted.join(network.links, "region")
+        roads = network.links_for(wanted)
         for end in "ab":
             in_the_dark = F.expr(f"{end} = foggy AND night_date = fog_date AND NOT is_lit")
             roads = roads.join(fog.toDF("foggy", "fog_date"), in_the_dark, "anti")
         return roads.withColumn("cost", F.col("length_m"))
 
     routes = cheapest_routes(network, starts, ["night_date"], safe_roads, max_links=max_links)
-    return affected.join(routes.selectExpr("search AS trip_id", "cost AS route_m"), "trip_id", "left")
+    lengths = routes.selectExpr("search AS trip_id", "cost AS route_m")
+    return affected.join(lengths, "trip_id", "left")
 
 
 def road_hazards(three_hourly: DataFrame) -> DataFrame:
@@ -148,8 +148,7 @@ def trip_replanning(
         .join(exposed.select("trip_id").distinct(), "trip_id", "semi")
         .withColumn("day", date_of("planned_departure"))
     )
-    # Costs are seconds since the midnight before the planned departure.
-    ready = F.ceil(seconds_between(midnight_of("day"), F.col("planned_departure"))).cast("long")
+    ready = _cost_of("planned_departure")
     starts = affected.where("origin != destination").select(
         F.col("trip_id").alias("search"),
         "day",
@@ -157,12 +156,12 @@ def trip_replanning(
         F.col("origin").alias("sector"),
         ready.alias("cost"),
         F.col("destination").alias("goal"),
-        (ready + horizon_hours * 3600).alias("budget"),
+        (ready + horizon_hours * _HOUR).alias("budget"),
     )
     spells = materialize(_hazard_spells(hazards, horizon_hours))
 
     def timed_roads(wanted: DataFrame) -> DataFrame:
-        roads, closures = wanted.join(network.links, "region"), []
+        roads, closures = network.links_for(wanted), []
         for end in "ab":
             at_end = spells.toDF(end, "day", f"wind_{end}", f"fog_{end}")
             roads = roads.join(at_end, [end, "day"], "left")
@@ -170,7 +169,7 @@ def trip_replanning(
         merged = ", ".join(f"coalesce({spans}, array())" for spans in closures)
         return roads.selectExpr(
             "*",
-            f"bigint(ceil(length_m * 3.6BD / {speed_kmh}BD)) AS cost",
+            f"bigint(ceil(length_m * {_HOUR // 1000} / {speed_kmh}BD)) AS cost",
             f"sort_array(array_distinct(concat({merged}))) AS closures",
         )
 
@@ -198,7 +197,7 @@ def trip_replanning(
             F.col("leg.sector").alias("to_sect"),
             _time_of("leg.start").alias("depart_at"),
             _time_of("leg.end").alias("arrive_at"),
-            F.col("leg.m").alias("length_m"),
+            "leg.length_m",
         )
     )
 
@@ -211,10 +210,10 @@ def _hazard_spells(hazards: DataFrame, horizon_hours: int) -> DataFrame:
     start = F.col("validity_date_and_time")
     earliest, latest = start - hours(horizon_hours), start + hours(PERIOD_HOURS)
     days = F.sequence(F.unix_date(earliest.cast("date")), F.unix_date(latest.cast("date")))
-    minute = seconds_between(midnight_of("day"), start) / 60
+    minute = _cost_of("validity_date_and_time") / _MINUTE
     span = F.struct(
-        (F.floor(minute) * 60).cast("long").alias("since"),
-        (F.ceil(minute) * 60 + PERIOD_HOURS * 3600).cast("long").alias("until"),
+        (F.floor(minute) * _MINUTE).alias("since"),
+        (F.ceil(minute) * _MINUTE + PERIOD_HOURS * _HOUR).alias("until"),
     )
     return (
         hazards.withColumn("day", F.explode(days))
@@ -224,8 +223,12 @@ def _hazard_spells(hazards: DataFrame, horizon_hours: int) -> DataFrame:
     )
 
 
+def _cost_of(time: str) -> Column:
+    return (seconds_between(midnight_of("day"), F.col(time)) * 1_000_000).cast("long")
+
+
 def _time_of(cost: str) -> Column:
-    return F.timestamp_add("SECOND", cost, midnight_of("day"))
+    return F.timestamp_add("MICROSECOND", cost, midnight_of("day"))
 
 
 def _network(spark: SparkSession, data_dir: str) -> RoadNetwork:

@@ -60,7 +60,10 @@ def site_nearest_sector(sites: DataFrame, daily: DataFrame, max_km: float = 25)
     candidates = sectors.selectExpr("point", "pc_sect AS nearest_sect").distinct()
     found = nearest(sites.where(is_valid_point()), candidates, "nearest_sect", max_km)
     return sites.join(found, "point", "left").selectExpr(
-        "site_id", "nearest_sect", "distance_km", "(nearest_sect = pc_sect) IS TRUE AS matches_typed"
+        "site_id",
+        "nearest_sect",
+        "distance_km",
+        "(nearest_sect = pc_sect) IS TRUE AS matches_typed",
     )
 
 

@@ -11,7 +11,8 @@ WITH nights AS (
     WINDOW so_far AS (PARTITION BY pc_sect ORDER BY validity_date)
 ), moves AS (
     SELECT * FROM places
-    QUALIFY is_outside != lag(is_outside, 1, false) OVER (PARTITION BY pc_sect ORDER BY validity_date)
+    WINDOW by_date AS (PARTITION BY pc_sect ORDER BY validity_date)
+    QUALIFY is_outside != lag(is_outside, 1, false) OVER by_date
 )
 SELECT pc_sect, validity_date, if(is_outside, 'open_ground', 'greenhouse') AS destination,
     (count(*) OVER (PARTITION BY pc_sect ORDER BY validity_date))::INT AS move_no,

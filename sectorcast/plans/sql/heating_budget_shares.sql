@@ -1,6 +1,7 @@
 -- uses: current_daily
 SELECT *,
-    degree_days / nullif(sum(degree_days) OVER (PARTITION BY valid_month), 0)::DOUBLE AS budget_share
+    degree_days / nullif(sum(degree_days) OVER (PARTITION BY valid_month), 0)::DOUBLE
+        AS budget_share
 FROM (
     SELECT site_id, date_trunc('month', validity_date)::DATE AS valid_month, count(*) AS days,
         sum(greatest(18 - max_temperature_day, 0))::DECIMAL(12, 2) AS degree_days

@@ -1,7 +1,8 @@
 -- uses: current_daily
 WITH fit AS (
     SELECT pc_sect, validity_date, wind_speed_approx_local_midday AS speed,
-        validity_date - lag(validity_date) OVER (PARTITION BY pc_sect ORDER BY validity_date) AS step
+        validity_date - lag(validity_date) OVER (PARTITION BY pc_sect ORDER BY validity_date)
+            AS step
     FROM current_daily
     WHERE regexp_matches(significant_weather_type_day, 'Clear|Partly Cloudy')
         AND speed < 11 AND visibility_approx_local_midday > 10000

@@ -7,7 +7,8 @@ WITH met AS (
             - greatest(enter_at, validity_date_and_time))) AS shared
     FROM (SELECT DISTINCT * FROM truck_legs WHERE high_sided AND enter_at < leave_at) legs
     LEFT JOIN current_three_hourly periods ON periods.pc_sect = legs.pc_sect
-        AND validity_date_and_time < leave_at AND validity_date_and_time + INTERVAL 3 HOUR > enter_at
+        AND validity_date_and_time < leave_at
+        AND validity_date_and_time + INTERVAL 3 HOUR > enter_at
 )
 SELECT trip_id, (sum(driven) FILTER (opens_leg) // 1000000)::BIGINT AS leg_seconds,
     (sum(shared) // 1000000)::BIGINT AS forecast_seconds,

@@ -3,7 +3,8 @@
 SELECT pc_sect, validity_date, time_of_day, standing,
     standing = 1 AND pc_sect IS NOT NULL AND validity_date IS NOT NULL AS is_current,
     if(at_noon, wind_speed_approx_local_midday, wind_speed_approx_local_midnight) AS wind_speed,
-    if(at_noon, wind_direction_approx_local_midday, wind_direction_approx_local_midnight) AS bearing,
+    if(at_noon, wind_direction_approx_local_midday, wind_direction_approx_local_midnight)
+        AS bearing,
     CASE
         WHEN bearing IS NULL THEN 'Unknown'
         WHEN bearing NOT BETWEEN 0 AND 360 THEN 'N'

@@ -41,7 +41,9 @@ def wind_class_counts(daily: DataFrame) -> DataFrame:
     )
 
 
-def wind_rule_change(daily: DataFrame, new: WindScale, old: WindScale = STANDARD_SCALE) -> DataFrame:
+def wind_rule_change(
+    daily: DataFrame, new: WindScale, old: WindScale = STANDARD_SCALE
+) -> DataFrame:
     """How many current readings, in how many sectors, go from each old category to each new one."""
     return (
         current_wind_readings(daily)
@@ -67,7 +69,7 @@ def wind_risk_sectors(daily: DataFrame, scale: WindScale = STANDARD_SCALE) -> Da
 
 
 def wind_rose(daily: DataFrame, scale: WindScale = STANDARD_SCALE) -> DataFrame:
-    """Per sector and compass point, the readings of each strength and their share of the sector's."""
+    """Per sector and compass point, the readings of each strength and their share of all."""
     counts = [F.count_if(F.col("strength") == name).alias(name.lower()) for name in CATEGORIES]
     in_sector = F.sum("readings").over(Window.partitionBy("pc_sect"))
     return (

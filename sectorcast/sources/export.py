@@ -1,8 +1,8 @@
 """Reading daily forecasts from exported lines of comma-separated text.
 
 Spark's CSV reader is too forgiving for a load that must set bad lines aside: it rounds surplus
-decimals, reads ``9,99`` as 999 and closes an unclosed quote. So fields are matched against their
-formats before they are cast.
+decimals, reads ``9,99`` as 999, closes an unclosed quote and loses some control characters. So a
+line is matched against the formats of its fields, and only then split and cast.
 """
 
 from __future__ import annotations
@@ -16,16 +16,21 @@ from sectorcast.functions.geo import parse_point
 
 HEADER_START = "PC_SECT,"
 
-# The text formats of the daily schema's types, and of one field of a record.
+# The text formats of the daily schema's types.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DEGREES = r"-?[0-9]+(?:\.[0-9]+)?"
 _FORMATS = {
     schemas.DATE: _DAY,
     schemas.TIME: _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
     schemas.INT: r"-?[0-9]+",
     schemas.MEASURE: r"-?[0-9]+(?:\.[0-9]{1,2})?",
+    schemas.POINT: rf"POINT\({_DEGREES} {_DEGREES}\)",
 }
+_QUOTED_GEOJSON = rf'"\{{""type"":""Point"",""coordinates"":\[{_DEGREES},{_DEGREES}\]\}}"'
 # Possessive, so that a long broken line fails at once instead of backtracking.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_ANY_TEXT = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# The next field of a well-formed line, without the quotes around it.
+_CONTENT = r'\G"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?,'
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
@@ -35,30 +40,36 @@ def parse_export(lines: DataFrame) -> DataFrame:
     The parsed values of other lines mean nothing.
     """
     line, columns = F.col("raw_line"), schemas.DAILY.names
-    records = lines.where(line.isNull() | ~line.startswith(HEADER_START)).select(
-        "*",
-        line.rlike(rf"\A(?:{_FIELD},){{{len(columns) - 1}}}{_FIELD}\z").alias("is_record"),
-        F.transform(
-            F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),")), _unquoted
-        ).alias("fields"),
+    well_formed = line.rlike(rf"\A{','.join(map(_pattern, schemas.DAILY))}\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT))
+    records = lines.where(line.isNull() | ~line.startswith(HEADER_START)).withColumn(
+        "fields", F.when(well_formed, fields)
     )
-    typed = records.select(
-        "*", *[_typed(F.get("fields", place), field) for place, field in enumerate(schemas.DAILY)]
+    values = [_typed(F.get("fields", place), field) for place, field in enumerate(schemas.DAILY)]
+    # What is well formed can still be out of range, or a day that does not exist.
+    fits = [f"({name} IS NOT NULL OR get(fields, {i}) = '')" for i, name in enumerate(columns)]
+    return (
+        records.select("*", *values)
+        .withColumn("is_sound", F.expr(" AND ".join(["fields IS NOT NULL", *fits])))
+        .drop("fields")
     )
-    fits = [f"({name} IS NOT NULL OR get(fields, {i}) IS NULL)" for i, name in enumerate(columns)]
-    is_sound = F.expr(" AND ".join(["is_record IS TRUE", *fits]))
-    return typed.withColumn("is_sound", is_sound).drop("is_record", "fields")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _pattern(field: StructField) -> str:
+    if field.dataType == schemas.TEXT:
+        return _ANY_TEXT
+    form = _FORMATS[field.dataType]
+    spellings = [form, f'"{form}"', '""']
+    if field.dataType == schemas.POINT:
+        spellings.append(_QUOTED_GEOJSON)
+    return f"(?:{'|'.join(spellings)})?+"
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    kind = field.dataType
-    if kind == schemas.POINT:
-        text = parse_point(text)
-    elif kind != schemas.TEXT:
-        text = F.when(text.rlike(rf"\A{_FORMATS[kind]}\z"), text.try_cast(kind))
-    return text.alias(field.name)
+def _typed(content: Column, field: StructField) -> Column:
+    if field.dataType == schemas.TEXT:
+        value = F.when(content != "", F.replace(content, F.lit('""'), F.lit('"')))
+    elif field.dataType == schemas.POINT:
+        value = parse_point(content)
+    else:
+        value = content.try_cast(field.dataType)
+    return value.alias(field.name)

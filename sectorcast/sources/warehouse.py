@@ -4,7 +4,7 @@ Overwriting a Parquet folder empties it first, and nothing ties two such writes
 therefore writes ordinary Parquet into a new folder and, last of all, adds a small release file
 that names the folders of every table. Readers follow the newest release file::
 
-    ROOT/loads/load-<id>/<table>/[valid_month=2024-02-01/]part-*.parquet
+    ROOT/loads/load-<id>/<table>-<id>/[valid_month=2024-02-01/]part-*.parquet
     ROOT/releases/0000000007.json
 
 A warehouse has one writer at a time. Published data is never changed or removed.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -28,6 +29,8 @@ from sectorcast.schemas import conform, empty_frame
 from sectorcast.sources.files import Location, OwnFolder
 from sectorcast.sources.scratch import scratch_folder
 
+MAX_APPENDS = 24
+
 # What Spark calls the partition folder of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -65,7 +68,8 @@ class _Table:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The partition that a folder holds; empty for a table without partitions."""
+    return folder.partition("=")[2]
 
 
 def _release_file(root: Location, number: int) -> Location:
@@ -110,7 +114,9 @@ class Snapshot:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions."""
-        paths = self.paths(table, partitions)
+        return self._scan(table, self.paths(table, partitions))
+
+    def _scan(self, table: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table].schema)
         if not paths:
             return empty_frame(self.spark, schema)
@@ -139,8 +145,7 @@ class Release(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
         """Create or replace a table, and return it as read back."""
-        self._store(table, rows, by, kept=[])
-        return self.read(table)
+        return self._store(table, rows, by, kept=[])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace several tables side by side, and return them as read back."""
@@ -148,22 +153,34 @@ class Release(Snapshot):
         return dict(zip(tables, stored))
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, by: Partitioning, partitions: Collection[str]
-    ) -> None:
-        """Swap the content of ``partitions`` for ``rows``. Other partitions keep their files."""
+        self, table: str, rows: DataFrame, by: Partitioning | None, partitions: Collection[str]
+    ) -> DataFrame:
+        """Swap the content of ``partitions`` for ``rows``, and return those as read back.
+
+        Other partitions keep their files.
+        """
         kept = []
         if stored := self._tables.get(table):
             if stored.partitioned_by != (by and by.name):
                 raise ValueError(f"{table} is partitioned by {stored.partitioned_by}")
             rows = conform(rows, StructType.fromJson(stored.schema))
             kept = [folder for folder in stored.folders if _partition_of(folder) not in partitions]
-        self._store(table, rows, by, kept)
+        return self._store(table, rows, by, kept)
 
-    def append(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> None:
-        """Add rows, by column name and with the table's types. Columns left out are null."""
-        self.replace_partitions(table, rows, by, partitions=())
+    def append(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
+        """Add rows by column name, in the table's types, and return the added rows as read back.
 
-    def _store(self, table: str, rows: DataFrame, by: Partitioning | None, kept: list[str]) -> None:
+        Columns left out are null. A partition that has gathered many appends is merged into one.
+        """
+        added = self.replace_partitions(table, rows, by, partitions=())
+        pieces = Counter(map(_partition_of, self._tables[table].folders))
+        if scattered := {name for name, count in pieces.items() if count > MAX_APPENDS}:
+            self.replace_partitions(table, self.read(table, scattered), by, scattered)
+        return added
+
+    def _store(
+        self, table: str, rows: DataFrame, by: Partitioning | None, kept: list[str]
+    ) -> DataFrame:
         target = OwnFolder(self._folder, table)
         relative = f"loads/{self._folder.name}/{target.name}"
         if by is None:
@@ -174,6 +191,7 @@ class Release(Snapshot):
             folders = [f"{relative}/{name}" for name in target.children() if "=" in name]
         self._written.setdefault(table, []).extend(folders)
         self._tables[table] = _Table(rows.schema.jsonValue(), by and by.name, kept + folders)
+        return self._scan(table, [(self._root / folder).path for folder in folders])
 
     def _publish(self) -> None:
         tables = {name: asdict(table) for name, table in self._tables.items()}
@@ -219,11 +237,21 @@ class Warehouse:
 
         Ask while no load is running: a running load has not published its folders yet.
         """
+        if keep_releases < 1:
+            raise ValueError("the newest release must be kept")
         kept = map(self._load, range(self._newest() + 1)[-keep_releases:])
-        used = [path for snapshot in kept for table in snapshot for path in snapshot.paths(table)]
-        loads = self.root / "loads"
-        folders = [(loads / name).path for name in loads.children()]
-        return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
+        used = {path for snapshot in kept for table in snapshot for path in snapshot.paths(table)}
+        above_used = {path.rsplit("/", levels)[0] for path in used for levels in (1, 2)}
+
+        def unused_in(parent: Location) -> Iterator[str]:
+            for name in parent.children():
+                child = parent / name
+                if child.path in above_used:
+                    yield from unused_in(child)
+                elif child.path not in used and not child.is_file():
+                    yield child.path
+
+        return list(unused_in(self.root / "loads"))
 
     def _newest(self) -> int:
         """Releases are numbered from 1 without gaps, so a search spares listing them all."""

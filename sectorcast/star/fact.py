@@ -20,6 +20,7 @@ from sectorcast import schemas
 from sectorcast.functions.clock import date_key, season
 from sectorcast.functions.wind import compass_point, wind_category
 from sectorcast.operators.latest import SECTOR_DAY, newest, ranking_for
+from sectorcast.operators.skew import sliced_join
 from sectorcast.operators.stacking import TIMES_OF_DAY, WIND_COLUMNS
 from sectorcast.plans.forecasts import with_daily_mean, with_temperature_delta
 from sectorcast.star.dimensions import (
@@ -88,14 +89,17 @@ def build_fact(
 ) -> DataFrame:
     """The fact table for two feeds and the dimension tables built from the daily one."""
     rows = labelled_forecasts(daily, hourly)
-    for role in (LOCATION_ROLE, *WEATHER_ROLES, *WIND_ROLES):
+    for role in (*WEATHER_ROLES, *WIND_ROLES):
         rows = rows.join(role.view_of(dimensions[role.dimension.name]), role.lookup, "left")
-    # The delta has left the rows partitioned by postcode, so naming it here saves a shuffle.
-    in_location = Window.partitionBy("postcode", "dim_location_key").orderBy(
+    # Rows are numbered while the delta has them partitioned by sector, before points multiply them.
+    in_sector = Window.partitionBy("postcode").orderBy(
         "date", *[role.foreign_key for role in WEATHER_ROLES]
     )
-    fact_id = F.col("dim_location_key") * _IDS_PER_LOCATION + F.row_number().over(in_location)
-    keyed = rows.withColumns({"id": fact_id, "dim_date_key": date_key("date")})
+    numbered = rows.withColumn("place", F.row_number().over(in_sector))
+    fact_id = F.col("dim_location_key") * _IDS_PER_LOCATION + F.col("place")
+    keyed = _at_every_point(numbered, dimensions[LOCATION.name]).withColumns(
+        {"id": fact_id, "dim_date_key": date_key("date")}
+    )
     return schemas.conform(keyed, schemas.FACT)
 
 
@@ -115,8 +119,10 @@ def live_forecast_view(daily: DataFrame, hourly: DataFrame | None = None) -> Dat
     Without ``hourly`` the means and deltas are null, which suits the reports that ignore them.
     """
     rows = labelled_forecasts(daily, hourly)
-    for role in (LOCATION_ROLE, *WEATHER_ROLES):
-        rows = rows.join(role.view_of(role.dimension.members(daily)), role.lookup, "left")
+    descriptions = WEATHER_TYPE.members(daily)
+    for role in WEATHER_ROLES:
+        rows = rows.join(role.view_of(descriptions), role.lookup, "left")
+    rows = _at_every_point(rows, LOCATION.members(daily))
     types = {field.name: field.dataType.simpleString() for field in schemas.FACT}
     known_season = F.when(F.col("date").isNotNull(), season("date"))
     return rows.withColumn("season", known_season).selectExpr(
@@ -124,6 +130,10 @@ def live_forecast_view(daily: DataFrame, hourly: DataFrame | None = None) -> Dat
     )
 
 
+def _at_every_point(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    return sliced_join(rows, LOCATION_ROLE.view_of(locations), LOCATION_ROLE.lookup)
+
+
 def labelled_forecasts(daily: DataFrame, hourly: DataFrame | None = None) -> DataFrame:
     """The newest forecast per known sector and date, with every measure and lookup column."""
     measures = ranking_for(schemas.DAILY, WIND_COLUMNS)

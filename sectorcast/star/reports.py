@@ -206,11 +206,16 @@ def view_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dashboard_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None, report: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    report: str | None = None,
+    rebuild_star: bool = True,
 ) -> DataFrame:
     """Rebuild the star and store the data behind every dashboard chart, or behind a named one."""
     warehouse = Warehouse(spark, target)
-    refresh_from_folder(warehouse, data_dir)
+    if rebuild_star:
+        refresh_from_folder(warehouse, data_dir)
     return refresh_dashboard(warehouse, report)
 
 

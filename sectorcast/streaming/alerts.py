@@ -9,7 +9,8 @@ from sectorcast import schemas
 from sectorcast.functions.weather import FOG_BELOW_M, FROST_BELOW_C, fog_level
 from sectorcast.functions.wind import is_risky_wind, wind_category
 from sectorcast.operators.latest import SECTOR_DAY, greatest_per_key, ranking_for, with_keys
-from sectorcast.operators.timeline import MAX_WINDOW_ROWS, has_crowded_key, with_history
+from sectorcast.operators.skew import has_crowded_key, sliced_join
+from sectorcast.operators.timeline import MAX_WINDOW_ROWS, with_history
 from sectorcast.sources.tables import DAILY_FEED, read_table
 from sectorcast.sources.warehouse import Partitioning, Release
 from sectorcast.streaming.current import CURRENT_DAILY, update_current_daily
@@ -59,7 +60,8 @@ def update_fog_alerts(release: Release, deliveries: DataFrame, period: str) -> N
         release.create(FOG_ALERT_STATE, forecasts.schema, by)
     touched = by.partitions_of(deliveries)
     in_force = release.read(FOG_ALERT_STATE, touched)
-    release.append(FOG_ALERT_LOG, fog_alert_changes(deliveries, in_force))
+    changes = fog_alert_changes(deliveries, in_force)
+    release.append(FOG_ALERT_LOG, changes, Partitioning("delivered_at", period))
     current = greatest_per_key(forecasts.unionByName(in_force), SECTOR_DAY, _FOG_FORECAST)
     release.replace_partitions(FOG_ALERT_STATE, current, by, touched)
 
@@ -75,12 +77,9 @@ def site_warnings(current: DataFrame, sites: DataFrame) -> DataFrame:
         wind.alias("wind"),
         F.expr(f"(visibility_approx_local_midnight < {FOG_BELOW_M}) IS TRUE AS fog"),
         F.expr(f"(min_temperature_night < {FROST_BELOW_C}) IS TRUE AS frost"),
-    )
-    return (
-        hazards.where("wind OR fog OR frost")
-        .join(sites.select("pc_sect", "site_id"), "pc_sect")
-        .select("site_id", "validity_date", "issued_at", "wind", "fog", "frost")
-    )
+    ).where("wind OR fog OR frost")
+    warnings = sliced_join(hazards, sites.select("pc_sect", "site_id"), ["pc_sect"])
+    return warnings.select("site_id", "validity_date", "issued_at", "wind", "fog", "frost")
 
 
 def run_stream_fog_alert_changes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

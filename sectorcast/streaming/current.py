@@ -14,9 +14,8 @@ from sectorcast import schemas
 from sectorcast.functions.geo import with_coordinates
 from sectorcast.functions.weather import FOG_BELOW_M, SHOCK_ABOVE_C
 from sectorcast.loads.sector_days import DAILY_VALUES, SECTOR_DAY_FACTS, merge_sector_days
-from sectorcast.loads.upsert import CURRENT_HOURLY, HOURLY_FORECAST, merge_hourly, merge_newest
-from sectorcast.operators.latest import SECTOR_DAY, SECTOR_TIME, ranking_for
-from sectorcast.plans.forecasts import daily_means
+from sectorcast.loads.upsert import HOURLY_FORECAST, merge_newest, revise_means
+from sectorcast.operators.latest import SECTOR_DAY, SECTOR_TIME, greatest_per_key, ranking_for
 from sectorcast.sources.tables import DAILY_FEED, HOURLY_FEED, THREE_HOURLY_FEED
 from sectorcast.sources.warehouse import Partitioning, Release
 from sectorcast.streaming.runner import StreamJob
@@ -36,8 +35,11 @@ def update_current_daily(release: Release, daily: DataFrame, period: str) -> set
 
 def update_daily_means(release: Release, hourly: DataFrame, period: str) -> None:
     """Revise the stored means. A revised hour replaces its earlier value, even with null."""
-    touched = merge_hourly(release, hourly, period)
-    means = daily_means(release.read(CURRENT_HOURLY, touched))
+    means, touched = revise_means(release, hourly, period)
+    if DAILY_MEANS in release:
+        stored = release.read(DAILY_MEANS, touched)
+        both = means.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+        means = greatest_per_key(both, SECTOR_DAY, ["is_new", "hours", "daily_avg"]).drop("is_new")
     release.replace_partitions(DAILY_MEANS, means, Partitioning("validity_date", period), touched)
 
 

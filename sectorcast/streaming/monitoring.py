@@ -13,9 +13,8 @@ from sectorcast.sources.warehouse import Partitioning, Release
 from sectorcast.streaming.runner import StreamJob
 
 FEED_FRESHNESS = "feed_freshness"
-LAST_DELIVERIES = "last_deliveries"
-CLOSED_SILENCES = "closed_silences"
-OPEN_SILENCES = "open_silences"
+FEED_SILENCES = "feed_silences"
+DELIVERY_SPELLS = "delivery_spells"
 
 LATE_AFTER_HOURS = 3
 SILENT_AFTER_HOURS = 48
@@ -60,24 +59,36 @@ def update_freshness(release: Release, updated_hours: DataFrame, period: str) ->
 
 
 def update_silences(release: Release, deliveries: DataFrame, period: str) -> None:
-    """Log the silences that a batch ends, and list anew those that are still open."""
-    if LAST_DELIVERIES in release:
-        deliveries = deliveries.unionByName(release.read(LAST_DELIVERIES))
-    long_enough = hours(SILENT_AFTER_HOURS)
-
-    # No silence fits inside a day, so a sector's busiest day shrinks to its first and last time.
-    days = deliveries.groupBy("pc_sect", date_of("delivered_at")).agg(
-        F.min("delivered_at").alias("resumed_at"), F.max("delivered_at").alias("last_of_day")
-    )
-    previous = F.lag("last_of_day").over(Window.partitionBy("pc_sect").orderBy("resumed_at"))
-    pauses = days.select("pc_sect", previous.alias("silent_since"), "resumed_at")
-    closed = pauses.where(F.col("resumed_at") - F.col("silent_since") >= long_enough)
-    release.append(CLOSED_SILENCES, closed, Partitioning("resumed_at", period))
+    """Extend each sector's spells of steady delivery, and list the silences that follow them.
 
-    latest = F.max("delivered_at").alias("delivered_at")
-    last = release.replace(LAST_DELIVERIES, deliveries.groupBy("pc_sect").agg(latest))
-    silent = last.where(last.select(latest).scalar() - F.col("delivered_at") >= long_enough)
-    release.replace(OPEN_SILENCES, silent.withColumnRenamed("delivered_at", "silent_since"))
+    All that is kept of the past is one row per spell, too little to need partitions.
+    """
+    long_enough, last = hours(SILENT_AFTER_HOURS), F.col("last_at")
+    ends = F.min("first_at").alias("first_at"), F.max(last).alias("last_at")
+    # No silence fits inside a day, so even a sector's busiest day shrinks to its two ends.
+    pieces = (
+        deliveries.selectExpr("pc_sect", "delivered_at AS first_at", "delivered_at AS last_at")
+        .groupBy("pc_sect", date_of("first_at").alias("day"))
+        .agg(*ends)
+        .drop("day")
+    )
+    if DELIVERY_SPELLS in release:
+        pieces = pieces.unionByName(release.read(DELIVERY_SPELLS))
+    in_order = Window.partitionBy("pc_sect").orderBy("first_at")
+    heard_until = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spells = (
+        pieces.withColumn("ends_silence", F.col("first_at") - heard_until >= long_enough)
+        .withColumn("spell", F.count_if("ends_silence").over(in_order))
+        .groupBy("pc_sect", "spell")
+        .agg(*ends)
+    )
+    spells = release.replace(DELIVERY_SPELLS, spells.drop("spell"))
+    silences = (
+        spells.withColumn("resumed_at", F.lead("first_at").over(in_order))
+        .where(spells.select(F.max(last)).scalar() - last >= long_enough)
+        .select("pc_sect", last.alias("silent_since"), "resumed_at")
+    )
+    release.replace(FEED_SILENCES, silences)
 
 
 def run_stream_hourly_archive(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -100,11 +111,8 @@ def run_stream_feed_freshness(spark: SparkSession, data_dir: str, **settings) ->
 def run_stream_feed_silences(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Follow the daily feed and list the spells of 48 hours in which a sector got nothing.
 
-    The feed's newest delivery serves as the clock, and files must appear in delivery order.
-    ``resumed_at`` is null while a silence lasts.
+    The feed's newest delivery serves as the clock. ``resumed_at`` is null while a silence lasts.
     """
     job = StreamJob(spark, data_dir, **settings)
     deliveries = job.feed(DAILY_FEED).where("pc_sect IS NOT NULL").select("pc_sect", "delivered_at")
-    stored = job.run("silences", deliveries, update_silences)
-    closed, still_open = stored.read(CLOSED_SILENCES), stored.read(OPEN_SILENCES)
-    return closed.unionByName(still_open, allowMissingColumns=True)
+    return job.run(FEED_SILENCES, deliveries, update_silences).read(FEED_SILENCES)

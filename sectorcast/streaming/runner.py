@@ -7,6 +7,7 @@ and a batch reads only the partitions that it has rows for.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -50,21 +51,26 @@ class StreamJob:
         between publishing and checkpointing is recognised by it and not applied again.
         """
         warehouse = Warehouse(self.spark, self.target)
+        checkpoint = warehouse.root / "checkpoints" / name
+
+        def stream_id() -> str:
+            """A new checkpoint counts from 0 again, so batch numbers are kept under its id."""
+            return json.loads((checkpoint / "metadata").read_text())["id"]
 
         def publish(batch: DataFrame, number: int) -> None:
-            if warehouse.snapshot().has_batch(name, number):
+            if warehouse.snapshot().has_batch(stream_id(), number):
                 # A stateful stream saves its state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
             with warehouse.release() as release:
                 apply(release, batch, self.period)
-                release.record_batch(name, number)
+                release.record_batch(stream_id(), number)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(publish)
             .outputMode(output_mode)
-            .option("checkpointLocation", (warehouse.root / "checkpoints" / name).path)
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .start()
         )
@@ -72,7 +78,7 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if not warehouse.snapshot().has_batch(name, 0):
+        if not warehouse.snapshot().has_batch(stream_id(), 0):
             # A feed without files triggers no batch, but readers should still find the tables.
             with warehouse.release() as release:
                 apply(release, empty_frame(self.spark, stream.schema), self.period)

@@ -52,7 +52,7 @@ def awkward_tables(seed=7):
     for table, rows in tables.items():
         names = schema_of(table).names
         rows = [
-            {name: v for name, v in zip(names, row) if name in always_filled or draw.random() > 0.02}
+            {k: v for k, v in zip(names, row) if k in always_filled or draw.random() > 0.02}
             for row in rows
         ]
         if table not in ("company_sites", "road_links"):

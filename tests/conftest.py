@@ -13,6 +13,9 @@ from tests.builders import write_data_folder
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tiny jobs end before the optimising compiler's work on them could pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +23,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any reliance on the session zone shows.
             "spark.sql.session.timeZone": "Europe/London",

@@ -89,12 +89,14 @@ def test_a_correlation_with_a_constant_is_null(spark):
     assert tuple(pairs.select(with_id).first()) == (None, pytest.approx(-1))
 
 
-def test_points_are_read_from_both_text_forms_only(spark):
+def test_points_are_read_from_both_text_forms_however_they_are_spaced(spark):
     point = {"lon": -1.5, "lat": 52.0}
     expected = {
         "POINT(-1.5 52)": point,
+        "Point (-1.5  52)": point,
         '{"type":"Point","coordinates":[-1.5,52.0]}': point,
-        **dict.fromkeys(["POINT EMPTY", "POINT(-1.5 52", "POINT(1 2)\n", None]),
+        '{\n "coordinates": [ -1.5e+00, 5.2e+01 ],\n "type": "Point"\n}': point,
+        **dict.fromkeys(["POINT EMPTY", "LINESTRING(1 2, 3 4)", "", None]),
     }
     assert evaluate(spark, geo.parse_point(F.col("x")), "string", expected) == expected
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 import re
 from datetime import datetime
 from decimal import Decimal
@@ -14,6 +15,7 @@ from sectorcast.loads.deliveries import catch_up
 from sectorcast.loads.dimension_merge import merge_dimensions
 from sectorcast.loads.sector_days import SECTOR_DAY_FACTS, merge_sector_days
 from sectorcast.plans.forecasts import latest_hourly
+from sectorcast.sources.export import parse_export
 from sectorcast.sources.tables import MissingColumns, read_daily, read_hourly, read_table
 from sectorcast.star.dimensions import DIMENSIONS
 from tests.builders import daily, forecast, frame, hourly
@@ -39,7 +41,8 @@ def read_field(text, kind):
         assert str(value) == text
     elif kind == schemas.POINT:
         well_known = re.fullmatch(r"POINT\((\S+) (\S+)\)", text)
-        value = list(map(float, well_known.groups() if well_known else json.loads(text)["coordinates"]))
+        numbers = well_known.groups() if well_known else json.loads(text)["coordinates"]
+        value = list(map(float, numbers))
     elif kind == schemas.INT:
         value = int(text)
         assert text.lstrip("-").isdigit() and -(2**31) <= value < 2**31
@@ -95,6 +98,7 @@ def test_odd_lines_are_loaded_exactly_or_quarantined_whole(spark, warehouse):
         *[line_with(3, number) for number in ("10000", "1.234", "1e2", "+1", " 1", '"9,99"')],
         *[line_with(7, number) for number in ("2147483648", "1.0", "far")],
         *[line_with(10, text) for text in ('"open', '"shut"late')],
+        *[line_with(17, point) for point in ("POINT EMPTY", "POINT(-1.5 52", "POINT (1 2)")],
     ]
     lines = [(i, "made_up.csv", text) for i, text in enumerate([*sound, *broken])]
     header = (99, "made_up.csv", "PC_SECT,Validity_date")
@@ -103,6 +107,16 @@ def test_odd_lines_are_loaded_exactly_or_quarantined_whole(spark, warehouse):
     assert_same_rows(warehouse.read(ingest.REJECTED_LINES), lines[len(sound) :])
 
 
+def test_any_text_survives_being_exported_and_ingested(spark):
+    draw = random.Random(2)
+    alphabet = ['"', ",", " ", "\\", "#", "\t", "\n", "\r", "\0", "a", "é", "\N{CYCLONE}"]
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(2000)]
+    fields = ['"' + t.replace('"', '""') + '"' if set(t) & set('",') else t for t in texts]
+    lines = [(i, "made_up.csv", line_with(0, field)) for i, field in enumerate(fields)]
+    parsed = parse_export(frame(spark, "daily_export", lines)).where("is_sound")
+    assert_same_rows(parsed.select("line_id", "pc_sect"), list(enumerate(texts)))
+
+
 def test_validation_stores_each_row_on_exactly_one_side(spark, warehouse, awkward_dir):
     feed = read_daily(spark, awkward_dir)
     validation.validate_daily(warehouse, feed)
@@ -137,7 +151,8 @@ def test_a_late_date_repairs_the_next_delta_however_many_months_later(warehouse)
     assert merge(warehouse, 3, repeated_and_older, {})[1] == facts
 
     # February moves from 6 below May to 6 above it, which leaves May's delta as it was.
-    assert merge(warehouse, 4, [], {"2024-02-10": 16})[1] == ["0.00 1", "15.00 4", "6.00 2", "2.00 1"]
+    _, facts = merge(warehouse, 4, [], {"2024-02-10": 16})
+    assert facts == ["0.00 1", "15.00 4", "6.00 2", "2.00 1"]
     assert merge(warehouse, 5, [], {"2024-02-10": None})[1] == ["0.00 1", "- 5", "0.00 5", "2.00 1"]
 
 
@@ -164,7 +179,8 @@ def test_catching_up_resumes_with_the_first_unfinished_batch(spark, warehouse):
 def test_merging_dimensions_never_changes_or_repeats_a_member(spark, warehouse, awkward_dir):
     feed = read_daily(spark, awkward_dir)
     states = []
-    for batch, rows in enumerate([feed.where("pc_sect = '' AND year(issued_at) < 2024"), feed, feed]):
+    first_rows = feed.where("pc_sect = '' AND year(issued_at) < 2024")
+    for batch, rows in enumerate([first_rows, feed, feed]):
         with warehouse.release() as release:
             merge_dimensions(release, batch, rows)
         states.append(warehouse.snapshot())

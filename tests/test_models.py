@@ -23,7 +23,8 @@ def test_the_correction_beats_the_early_forecast_and_needs_only_that(spark, samp
     assert corrected < 0.95 * uncorrected
 
     inputs = early.early_forecasts(read_daily(spark, sample_dir), early.CORRECTION_INPUTS)
-    again = early.with_corrected_max(inputs.join(held_out, SECTOR_DAY, "semi"), warehouse.snapshot())
+    inputs = inputs.join(held_out, SECTOR_DAY, "semi")
+    again = early.with_corrected_max(inputs, warehouse.snapshot())
     assert_same_rows(*[rows.select(*SECTOR_DAY, "predicted_max") for rows in (again, held_out)])
 
 
@@ -36,7 +37,7 @@ def test_fog_probabilities_rank_and_calibrate_on_held_out_dates(spark, sample_di
 
 
 @pytest.mark.parametrize("past_days, predicted, chance", [(0, 10, 0.5), (1, 8, 2 / 3), (3, 8, 0.8)])
-def test_the_models_cope_with_next_to_nothing_to_learn(spark, tmp_path, past_days, predicted, chance):
+def test_the_models_cope_with_little_to_learn(spark, tmp_path, past_days, predicted, chance):
     days = [f"2024-03-0{day + 1}" for day in range(past_days)] + ["2024-03-20"]
     rows = [
         forecast("A", day, issue, max_temperature_day=high, visibility_approx_local_midnight=metres)

@@ -13,8 +13,9 @@ from sectorcast.operators.components import with_component
 from sectorcast.operators.keys import with_surrogate_key
 from sectorcast.operators.moments import Moments, moment_sums
 from sectorcast.operators.routing import RoadNetwork, cheapest_routes
+from sectorcast.operators.skew import has_crowded_key, sliced_join
 from sectorcast.operators.spatial import nearest, touch_graph, within_distance
-from sectorcast.operators.timeline import greatest_as_of, has_crowded_key, with_history
+from sectorcast.operators.timeline import greatest_as_of, with_history
 from tests.brute_force import connected_groups, km_between, least_costs
 from tests.builders import frame
 from tests.support import assert_same_rows, rows_of
@@ -49,11 +50,20 @@ def test_surrogate_keys_are_unique_and_independent_of_partitioning(spark):
     assert_same_rows(few, many)
 
 
+def test_a_sliced_join_shares_out_the_rows_of_a_key_that_multiplies(spark):
+    left = spark.range(40).selectExpr("nullif(id % 4, 3) AS key", "id AS a")
+    right = spark.range(1200).selectExpr("nullif(greatest(id - 1196, 0), 2) AS key", "id AS b")
+    joined = sliced_join(left, right, ["key"], max_partners=20)
+    assert_same_rows(joined, left.join(right, "key"))
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3
+
+
 @pytest.fixture(scope="module")
 def events():
-    draw = random.Random(1)
+    draw, midnight = random.Random(1), datetime(2024, 3, 31)
     return [
-        (key, datetime(2024, 3, 31) + timedelta(minutes=minute), draw.choice([None, *range(minute)]))
+        (key, midnight + timedelta(minutes=minute), draw.choice([None, *range(minute)]))
         for key, size in [("hot", 200), ("cold", 3), ("single", 1)]
         for minute in draw.sample(range(600), size)
     ]
@@ -106,7 +116,8 @@ def test_the_nearest_candidate_is_found_at_every_density(spark):
 def test_the_touch_graph_connects_exactly_the_chains_of_near_points(spark, radius_km):
     points = list(enumerate(scattered_points(5)))
     near = [(i, j) for (i, a), (j, b) in combinations(points, 2) if km_between(a, b) <= radius_km]
-    labelled = with_component(*touch_graph(spark.createDataFrame(points, POINT_ROWS), radius_km, []))
+    table = spark.createDataFrame(points, POINT_ROWS)
+    labelled = with_component(*touch_graph(table, radius_km, on=[]))
     assert groups_by_component(labelled, "id") == connected_groups(range(len(points)), near)
 
 
@@ -138,7 +149,8 @@ def test_routes_are_the_cheapest_however_the_network_is_cut(
     links = frame(spark, "road_links", [(i, *link) for i, link in enumerate(ring_road)])
     network = RoadNetwork.of(links, links_per_region)
     goals = ["S00", "S07", "S12", "S19", "HUB", "X1", "NOWHERE"]
-    searches = [(["S01", "S13", "NOWHERE"], None), *[([f"S{i:02}"], g) for i in (0, 9) for g in goals]]
+    searches = [([origin], goal) for origin in ("S00", "S09") for goal in goals]
+    searches.append((["S01", "S13", "NOWHERE"], None))
     starts = spark.createDataFrame(
         [(i, 1, s, 0, goal, None) for i, (sectors, goal) in enumerate(searches) for s in sectors],
         "search long, day int, sector string, cost long, goal string, budget long",
@@ -147,7 +159,7 @@ def test_routes_are_the_cheapest_however_the_network_is_cut(
         network,
         starts,
         ["day"],
-        lambda wanted: wanted.join(network.links, "region").withColumn("cost", F.col("length_m")),
+        lambda wanted: network.links_for(wanted).withColumn("cost", F.col("length_m")),
         max_links=max_links,
         searches_per_task=4,
     )
@@ -163,7 +175,7 @@ def test_routes_are_the_cheapest_however_the_network_is_cut(
 
 
 def test_residuals_give_least_squares_and_stop_at_a_dependent_column(spark):
-    rows = spark.range(50).selectExpr("id AS a", "id * id % 17 AS b", "id % 5 AS y", "a - 2 * b AS d")
+    rows = spark.range(50).selectExpr("id AS a", "a * a % 17 AS b", "a % 5 AS y", "a - 2 * b AS d")
     table = np.array(rows.collect(), dtype=float)
     inputs = np.column_stack([np.ones(50), table[:, :2]])
     expected, (unexplained,), *_ = np.linalg.lstsq(inputs, table[:, 2])

@@ -109,6 +109,16 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
         release.replace_partitions("t", days(spark, "2024-02-09"), BY_MONTH, later)
     assert sorted(text_rows(warehouse.read("t"))) == ["-", "2024-01-05", "2024-02-09"]
     assert warehouse.snapshot().paths("t", {"2024-01-01"}) == january
+    assert {folder[-10:] for folder in warehouse.obsolete_folders(keep_releases=1)} == later
+
+
+@pytest.mark.parametrize("by", [BY_MONTH, None])
+def test_many_appends_are_merged_without_changing_the_rows(spark, warehouse, monkeypatch, by):
+    monkeypatch.setattr("sectorcast.sources.warehouse.MAX_APPENDS", 2)
+    with warehouse.release() as release:
+        added = [release.append("t", days(spark, "2024-01-05"), by).count() for _ in range(4)]
+    assert added == [1, 1, 1, 1] and warehouse.read("t").count() == 4
+    assert len(warehouse.snapshot().paths("t")) == 2
 
 
 def test_a_table_cannot_be_extended_under_another_partitioning(spark, warehouse):

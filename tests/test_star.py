@@ -188,7 +188,8 @@ def test_one_dimension_is_not_rebuilt_under_an_existing_fact(loaded, feeds):
 
 def test_the_audit_fails_on_repeated_and_dangling_keys(star):
     sector_a = star[LOCATION.name].where("postcode = 'A'")
-    with pytest.raises(audit.BrokenStar, match="dangling_foreign_keys: 1, duplicate_primary_keys: 1"):
+    findings = "dangling_foreign_keys: 1, duplicate_primary_keys: 1"
+    with pytest.raises(audit.BrokenStar, match=findings):
         audit.audit_star({**star, LOCATION.name: sector_a.union(sector_a)})
 
 

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from sectorcast.jobs import all_jobs
 from sectorcast.sources.warehouse import Warehouse
 from sectorcast.streaming.current import run_stream_latest_daily, run_stream_temperature_shocks
+from sectorcast.streaming.monitoring import run_stream_feed_silences
 from sectorcast.streaming.runner import StreamJob
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, forecast
@@ -21,7 +22,7 @@ from tests.statements import STATEMENTS
 from tests.support import assert_matches_statement, text_rows
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
-NEED_DELIVERY_ORDER = ("stream_fog_alert_changes", "stream_feed_silences")
+FED_IN_ORDER = ("stream_fog_alert_changes", "stream_feed_silences")
 CUTOFFS = [datetime(2024, 2, 26), datetime(2024, 3, 9, 12)]
 
 _file_clock = count(1_700_000_000)
@@ -52,12 +53,13 @@ def outcomes(ahead, spark, awkward_dir, tmp_path_factory):
         shutil.copy(Path(awkward_dir) / "company_sites.parquet", data_dir)
 
         def part_of(place, row):
-            return bisect(CUTOFFS, row["delivered_at"]) if job in NEED_DELIVERY_ORDER else place % 3
+            return bisect(CUTOFFS, row["delivered_at"]) if job in FED_IN_ORDER else place % 3
 
         for parts in ([0, 1], [2]):
             for feed, rows in feeds.items():
                 for part in parts:
-                    deliver(data_dir, feed, [r for i, r in enumerate(rows) if part_of(i, r) == part])
+                    due = [row for place, row in enumerate(rows) if part_of(place, row) == part]
+                    deliver(data_dir, feed, due)
             result = STREAMS[job](spark, str(data_dir), target=str(target), files_per_batch=1)
             assert assert_matches_statement(result, data_dir, STATEMENTS[job])
             forget_last_commit(target)
@@ -78,7 +80,30 @@ def test_a_revision_withdraws_the_only_shock_of_a_partition(spark, tmp_path):
         later_day = [("A", "2024-01-09", None, 9)] if issue == 1 else []
         first_day = ("A", "2024-01-01", f"2023-12-0{issue}", first_mean)
         deliver(tmp_path, "forecast_hourly", [first_day, *later_day])
-        assert text_rows(run_stream_temperature_shocks(spark, str(tmp_path), **settings)) == expected
+        shocks = run_stream_temperature_shocks(spark, str(tmp_path), **settings)
+        assert text_rows(shocks) == expected
+
+
+def test_a_silence_opens_closes_and_gives_way_to_a_late_file(spark, tmp_path):
+    steps = [
+        ([("A", 1), ("B", 3)], ["A 1 -"]),
+        ([("A", 4)], ["A 1 4"]),
+        ([("A", 2)], ["A 2 4"]),
+    ]
+    for arrivals, expected in steps:
+        rows = [{"pc_sect": sector, "delivered_at": f"2024-01-0{day}"} for sector, day in arrivals]
+        deliver(tmp_path, "forecast_daily", rows)
+        silences = run_stream_feed_silences(spark, str(tmp_path), target=str(tmp_path / "target"))
+        days = silences.selectExpr("pc_sect", "day(silent_since)", "day(resumed_at)")
+        assert text_rows(days) == expected
+
+
+def test_a_stream_whose_checkpoint_is_lost_skips_no_file(spark, tmp_path):
+    target = tmp_path / "target"
+    for files, day in enumerate(["2024-01-01", "2024-01-02"], start=1):
+        deliver(tmp_path, "forecast_daily", [forecast("A", day)])
+        assert run_stream_latest_daily(spark, str(tmp_path), target=str(target)).count() == files
+        shutil.rmtree(target / "checkpoints")
 
 
 def test_a_batch_that_fails_half_way_is_applied_once_after_the_restart(spark, tmp_path):
