@@ -42,14 +42,24 @@ def hour_start(time: str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), date_of(time).cast("timestamp_ntz"))
 
 
+def in_seconds(interval: Column) -> Column:
+    """The exact length of an interval."""
+    return interval.cast("decimal(18,6)")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact signed seconds from ``start`` to ``end``."""
-    return (end - start).cast("decimal(18,6)")
+    return in_seconds(end - start)
+
+
+def lead_hours_sql(issued_at: str, date: str) -> str:
+    """SQL text of ``lead_hours``."""
+    return f"24L * datediff({date}, date({issued_at})) - hour({issued_at})"
 
 
 def lead_hours(issued_at: str, date: str) -> Column:
     """Hour boundaries from an issue to the start of a date: 2 from 22:30 the evening before."""
-    return F.datediff(date, date_of(issued_at)).cast("long") * 24 - F.hour(issued_at)
+    return F.expr(lead_hours_sql(issued_at, date))
 
 
 def date_key(date: str) -> Column:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorcast.operators.latest import with_keys
-from sectorcast.parallel import spread
+from sectorcast.parallel import shuffle_partitions, spread
 from sectorcast.sources.scratch import materialize
 
 MAX_PARTNERS = 64
 
+_SLICES_PER_TASK = 4
+
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The non-null keys with more than ``limit`` rows, and their ``count``."""
@@ -35,15 +37,17 @@ def sliced_join(
     """An inner join whose output spreads over many tasks even if one key yields most of it.
 
     Adaptive execution splits a join partition that is large going in, but not one that only
-    multiplies. Here the right rows of a crowded key are cut into slices of about ``max_partners``,
-    and its left rows visit every slice. Without a crowded key this is a plain join.
+    multiplies. Here a key with more than ``max_partners`` right rows has those cut into slices, and
+    its left rows visit every slice. Without such a key this is a plain join.
     """
     keys = list(keys)
     crowded = crowded_keys(right, keys, max_partners)
     if crowded.isEmpty():
         return left.join(right if may_broadcast else right.hint("merge"), keys)
 
-    slices = materialize(crowded.selectExpr(*keys, f"ceil(count / {max_partners}) AS _slices"))
+    # A few slices per task even out the hashing; more would only multiply the visits.
+    tasks = f"least(ceil(count / {max_partners}), {shuffle_partitions(left.sparkSession)})"
+    slices = materialize(crowded.selectExpr(*keys, f"{tasks} * {_SLICES_PER_TASK} AS _slices"))
     count = F.expr("coalesce(_slices, 1)")
     sides = [
         (left, F.explode(F.sequence(F.lit(0), count - 1))),

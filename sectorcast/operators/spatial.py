@@ -67,13 +67,13 @@ def nearest(places: DataFrame, candidates: DataFrame, label: str, max_km: float)
     """For each distinct ``point`` of places, the nearest candidate's ``label`` and distance.
 
     Ties go to the smallest label; places with nothing within ``max_km`` are left out. Each place
-    searches only the smallest of a ladder of radii that is sure to hold a candidate, so dense towns
-    cost no more comparisons than open country.
+    searches only the smallest of a ladder of radii that is sure to hold a candidate, so a place in
+    a dense town is compared with its own street and not with the whole town.
     """
     radii = [max_km]
     while radii[-1] / 4 >= _SMALLEST_RADIUS_KM:
         radii.append(radii[-1] / 4)
-    rungs = ", ".join(f"({km}D AS _radius, {_clique_side(km)}D AS _side)" for km in radii)
+    rungs = ", ".join(f"({km}D AS _radius, {_patch_side(km)}D AS _side)" for km in radii)
     cell = _cell(f"_at.{axis} / _side" for axis in _AXES)
 
     def on_every_rung(points: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def with_patch(rows: DataFrame, radius_km: float, name: str) -> DataFrame:
     """Add the patch of each ``point``: a cell so small that all its points are in range."""
     if radius_km < _SMALLEST_RADIUS_KM:
         raise ValueError(f"the radius must be at least {_SMALLEST_RADIUS_KM} km")
-    cell = _cell(f"_at.{axis} / {_clique_side(radius_km)}D" for axis in _AXES)
+    cell = _cell(f"_at.{axis} / {_patch_side(radius_km)}D" for axis in _AXES)
     return rows.withColumn("_at", position_km("point")).select(*rows.columns, cell.alias(name))
 
 
@@ -117,48 +117,54 @@ def touch_graph(
     points all touch, and two patches are linked at the first touching pair found. However dense the
     points, no pair of them is ever emitted. Nearby nodes get nearby numbers.
     """
-    side, reach, keys = f"{_clique_side(radius_km)}D", radius_km + _SLACK_KM, [*on, "_cell"]
-    placed = materialize(with_patch(rows, radius_km, "_cell"))
+    keys = [*on, "_patch"]
+    placed = materialize(with_patch(rows, radius_km, "_patch"))
     placed = placed.withColumn("_at", position_km("point"))
     # The numbers are stable from here on, because they are stored before anything uses them.
-    cells = materialize(
+    patches = materialize(
         placed.groupBy(keys)
         .agg(*[F.expr(f"{end}(_at.{a}) AS {end}_{a}") for a in _AXES for end in ("min", "max")])
         .orderBy(keys)
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-    # Touching points are at most two cells apart. Half the offsets cover every pair of cells once.
-    offsets = ", ".join(
-        f"({x} AS dx, {y} AS dy, {z} AS dz, {_packed((x, y, z))}L AS step)"
-        for x, y, z in product(range(-2, 3), repeat=3)
-        if (x, y, z) > (0, 0, 0)
-    )
-    height = _length(f"(floor(min_{a} / {side}) + d{a} + 0.5D) * {side}" for a in _AXES)
-    boxes_nearby = (
-        cells.selectExpr("*", f"inline(array({offsets}))")
-        .where(f"abs({height} - {EARTH_RADIUS_KM}D) <= {reach / 2}D")
-        .withColumn("_cell", F.col("_cell") + F.col("step"))
-        .withColumnRenamed("node", "dst")
-    )
-
-    numbered = placed.join(cells.select(*keys, "node"), keys)
+    numbered = placed.join(patches.select(*keys, "node"), keys)
     points = numbered.select(*keys, "node", "point", "_at").distinct()
+
+    # A point looks into another patch only if the box around that patch's points is in range.
+    boxes = _sent_to_neighbours(patches.withColumnRenamed("node", "dst"), radius_km)
     gap_to_box = _length(f"greatest(min_{a} - _at.{a}, _at.{a} - max_{a}, 0)" for a in _AXES)
     others = points.selectExpr("node AS other_node", "point AS other_point")
-    touches = (F.col("dst") == F.col("other_node")) & (
-        distance_km("point", "other_point") <= radius_km
-    )
+    touches = F.expr("dst = other_node") & (distance_km("point", "other_point") <= radius_km)
     edges = (
-        points.join(boxes_nearby.hint("merge"), keys)
-        .where(f"{gap_to_box} <= {reach}D")
+        points.join(boxes.hint("merge"), keys)
+        .where(f"{gap_to_box} <= {radius_km + _SLACK_KM}D")
         .join(others, touches, "semi")
         .selectExpr("node AS src", "dst")
     )
     return numbered.select(*rows.columns, "node"), edges
 
 
-def _clique_side(radius_km: float) -> float:
+def _sent_to_neighbours(patches: DataFrame, radius_km: float) -> DataFrame:
+    """Each patch's row under the ``_patch`` of the cells whose points could touch its own.
+
+    Those are at most two cells away, and half of the offsets cover every pair of cells once.
+    """
+    side = f"{_patch_side(radius_km)}D"
+    offsets = ", ".join(
+        f"({x} AS dx, {y} AS dy, {z} AS dz, {_packed((x, y, z))}L AS step)"
+        for x, y, z in product(range(-2, 3), repeat=3)
+        if (x, y, z) > (0, 0, 0)
+    )
+    from_centre = _length(f"(floor(min_{a} / {side}) + d{a} + 0.5D) * {side}" for a in _AXES)
+    meets_surface = f"abs({from_centre} - {EARTH_RADIUS_KM}D) <= {radius_km / 2}D"
+    return (
+        patches.selectExpr("*", f"inline(array({offsets}))")
+        .where(meets_surface)
+        .withColumn("_patch", F.col("_patch") + F.col("step"))
+    )
+
+
+def _patch_side(radius_km: float) -> float:
     """The side of the largest cube in which any two points of the surface are within the radius."""
     chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     return (chord - _SLACK_KM) / math.sqrt(3)

@@ -25,9 +25,14 @@ def in_parallel(
     return [call.result() for call in calls]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session is set to use after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of a step that works long on few bytes.
 
     Left alone, adaptive execution would go by size and merge such rows into a handful of tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -54,6 +54,15 @@ class Partitioning:
         day = date_of(self.column)
         return day if self.period == "day" else F.trunc(day, self.period)
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition column, ready to be written.
+
+        Each task writes a file for every partition it has rows of. For months that is tolerable and
+        saves a shuffle; shorter periods are gathered first, or they would end in masses of files.
+        """
+        rows = rows.withColumn(self.name, self.first_day())
+        return rows if self.period == "month" else rows.hint("rebalance", self.name)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in. The calendar bounds their number."""
         days = rows.select(self.first_day().alias("day")).distinct().selectExpr("string(day)")
@@ -187,7 +196,7 @@ class Release(Snapshot):
             rows.write.parquet(target.path)
             folders = [relative]
         else:
-            rows.withColumn(by.name, by.first_day()).write.partitionBy(by.name).parquet(target.path)
+            by.laid_out(rows).write.partitionBy(by.name).parquet(target.path)
             folders = [f"{relative}/{name}" for name in target.children() if "=" in name]
         self._written.setdefault(table, []).extend(folders)
         self._tables[table] = _Table(rows.schema.jsonValue(), by and by.name, kept + folders)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorcast.functions.clock import date_of, hour_start, hours, seconds_between
+from sectorcast.functions.clock import date_of, hour_start, hours, in_seconds
 from sectorcast.loads.compaction import HOURLY_ARCHIVE
-from sectorcast.loads.upsert import HOURLY_FORECAST, merge_newest
+from sectorcast.loads.upsert import HOURLY_FORECAST
 from sectorcast.sources.tables import DAILY_FEED, HOURLY_FEED
 from sectorcast.sources.warehouse import Partitioning, Release
 from sectorcast.streaming.runner import StreamJob
@@ -43,7 +43,7 @@ def archive_summary(archive: DataFrame) -> DataFrame:
 def feed_freshness(feed: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per hour of delivery, the rows and their delay since issue. Takes a batch or a stream."""
     issued, delivered = F.col("issued_at"), F.col("delivered_at")
-    longest_delay = F.floor(F.max(seconds_between(issued, delivered))).cast("long")
+    longest_delay = F.floor(in_seconds(F.max(delivered - issued))).cast("long")
     return feed.groupBy(hour_start("delivered_at").alias("delivery_hour")).agg(
         F.count("*").alias("delivered_rows"),
         F.count_if(issued.isNull()).alias("undated_rows"),
@@ -52,10 +52,10 @@ def feed_freshness(feed: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) ->
     )
 
 
-def update_freshness(release: Release, updated_hours: DataFrame, period: str) -> None:
-    """Store the hours that a batch has changed. Counts only grow, so the greater row is newer."""
+def update_freshness(release: Release, counts: DataFrame, period: str) -> None:
+    """Store the running counts. With one row per hour, a file per partition is plenty."""
     by = Partitioning("delivery_hour", period)
-    merge_newest(release, FEED_FRESHNESS, updated_hours, ["delivery_hour"], by)
+    release.replace(FEED_FRESHNESS, counts.repartition(by.first_day()), by)
 
 
 def update_silences(release: Release, deliveries: DataFrame, period: str) -> None:
@@ -105,7 +105,7 @@ def run_stream_feed_freshness(spark: SparkSession, data_dir: str, **settings) ->
     """
     job = StreamJob(spark, data_dir, **settings)
     counts = feed_freshness(job.feed(HOURLY_FEED))
-    return job.run(FEED_FRESHNESS, counts, update_freshness, "update").read(FEED_FRESHNESS)
+    return job.run(FEED_FRESHNESS, counts, update_freshness, "complete").read(FEED_FRESHNESS)
 
 
 def run_stream_feed_silences(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

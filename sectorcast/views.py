@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from sectorcast.functions.clock import lead_hours_sql
 from sectorcast.functions.wind import register_wind_functions
 from sectorcast.sources.tables import INPUT_SCHEMAS, read_table
 from sectorcast.sources.warehouse import Warehouse
@@ -18,8 +19,9 @@ def register_inputs(spark: SparkSession, data_dir: str) -> None:
 
 
 def register_warehouse(warehouse: Warehouse) -> None:
-    """Make each table of the newest release a temporary view, and define the wind functions.
+    """Make each table of the newest release a temporary view, and define the SQL functions.
 
+    Those are ``get_wind_direction``, ``get_wind_category`` and ``get_lead_hours``.
     A warehouse that holds the star also gets ``forecast_view``, with all dimensions joined.
     """
     snapshot = warehouse.snapshot()
@@ -29,3 +31,7 @@ def register_warehouse(warehouse: Warehouse) -> None:
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     register_wind_functions(warehouse.spark)
+    warehouse.spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION get_lead_hours(issued TIMESTAMP_NTZ, valid DATE)"
+        f" RETURNS BIGINT RETURN {lead_hours_sql('issued', 'valid')}"
+    )

@@ -21,7 +21,8 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePara
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.codegen.cache.maxEntries": "3000",

@@ -22,15 +22,16 @@ def test_a_job_takes_options_and_saves_its_result(spark, awkward_dir, tmp_path):
     assert text_rows(moved) == ["False"]
 
 
-def test_a_refreshed_star_can_be_queried_with_the_wind_functions(spark, awkward_dir, tmp_path):
+def test_a_refreshed_star_can_be_queried_with_the_sql_functions(spark, awkward_dir, tmp_path):
     target, output = str(tmp_path / "star"), str(tmp_path / "result")
     main(["run", "full_refresh", "--data", awkward_dir, "--target", target])
     query = """
-        SELECT every(get_wind_category(wind_speed_midday) = wind_speed_category)
+        SELECT every(get_wind_category(wind_speed_midday) = wind_speed_category),
+            max(get_lead_hours(TIMESTAMP_NTZ '2024-03-30 22:30:00', DATE '2024-03-31'))
         FROM fact_weather_forecast JOIN dim_wind_type ON wind_type_key = dim_wind_type_key_midday
     """
     main(["sql", query, "--target", target, "--output", output])
-    assert text_rows(spark.read.parquet(output)) == ["True"]
+    assert text_rows(spark.read.parquet(output)) == ["True 2"]
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -135,6 +136,18 @@ def test_repeated_and_reordered_input_gives_the_same_tables_and_keys(warehouse,
         assert_same_rows(again[table], rows)
 
 
+def test_tasks_that_die_half_way_and_are_retried_change_nothing(warehouse, feeds, star):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    shaky = [feed.mapInArrow(die_on_first_attempt, feed.schema) for feed in feeds]
+    again = refresh_star(warehouse, *shaky)
+    for table, rows in star.items():
+        assert_same_rows(again[table], rows)
+
+
 def test_two_points_and_two_descriptions_multiply_facts_under_distinct_ids(spark, warehouse):
     codes = {"significant_weather_day": 1, "significant_weather_night": 1}
     feed = daily(
