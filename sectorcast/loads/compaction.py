@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorcast import schemas
 from sectorcast.functions.clock import month_of
-from sectorcast.loads.upsert import HOURLY_FORECAST, HOURLY_VERSION
+from sectorcast.operators.hourly import HOURLY_FORECAST, HOURLY_VERSION
 from sectorcast.operators.latest import SECTOR_TIME
 from sectorcast.sources.tables import read_hourly
 from sectorcast.sources.warehouse import Partitioning, Warehouse

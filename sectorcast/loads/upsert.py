@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sectorcast.functions.clock import date_of
-from sectorcast.operators.latest import SECTOR_DAY, SECTOR_TIME, greatest_per_key, with_keys
+from sectorcast.operators.hourly import current_hourly
+from sectorcast.operators.latest import SECTOR_DAY, greatest_per_key, with_keys
 from sectorcast.plans.forecasts import daily_means
 from sectorcast.sources.warehouse import Partitioning, Release
 
 HOURLY_ISSUES = "hourly_issues"
-HOURLY_VERSION = ["issued_at", "screen_temperature"]
-HOURLY_FORECAST = [*SECTOR_TIME, *HOURLY_VERSION]
 
 
 def merge_newest(
@@ -45,8 +44,7 @@ def revise_means(
     """
     by = Partitioning("validity_date_and_time", period)
     is_first_batch = HOURLY_ISSUES not in release
-    arrivals = greatest_per_key(with_keys(hourly, SECTOR_TIME), SECTOR_TIME, HOURLY_VERSION)
-    added = release.append(HOURLY_ISSUES, arrivals, by)
+    added = release.append(HOURLY_ISSUES, current_hourly(hourly), by)
     days, partitions = _dated(added).select(SECTOR_DAY), release.written_partitions(HOURLY_ISSUES)
     if also_for is not None:
         days = days.union(also_for.select(SECTOR_DAY))
@@ -55,8 +53,7 @@ def revise_means(
         return daily_means(added), partitions
     issues = _dated(release.read(HOURLY_ISSUES, partitions))
     wanted = issues.join(days.distinct(), SECTOR_DAY, "semi")
-    in_force = greatest_per_key(wanted, [*SECTOR_TIME, "validity_date"], HOURLY_VERSION)
-    return daily_means(in_force), partitions
+    return daily_means(current_hourly(wanted)), partitions
 
 
 def _dated(hourly: DataFrame) -> DataFrame:

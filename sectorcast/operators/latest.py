@@ -64,12 +64,6 @@ def daily_versions(daily: DataFrame, *columns: str) -> DataFrame:
     return newest(with_keys(daily, keys), schemas.DAILY, keys, columns)
 
 
-def current_hourly(hourly: DataFrame) -> DataFrame:
-    """The newest temperature of every known sector and valid time."""
-    known = with_keys(hourly, SECTOR_TIME)
-    return newest(known, schemas.HOURLY, SECTOR_TIME, ["screen_temperature"])
-
-
 def current_three_hourly(three_hourly: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the newest three-hourly forecast of every known sector and valid time."""
     return newest(with_keys(three_hourly, SECTOR_TIME), schemas.THREE_HOURLY, SECTOR_TIME, columns)

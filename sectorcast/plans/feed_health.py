@@ -14,11 +14,11 @@ from sectorcast.functions.clock import (
     midnight_of,
     seconds_between,
 )
+from sectorcast.operators.hourly import current_hourly
 from sectorcast.operators.latest import (
     SECTOR_DAY,
     SECTOR_TIME,
     current_daily,
-    current_hourly,
     current_three_hourly,
     with_keys,
 )
@@ -45,8 +45,8 @@ def lead_time_alerts(daily: DataFrame, excess_hours: int = 24) -> DataFrame:
 
 
 def known_temperatures(hourly: DataFrame) -> DataFrame:
-    """The current hourly forecasts that have a temperature."""
-    return current_hourly(hourly).where("screen_temperature IS NOT NULL")
+    """Sector, valid time and temperature of the current hourly forecasts that have one."""
+    return current_hourly(hourly).where("screen_temperature IS NOT NULL").drop("issued_at")
 
 
 def hourly_coverage_gaps(hourly: DataFrame) -> DataFrame:

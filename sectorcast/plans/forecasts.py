@@ -13,15 +13,11 @@ from sectorcast import schemas
 from sectorcast.functions.clock import date_of
 from sectorcast.functions.geo import with_coordinates
 from sectorcast.functions.numeric import rounded_mean
-from sectorcast.operators.latest import SECTOR_DAY, SECTOR_TIME, newest, ranking_for
+from sectorcast.operators.hourly import latest_hourly
+from sectorcast.operators.latest import SECTOR_DAY, newest, ranking_for
 from sectorcast.sources.tables import read_daily, read_hourly
 
 
-def latest_hourly(hourly: DataFrame) -> DataFrame:
-    """The newest issue per sector and valid time. A null sector or time is a key of its own."""
-    return newest(hourly, schemas.HOURLY, SECTOR_TIME, ["issued_at", "screen_temperature"])
-
-
 def latest_daily(daily: DataFrame) -> DataFrame:
     """The whole newest row per sector and date. A null sector or date is a key of its own."""
     return newest(daily, schemas.DAILY, SECTOR_DAY, ranking_for(schemas.DAILY, ["point"]))

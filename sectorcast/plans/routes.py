@@ -2,28 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorcast.functions.clock import (
-    date_of,
-    hours,
-    is_night,
-    midnight_of,
-    night_date,
-    seconds_between,
-)
-from sectorcast.functions.weather import FOG_BELOW_M
+from sectorcast.functions.clock import is_night, night_date
 from sectorcast.functions.wind import is_risky_wind
-from sectorcast.operators.latest import SECTOR_DAY, SECTOR_TIME, current_daily, current_three_hourly
+from sectorcast.operators.latest import SECTOR_DAY, current_daily
 from sectorcast.operators.routing import RoadNetwork, cheapest_routes
-from sectorcast.plans.haulage import PERIOD_HOURS, foggy_nights, periods_met
+from sectorcast.plans.haulage import foggy_nights, trips
 from sectorcast.sources.scratch import materialize
-from sectorcast.sources.tables import read_daily, read_table, read_three_hourly
-
-# In replanning, a cost is a time: microseconds since the midnight before the planned departure.
-_MINUTE = 60_000_000
-_HOUR = 60 * _MINUTE
+from sectorcast.sources.tables import read_daily, read_table
 
 
 def safe_supply_distance(daily: DataFrame, network: RoadNetwork, sites: DataFrame) -> DataFrame:
@@ -60,18 +48,6 @@ def safe_supply_distance(daily: DataFrame, network: RoadNetwork, sites: DataFram
     return sector_days.join(distances, SECTOR_DAY, "left")
 
 
-def trips(legs: DataFrame) -> DataFrame:
-    """One row per trip: its end sectors, its planned times and whether its truck is tall."""
-    stop = F.struct("leg_no", "leg_id", "pc_sect")
-    return legs.groupBy("trip_id").agg(
-        F.min(stop)["pc_sect"].alias("origin"),
-        F.max(stop)["pc_sect"].alias("destination"),
-        F.min("enter_at").alias("planned_departure"),
-        F.max("leave_at").alias("planned_arrival"),
-        F.expr("any(high_sided) IS TRUE AS high_sided"),
-    )
-
-
 def night_detours(
     legs: DataFrame, network: RoadNetwork, daily: DataFrame, max_links: int = 20
 ) -> DataFrame:
@@ -111,126 +87,6 @@ def night_detours(
     return affected.join(lengths, "trip_id", "left")
 
 
-def road_hazards(three_hourly: DataFrame) -> DataFrame:
-    """The current three-hour periods with risky ``wind`` or with ``fog``."""
-    return (
-        current_three_hourly(three_hourly, "wind_speed", "visibility")
-        .select(
-            *SECTOR_TIME,
-            is_risky_wind("wind_speed").alias("wind"),
-            F.expr(f"(visibility >= 0 AND visibility < {FOG_BELOW_M}) IS TRUE AS fog"),
-        )
-        .where("wind OR fog")
-    )
-
-
-def trip_replanning(
-    legs: DataFrame,
-    network: RoadNetwork,
-    three_hourly: DataFrame,
-    speed_kmh: float = 50,
-    horizon_hours: int = 24,
-    max_links: int = 20,
-) -> DataFrame:
-    """New legs and times for every trip whose plan runs into a hazard, arriving as early as can be.
-
-    While either of its sectors has risky wind a link is closed to high-sided trucks, and while
-    either has fog it is closed to all unless it is lit. A truck may leave late, go around, or wait
-    in a sector for a road to open, but must arrive within ``horizon_hours`` of its planned start.
-
-    There is a row per new leg. ``advice`` is ``leave_as_planned`` or ``leave_later``; a trip that
-    gets ``no_safe_route`` or ``ends_at_origin`` has a single row without a leg.
-    """
-    hazards = materialize(road_hazards(three_hourly))
-    exposed = periods_met(legs, hazards).where("fog OR (wind AND high_sided)")
-    affected = materialize(
-        trips(legs)
-        .join(exposed.select("trip_id").distinct(), "trip_id", "semi")
-        .withColumn("day", date_of("planned_departure"))
-    )
-    ready = _cost_of("planned_departure")
-    starts = affected.where("origin != destination").select(
-        F.col("trip_id").alias("search"),
-        "day",
-        "high_sided",
-        F.col("origin").alias("sector"),
-        ready.alias("cost"),
-        F.col("destination").alias("goal"),
-        (ready + horizon_hours * _HOUR).alias("budget"),
-    )
-    spells = materialize(_hazard_spells(hazards, horizon_hours))
-
-    def timed_roads(wanted: DataFrame) -> DataFrame:
-        roads, closures = network.links_for(wanted), []
-        for end in "ab":
-            at_end = spells.toDF(end, "day", f"wind_{end}", f"fog_{end}")
-            roads = roads.join(at_end, [end, "day"], "left")
-            closures += [f"if(high_sided, wind_{end}, NULL)", f"if(is_lit, NULL, fog_{end})"]
-        merged = ", ".join(f"coalesce({spans}, array())" for spans in closures)
-        return roads.selectExpr(
-            "*",
-            f"bigint(ceil(length_m * {_HOUR // 1000} / {speed_kmh}BD)) AS cost",
-            f"sort_array(array_distinct(concat({merged}))) AS closures",
-        )
-
-    routes = cheapest_routes(
-        network, starts, ["day", "high_sided"], timed_roads, max_links=max_links, keep_routes=True
-    )
-    advice = (
-        F.when(F.col("origin") == F.col("destination"), "ends_at_origin")
-        .when(F.col("route").isNull(), "no_safe_route")
-        .when(F.get("route", 0)["start"] > ready, "leave_later")
-        .otherwise("leave_as_planned")
-    )
-    return (
-        affected.join(routes.selectExpr("search AS trip_id", "route"), "trip_id", "left")
-        .select("*", advice.alias("advice"), F.posexplode_outer("route").alias("place", "leg"))
-        .select(
-            "trip_id",
-            "origin",
-            "destination",
-            "planned_departure",
-            "planned_arrival",
-            "advice",
-            F.expr("place + 1 AS leg_no"),
-            F.expr("if(place = 0, origin, get(route, place - 1).sector) AS from_sect"),
-            F.col("leg.sector").alias("to_sect"),
-            _time_of("leg.start").alias("depart_at"),
-            _time_of("leg.end").alias("arrive_at"),
-            "leg.length_m",
-        )
-    )
-
-
-def _hazard_spells(hazards: DataFrame, horizon_hours: int) -> DataFrame:
-    """Per sector and day of departure, the spans of wind and of fog that such a trip can meet.
-
-    Spans are widened to whole minutes, which bounds their number whatever the feed's valid times.
-    """
-    start = F.col("validity_date_and_time")
-    earliest, latest = start - hours(horizon_hours), start + hours(PERIOD_HOURS)
-    days = F.sequence(F.unix_date(earliest.cast("date")), F.unix_date(latest.cast("date")))
-    minute = _cost_of("validity_date_and_time") / _MINUTE
-    span = F.struct(
-        (F.floor(minute) * _MINUTE).alias("since"),
-        (F.ceil(minute) * _MINUTE + PERIOD_HOURS * _HOUR).alias("until"),
-    )
-    return (
-        hazards.withColumn("day", F.explode(days))
-        .withColumn("day", F.date_from_unix_date("day"))
-        .groupBy("pc_sect", "day")
-        .agg(*[F.collect_set(F.when(F.col(kind), span)).alias(kind) for kind in ("wind", "fog")])
-    )
-
-
-def _cost_of(time: str) -> Column:
-    return (seconds_between(midnight_of("day"), F.col(time)) * 1_000_000).cast("long")
-
-
-def _time_of(cost: str) -> Column:
-    return F.timestamp_add("MICROSECOND", cost, midnight_of("day"))
-
-
 def _network(spark: SparkSession, data_dir: str) -> RoadNetwork:
     return RoadNetwork.of(read_table(spark, data_dir, "road_links"))
 
@@ -245,9 +101,3 @@ def run_night_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each fog-bound night trip a way that is lit wherever it is foggy."""
     legs = read_table(spark, data_dir, "truck_legs")
     return night_detours(legs, _network(spark, data_dir), read_daily(spark, data_dir))
-
-
-def run_trip_replanning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give trips that would meet wind or fog a new route and timetable that avoid both."""
-    legs = read_table(spark, data_dir, "truck_legs")
-    return trip_replanning(legs, _network(spark, data_dir), read_three_hourly(spark, data_dir))

@@ -14,7 +14,8 @@ from sectorcast import schemas
 from sectorcast.functions.geo import with_coordinates
 from sectorcast.functions.weather import FOG_BELOW_M, SHOCK_ABOVE_C
 from sectorcast.loads.sector_days import DAILY_VALUES, SECTOR_DAY_FACTS, merge_sector_days
-from sectorcast.loads.upsert import HOURLY_FORECAST, merge_newest, revise_means
+from sectorcast.loads.upsert import merge_newest, revise_means
+from sectorcast.operators.hourly import HOURLY_FORECAST
 from sectorcast.operators.latest import SECTOR_DAY, SECTOR_TIME, greatest_per_key, ranking_for
 from sectorcast.sources.tables import DAILY_FEED, HOURLY_FEED, THREE_HOURLY_FEED
 from sectorcast.sources.warehouse import Partitioning, Release

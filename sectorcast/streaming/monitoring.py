@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorcast.functions.clock import date_of, hour_start, hours, in_seconds
 from sectorcast.loads.compaction import HOURLY_ARCHIVE
-from sectorcast.loads.upsert import HOURLY_FORECAST
+from sectorcast.operators.hourly import HOURLY_FORECAST
 from sectorcast.sources.tables import DAILY_FEED, HOURLY_FEED
 from sectorcast.sources.warehouse import Partitioning, Release
 from sectorcast.streaming.runner import StreamJob

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sectorcast.operators.components import with_component
+from sectorcast.operators.hourly import latest_hourly
 from sectorcast.operators.keys import with_surrogate_key
 from sectorcast.operators.moments import Moments, moment_sums
 from sectorcast.operators.routing import RoadNetwork, cheapest_routes
@@ -17,7 +19,7 @@ from sectorcast.operators.skew import has_crowded_key, sliced_join
 from sectorcast.operators.spatial import nearest, touch_graph, within_distance
 from sectorcast.operators.timeline import greatest_as_of, with_history
 from tests.brute_force import connected_groups, km_between, least_costs
-from tests.builders import frame
+from tests.builders import frame, hourly
 from tests.support import assert_same_rows, rows_of
 
 POINT_ROWS = "id long, point struct<lon: double, lat: double>"
@@ -42,6 +44,26 @@ def groups_by_component(labelled, column):
     return set(map(frozenset, groups.values()))
 
 
+@pytest.mark.parametrize("kind", ["decimal(6,2)", "decimal(12,4)"])
+def test_the_newest_hourly_issue_wins_over_the_whole_range_of_values(spark, kind):
+    draw, epoch, tick = random.Random(9), datetime(1970, 1, 1), timedelta(microseconds=1)
+    era = 2**42 * tick
+    moments = [epoch, epoch - era, epoch + 389 * era, datetime(2024, 3, 31, 1)]
+    steps = [0 * tick, tick, -tick, timedelta(hours=1), timedelta(hours=22), timedelta(hours=23)]
+    times = [None, datetime.min, datetime.max, *[at + step for at in moments for step in steps]]
+    degrees = [None, *map(Decimal, ["-9999.99", "-0.01", "0", "0.29", "9999.99"])]
+    sectors = [None, *map(str, range(40))]
+    rows = [tuple(map(draw.choice, (sectors, times, times, degrees))) for _ in range(4000)]
+
+    def rank(row):
+        return [(value is not None, value) for value in row[2:]]
+
+    expected = {row[:2]: row for row in sorted(rows, key=rank)}
+    feed = hourly(spark, *rows)
+    feed = feed.withColumn("screen_temperature", F.col("screen_temperature").cast(kind))
+    assert_same_rows(latest_hourly(feed), list(expected.values()))
+
+
 def test_surrogate_keys_are_unique_and_independent_of_partitioning(spark):
     members = spark.range(20_000).selectExpr("nullif(string(id), '7') AS name")
     few, many = (with_surrogate_key(members.repartition(n), "key", above=50) for n in (1, 9))

@@ -15,7 +15,7 @@ from tests.support import plan_of, rows_of
 JOBS = all_jobs()
 
 # Jobs that return their whole computation as one plan, without storing anything on the way.
-_STORING_MODULES = ("loads", "models", "streaming", "routes", "zones", "refresh", "storage")
+_STORING_MODULES = "loads models streaming routes replanning zones refresh storage".split()
 ONE_PLAN_JOBS = [
     name
     for name, job in JOBS.items()
@@ -41,20 +41,27 @@ def test_no_plan_pairs_all_rows_forces_a_broadcast_or_runs_python(large, sample_
 
 
 def test_superseded_issues_are_dropped_before_the_shuffle(large, sample_dir):
-    plan = plan_of(JOBS["latest_hourly"](large, sample_dir))
+    plan = plan_of(JOBS["latest_daily"](large, sample_dir))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_hourly_rows_are_folded_into_days_before_any_sort_or_shuffle(large, sample_dir):
+    below_first_shuffle = plan_of(JOBS["latest_hourly"](large, sample_dir)).split("Exchange")[-1]
+    assert re.search(r"HashAggregate\(keys=\[pc_sect#\d+, day_start", below_first_shuffle)
+    assert "Sort" not in below_first_shuffle
+
+
 def test_only_the_columns_that_can_decide_a_result_are_read(large, sample_dir):
     plan = plan_of(JOBS["freeze_thaw_days"](large, sample_dir))
     assert re.search(r"ReadSchema: struct<pc_sect.*min_temperature_night:decimal\(6,2\)>", plan)
     assert "PushedFilters: [IsNotNull(pc_sect), IsNotNull(validity_date)]" in plan
 
 
-def test_the_fact_takes_four_shuffles_and_reports_join_what_they_use(spark, sample_dir, warehouse):
+def test_the_fact_shuffles_only_days_and_reports_join_what_they_use(spark, sample_dir, warehouse):
     star = star_of(warehouse, sample_dir)
     fact = build_fact(read_daily(spark, sample_dir), read_hourly(spark, sample_dir), star)
-    assert plan_of(fact).count("Exchange hashpartitioning") == 4
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(fact))
+    assert len(shuffle_keys) == 5 and not any("_and_time" in keys for keys in shuffle_keys)
     assert plan_of(reports.daily_chill_factor(forecast_view(star))).count("Join ") == 1
     assert "LessThan(visibility_midnight" in plan_of(reports.fog_risk(forecast_view(star)))
 
