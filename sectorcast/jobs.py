@@ -1,7 +1,8 @@
 """Finding the jobs by name.
 
 A job is a function ``run_NAME(spark, data_dir, **options)`` that returns a DataFrame. Those that
-store tables take a ``target`` folder, and use a new scratch folder if they are given none.
+store tables take a ``target`` folder, and use a new scratch folder if they are given none. Further
+``options``, such as thresholds, go to the function that does the work.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorcast import schemas
 from sectorcast.functions.clock import month_of
-from sectorcast.operators.hourly import HOURLY_FORECAST, HOURLY_VERSION
+from sectorcast.operators.hourly import HOURLY_VERSION
 from sectorcast.operators.latest import SECTOR_TIME
 from sectorcast.sources.tables import read_hourly
 from sectorcast.sources.warehouse import Partitioning, Warehouse
@@ -16,14 +16,18 @@ HOURLY_ARCHIVE = "hourly_archive"
 
 
 def compacted(hourly: DataFrame, keep_issues_from: str) -> DataFrame:
-    """Every forecast once; for valid times before ``keep_issues_from``, only the newest issue."""
+    """Every forecast once; for valid times before ``keep_issues_from``, only the newest issue.
+
+    Of a forecast that came several times, the first delivery is kept, with all its columns.
+    """
     is_old = F.col("validity_date_and_time") < F.lit(keep_issues_from).cast(schemas.TIME)
     # Blanking the version of old rows lets one shuffle do both kinds of thinning.
     kept_apart = [F.when(is_old, None).otherwise(F.col(name)) for name in HOURLY_VERSION]
-    newest_first = Window.partitionBy(*SECTOR_TIME, *kept_apart).orderBy(
-        *map(F.desc, HOURLY_VERSION)
+    delivery = [name for name in ("delivered_at", "point") if name in hourly.columns]
+    best_first = Window.partitionBy(*SECTOR_TIME, *kept_apart).orderBy(
+        *map(F.desc, HOURLY_VERSION), *delivery
     )
-    ranked = hourly.select(*HOURLY_FORECAST, F.row_number().over(newest_first).alias("place"))
+    ranked = hourly.withColumn("place", F.row_number().over(best_first))
     return ranked.where("place = 1").drop("place")
 
 

@@ -48,9 +48,9 @@ def with_failed_rules(daily: DataFrame) -> DataFrame:
 def validate_daily(warehouse: Warehouse, source: Source) -> DataFrame:
     """Store sound rows, quarantine the others, and count failures per delivery date and rule.
 
-    A source that lacks a staged column is refused with ``MissingColumns``.
+    A source that lacks a staged column or ``delivered_at`` is refused with ``MissingColumns``.
     """
-    daily = read_source(warehouse.spark, source, schemas.DAILY)
+    daily = read_source(warehouse.spark, source, schemas.as_delivered(schemas.DAILY))
     is_faulty = F.expr(f"({' OR '.join(RULES.values())}) IS TRUE")
     with warehouse.release() as release:
         stored = release.replace_all(

@@ -49,6 +49,7 @@ def daily_mean_imputation(daily: DataFrame, hourly: DataFrame, full_day: int = 2
     )
 
 
-def run_daily_mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_mean_imputation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Supply a daily mean temperature for the sectors and dates that the hourly feed misses."""
-    return daily_mean_imputation(read_daily(spark, data_dir), read_hourly(spark, data_dir))
+    feeds = read_daily(spark, data_dir), read_hourly(spark, data_dir)
+    return daily_mean_imputation(*feeds, **options)

@@ -65,6 +65,6 @@ def sector_climate_clusters(daily: DataFrame, clusters: int = 4, attempts: int =
     return tightest.transform(points).drop("features")
 
 
-def run_sector_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sector_climate_clusters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sort the sectors into four local climates, so that plans can be made per climate."""
-    return sector_climate_clusters(read_daily(spark, data_dir))
+    return sector_climate_clusters(read_daily(spark, data_dir), **options)

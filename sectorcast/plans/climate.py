@@ -165,14 +165,16 @@ def temperature_quantiles(hourly: DataFrame) -> DataFrame:
     )
 
 
-def run_neighbour_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_neighbour_temperature_correlation(
+    spark: SparkSession, data_dir: str, **options
+) -> DataFrame:
     """Show how well a nearby sector's temperatures can stand in for a sector's own."""
-    return neighbour_temperature_correlation(read_daily(spark, data_dir))
+    return neighbour_temperature_correlation(read_daily(spark, data_dir), **options)
 
 
-def run_sector_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sector_measure_correlations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show which weather measures move together in each sector."""
-    return sector_measure_correlations(read_daily(spark, data_dir))
+    return sector_measure_correlations(read_daily(spark, data_dir), **options)
 
 
 def run_weather_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

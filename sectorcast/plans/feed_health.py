@@ -175,9 +175,9 @@ def heavy_sectors(hourly: DataFrame, min_share: float = 0.01) -> DataFrame:
     return with_total.where(F.col("estimated_rows") / F.col("total_rows") >= min_share)
 
 
-def run_lead_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_lead_time_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find forecasts that should have been reissued by now, the sign of a stalled feed."""
-    return lead_time_alerts(read_daily(spark, data_dir))
+    return lead_time_alerts(read_daily(spark, data_dir), **options)
 
 
 def run_hourly_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +185,9 @@ def run_hourly_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_coverage_gaps(read_hourly(spark, data_dir))
 
 
-def run_hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_hourly_gap_fill(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate temperatures for the short holes in each sector's hourly series."""
-    return hourly_gap_fill(read_hourly(spark, data_dir))
+    return hourly_gap_fill(read_hourly(spark, data_dir), **options)
 
 
 def run_three_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +196,11 @@ def run_three_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return three_hourly_reconciliation(*feeds)
 
 
-def run_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feed_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate how much of the map and of the clock the hourly deliveries cover."""
-    return feed_coverage(read_hourly(spark, data_dir))
+    return feed_coverage(read_hourly(spark, data_dir), **options)
 
 
-def run_heavy_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_heavy_sectors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Name the sectors whose reissues swamp the hourly feed."""
-    return heavy_sectors(read_hourly(spark, data_dir))
+    return heavy_sectors(read_hourly(spark, data_dir), **options)

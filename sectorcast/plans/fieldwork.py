@@ -108,9 +108,9 @@ def run_freeze_thaw_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return freeze_thaw_days(read_daily(spark, data_dir))
 
 
-def run_outdoor_work_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_outdoor_work_windows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find spells of good weather long enough for jobs of several days."""
-    return outdoor_work_windows(read_daily(spark, data_dir))
+    return outdoor_work_windows(read_daily(spark, data_dir), **options)
 
 
 def run_seasonal_sector_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +118,6 @@ def run_seasonal_sector_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return seasonal_sector_profile(read_daily(spark, data_dir))
 
 
-def run_crop_shelter_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_crop_shelter_moves(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Plan the dates on which crops leave the greenhouse and return to it."""
-    return crop_shelter_moves(read_daily(spark, data_dir))
+    return crop_shelter_moves(read_daily(spark, data_dir), **options)

@@ -124,11 +124,11 @@ def temperature_anomalies(
     )
 
 
-def run_spatial_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_spatial_temperature_outliers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find day maxima that the sectors around them contradict, which are probably faults."""
-    return spatial_temperature_outliers(read_daily(spark, data_dir))
+    return spatial_temperature_outliers(read_daily(spark, data_dir), **options)
 
 
-def run_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_temperature_anomalies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find days that break sharply with their sector's last fortnight."""
-    return temperature_anomalies(read_daily(spark, data_dir))
+    return temperature_anomalies(read_daily(spark, data_dir), **options)

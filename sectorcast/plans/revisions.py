@@ -109,7 +109,7 @@ def run_forecast_revision_by_lead(spark: SparkSession, data_dir: str) -> DataFra
     return revision_by_lead(read_daily(spark, data_dir))
 
 
-def run_forecast_at_planning_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_forecast_at_planning_time(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Set what the planner of each truck leg could know beside how the forecast ended."""
     legs = read_table(spark, data_dir, "truck_legs")
-    return forecast_at_planning_time(legs, read_daily(spark, data_dir))
+    return forecast_at_planning_time(legs, read_daily(spark, data_dir), **options)

@@ -97,7 +97,7 @@ def run_safe_supply_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return safe_supply_distance(read_daily(spark, data_dir), _network(spark, data_dir), sites)
 
 
-def run_night_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_night_detours(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find each fog-bound night trip a way that is lit wherever it is foggy."""
     legs = read_table(spark, data_dir, "truck_legs")
-    return night_detours(legs, _network(spark, data_dir), read_daily(spark, data_dir))
+    return night_detours(legs, _network(spark, data_dir), read_daily(spark, data_dir), **options)

@@ -81,7 +81,7 @@ def run_heating_budget_shares(
         return release.replace_all(tables)[BUDGET_SHARES]
 
 
-def run_site_nearest_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_site_nearest_sector(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Locate each site's sector from its coordinates, and flag hand-typed sectors that differ."""
     sites = read_table(spark, data_dir, "company_sites")
-    return site_nearest_sector(sites, read_daily(spark, data_dir))
+    return site_nearest_sector(sites, read_daily(spark, data_dir), **options)

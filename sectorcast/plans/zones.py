@@ -63,11 +63,11 @@ def storm_episodes(daily: DataFrame, radius_km: float = 10) -> DataFrame:
     )
 
 
-def run_fog_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fog_zones(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Outline each night's connected banks of fog, for traffic to steer around."""
-    return fog_zones(read_daily(spark, data_dir))
+    return fog_zones(read_daily(spark, data_dir), **options)
 
 
-def run_storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_storm_episodes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow each spell of strong wind across the map, from its first day to its last."""
-    return storm_episodes(read_daily(spark, data_dir))
+    return storm_episodes(read_daily(spark, data_dir), **options)

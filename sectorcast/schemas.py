@@ -131,6 +131,11 @@ SECTOR_DAY_FACT = _schema(
 )
 
 
+def as_delivered(feed: T.StructType) -> T.StructType:
+    """A feed's columns with ``delivered_at`` among them."""
+    return feed if DELIVERED_AT.name in feed.names else T.StructType([*feed, DELIVERED_AT])
+
+
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``frame`` the columns and types of ``schema``, matching columns by name.
 

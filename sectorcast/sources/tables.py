@@ -46,7 +46,7 @@ def read_source(spark: SparkSession, source: Source, schema: StructType) -> Data
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise MissingColumns(f"the source lacks the columns {', '.join(missing)}")
-    declared = [field for field in (*schema, schemas.DELIVERED_AT) if field.name in present]
+    declared = schemas.as_delivered(schema) if schemas.DELIVERED_AT.name in present else schema
     return frame.select(*[_as_declared(present[field.name], field) for field in declared])
 
 
@@ -79,7 +79,7 @@ def stream_feed(
     spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A feed as a stream of its files, oldest first; by default all waiting files are one batch."""
-    reader = spark.readStream.schema(StructType([*INPUT_SCHEMAS[feed], schemas.DELIVERED_AT]))
+    reader = spark.readStream.schema(schemas.as_delivered(INPUT_SCHEMAS[feed]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, feed)

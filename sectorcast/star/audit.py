@@ -153,9 +153,9 @@ def run_delta_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return delta_listing(view_of_both_feeds(spark, data_dir))
 
 
-def run_mean_heating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mean_heating_gap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Give the country-wide mean gap to the heating base, to compare sectors against."""
-    return mean_heating_gap(view_of_daily_feed(spark, data_dir))
+    return mean_heating_gap(view_of_daily_feed(spark, data_dir), **options)
 
 
 def run_star_integrity_audit(

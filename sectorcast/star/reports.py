@@ -224,19 +224,19 @@ def run_forecast_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_lead_time(view_of_daily_feed(spark, data_dir))
 
 
-def run_outdoor_work_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_outdoor_work_days(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Report where and when to schedule work in the open."""
-    return outdoor_work_days(view_of_both_feeds(spark, data_dir))
+    return outdoor_work_days(view_of_both_feeds(spark, data_dir), **options)
 
 
-def run_regional_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_regional_volatility(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Report which sectors have the least settled weather."""
-    return regional_volatility(view_of_both_feeds(spark, data_dir))
+    return regional_volatility(view_of_both_feeds(spark, data_dir), **options)
 
 
-def run_fog_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fog_risk(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Report where morning traffic should expect fog."""
-    return fog_risk(view_of_daily_feed(spark, data_dir))
+    return fog_risk(view_of_daily_feed(spark, data_dir), **options)
 
 
 def run_temperature_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,9 +254,9 @@ def run_daily_chill_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_chill_factor(view_of_daily_feed(spark, data_dir))
 
 
-def run_temperature_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_temperature_shocks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Report sudden changes of the daily mean, which bring condensation and jumps in demand."""
-    return temperature_shocks(view_of_both_feeds(spark, data_dir))
+    return temperature_shocks(view_of_both_feeds(spark, data_dir), **options)
 
 
 def run_day_night_instability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +264,6 @@ def run_day_night_instability(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_night_instability(view_of_daily_feed(spark, data_dir))
 
 
-def run_heating_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_heating_degree_days(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Report the heating need of every sector and date."""
-    return heating_degree_days(view_of_both_feeds(spark, data_dir))
+    return heating_degree_days(view_of_both_feeds(spark, data_dir), **options)

@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any reliance on the session zone shows.

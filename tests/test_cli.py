@@ -38,7 +38,7 @@ def test_a_refreshed_star_can_be_queried_with_the_sql_functions(spark, awkward_d
     "arguments, complaint",
     [
         (["no_such_job"], "there is no job"),
-        (["fog_risk", "--target", "somewhere"], "unexpected keyword argument 'target'"),
+        (["wind_rose", "--target", "somewhere"], "unexpected keyword argument 'target'"),
         (["fog_risk", "--set", "nonsense"], "expected NAME=VALUE"),
     ],
 )
