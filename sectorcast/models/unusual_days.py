@@ -37,7 +37,9 @@ def unusual_weather_scores(daily: DataFrame) -> DataFrame:
     for name, sums in days.groupBy("season").agg(moment_sums(MEASURES)).collect():
         distance = F.expr(_squared_distance_sql(Moments.of(sums)))
         score = F.when(F.col("season") == name, distance).otherwise(score)
-    return days.select(*SECTOR_DAY, "season", score.alias("score"))
+    # Casting once here, not in each term, keeps the generated code small enough to be compiled.
+    as_doubles = days.withColumns({name: F.col(name).cast("double") for name in MEASURES})
+    return as_doubles.select(*SECTOR_DAY, "season", score.alias("score"))
 
 
 def _squared_distance_sql(moments: Moments) -> str:

@@ -41,13 +41,14 @@ def parse_export(lines: DataFrame) -> DataFrame:
     """
     line, columns = F.col("raw_line"), schemas.DAILY.names
     well_formed = line.rlike(rf"\A{','.join(map(_pattern, schemas.DAILY))}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT))
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT))
+    fields = F.transform(contents, lambda content: F.when(content != "", content))
     records = lines.where(line.isNull() | ~line.startswith(HEADER_START)).withColumn(
         "fields", F.when(well_formed, fields)
     )
     values = [_typed(F.get("fields", place), field) for place, field in enumerate(schemas.DAILY)]
     # What is well formed can still be out of range, or a day that does not exist.
-    fits = [f"({name} IS NOT NULL OR get(fields, {i}) = '')" for i, name in enumerate(columns)]
+    fits = [f"({name} IS NOT NULL OR get(fields, {i}) IS NULL)" for i, name in enumerate(columns)]
     return (
         records.select("*", *values)
         .withColumn("is_sound", F.expr(" AND ".join(["fields IS NOT NULL", *fits])))
@@ -65,11 +66,11 @@ def _pattern(field: StructField) -> str:
     return f"(?:{'|'.join(spellings)})?+"
 
 
-def _typed(content: Column, field: StructField) -> Column:
+def _typed(text: Column, field: StructField) -> Column:
     if field.dataType == schemas.TEXT:
-        value = F.when(content != "", F.replace(content, F.lit('""'), F.lit('"')))
+        value = F.replace(text, F.lit('""'), F.lit('"'))
     elif field.dataType == schemas.POINT:
-        value = parse_point(content)
+        value = parse_point(text)
     else:
-        value = content.try_cast(field.dataType)
+        value = text.try_cast(field.dataType)
     return value.alias(field.name)

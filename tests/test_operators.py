@@ -171,7 +171,7 @@ def test_routes_are_the_cheapest_however_the_network_is_cut(
     links = frame(spark, "road_links", [(i, *link) for i, link in enumerate(ring_road)])
     network = RoadNetwork.of(links, links_per_region)
     goals = ["S00", "S07", "S12", "S19", "HUB", "X1", "NOWHERE"]
-    searches = [([origin], goal) for origin in ("S00", "S09") for goal in goals]
+    searches = [([origin], goal) for origin in ("S00", "S09", "S17", "X2") for goal in goals]
     searches.append((["S01", "S13", "NOWHERE"], None))
     starts = spark.createDataFrame(
         [(i, 1, s, 0, goal, None) for i, (sectors, goal) in enumerate(searches) for s in sectors],
@@ -183,7 +183,7 @@ def test_routes_are_the_cheapest_however_the_network_is_cut(
         ["day"],
         lambda wanted: network.links_for(wanted).withColumn("cost", F.col("length_m")),
         max_links=max_links,
-        searches_per_task=4,
+        searches_per_task=12,
     )
     expected = [
         (i, sector, cost)
