@@ -39,3 +39,10 @@ def outcomes(ahead, spark, sample_dir, awkward_dir, empty_dir):
 )
 def test_job_matches_its_statement(outcomes, request, job, folder):
     outcomes[request.node.name].result()
+
+
+@pytest.mark.parametrize(
+    "job", ["fact_preview", "ingest_daily_export", "trip_replanning", "unusual_weather_scores"]
+)
+def test_jobs_without_a_statement_take_empty_tables_too(spark, empty_dir, job):
+    assert JOBS[job](spark, empty_dir).collect() == []

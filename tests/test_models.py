@@ -1,5 +1,8 @@
 """The models and estimates, by held-out accuracy and against NumPy."""
 
+import random
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from sectorcast.crosscheck import crosscheck_sql
 from sectorcast.models import early_forecasts as early
 from sectorcast.models.imputation import daily_mean_imputation
-from sectorcast.models.local_climates import OFFSETS, run_sector_climate_clusters
+from sectorcast.models.local_climates import OFFSETS, sector_climate_clusters
 from sectorcast.models.unusual_days import MEASURES, unusual_weather_scores
 from sectorcast.operators.latest import SECTOR_DAY, current_daily
 from sectorcast.plans.feed_health import run_feed_coverage
@@ -36,6 +39,37 @@ def test_fog_probabilities_rank_and_calibrate_on_held_out_dates(spark, sample_di
     assert np.mean((chance - fog) ** 2) < 0.75 * np.var(fog)
 
 
+def planted_history(later_warming):
+    """Early maxima run 2 degrees warm in A and 1 cold in B, and early fog always comes true."""
+    draw = random.Random(5)
+    for sector, revision in [("A", -2), ("B", 1), (None, 50)]:
+        for day in (date(2023, 11, 1) + timedelta(days=n) for n in range(160)):
+            high, metres = draw.randint(0, 20), draw.choice([200, 20_000])
+            final = high + revision + (later_warming if day >= date(2024, 3, 15) else 0)
+            for issue, value in [(day - timedelta(days=2), high), (day, final), (None, 99)]:
+                yield forecast(
+                    sector,
+                    day,
+                    issue,
+                    max_temperature_day=value,
+                    visibility_approx_local_midnight=metres,
+                )
+
+
+@pytest.mark.parametrize("later_warming", [0, 30])
+def test_a_planted_bias_is_learned_from_the_past_alone(spark, tmp_path, later_warming):
+    data_dir = write_data_folder(tmp_path, {"forecast_daily": planted_history(later_warming)})
+    rows = early.run_max_temperature_correction(spark, data_dir).collect()
+    misses = [float(row.final_max) - row.predicted_max for row in rows]
+    assert misses == pytest.approx([later_warming] * 50, abs=0.5)
+
+
+def test_a_planted_sign_of_fog_is_learned(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, {"forecast_daily": planted_history(0)})
+    rows = early.run_fog_probability_model(spark, data_dir).collect()
+    assert [row.fog_probability - row.fog for row in rows] == pytest.approx([0] * 50, abs=0.05)
+
+
 @pytest.mark.parametrize("past_days, predicted, chance", [(0, 10, 0.5), (1, 8, 2 / 3), (3, 8, 0.8)])
 def test_the_models_cope_with_little_to_learn(spark, tmp_path, past_days, predicted, chance):
     days = [f"2024-03-0{day + 1}" for day in range(past_days)] + ["2024-03-20"]
@@ -51,7 +85,7 @@ def test_the_models_cope_with_little_to_learn(spark, tmp_path, past_days, predic
 
 
 def test_clusters_are_tight_and_hold_their_nearest_sectors(spark, sample_dir):
-    sectors = run_sector_climate_clusters(spark, sample_dir).toPandas()
+    sectors = sector_climate_clusters(read_daily(spark, sample_dir)).toPandas()
     points, cluster = sectors[list(OFFSETS)].to_numpy(), sectors.cluster.to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(cluster) == {0, 1, 2, 3}
@@ -61,11 +95,31 @@ def test_clusters_are_tight_and_hold_their_nearest_sectors(spark, sample_dir):
     assert ((points - centres[cluster]) ** 2).sum() <= (points**2).sum() / 2
 
 
-def test_unusual_scores_are_numpys_mahalanobis_distances(spark, sample_dir):
-    feed = read_daily(spark, sample_dir)
+def test_four_planted_climates_are_found_although_one_offset_is_constant(spark):
+    draw = random.Random(4)
+    rows = [
+        forecast(
+            f"{warmth}/{swing} {sector}",
+            f"2024-01-{day:02}",
+            max_temperature_day=warmth + draw.randint(-1, 1),
+            min_temperature_night=warmth - swing if day > 1 else None,
+            wind_speed_approx_local_midday=day,
+        )
+        for warmth, swing in [(5, 2), (5, 12), (15, 2), (15, 12)]
+        for sector in range(11)
+        for day in range(1, 16 if sector else 15)
+    ]
+    found = sector_climate_clusters(daily(spark, *rows, *rows[:50])).collect()
+    assert len(found) == 40 and {row.cluster for row in found} == {0, 1, 2, 3}
+    assert len({(row.pc_sect.split()[0], row.cluster) for row in found}) == 4
+
+
+@pytest.mark.parametrize("folder, seasons", [("sample_dir", 4), ("awkward_dir", 2)])
+def test_unusual_scores_are_numpys_mahalanobis_distances(spark, request, folder, seasons):
+    feed = read_daily(spark, request.getfixturevalue(folder))
     complete = current_daily(feed, *MEASURES).dropna()
     days = unusual_weather_scores(feed).join(complete, SECTOR_DAY, "full").toPandas()
-    assert days.season.nunique(dropna=False) == 4
+    assert days.season.nunique(dropna=False) == seasons
     for _, season in days.groupby("season"):
         values = season[MEASURES].to_numpy(dtype=float)
         centred = values - values.mean(axis=0)
