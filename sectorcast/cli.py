@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sectorcast.jobs import all_jobs
+from sectorcast.jobs import WEATHER_PACKAGES, all_jobs
 from sectorcast.session import build_session
 from sectorcast.sources.warehouse import Warehouse
 from sectorcast.views import register_warehouse
@@ -50,8 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(parser: argparse.ArgumentParser, given: argparse.Namespace) -> DataFrame:
-    job = all_jobs().get(given.job)
+def _run_job(
+    parser: argparse.ArgumentParser, given: argparse.Namespace, packages: Sequence[str]
+) -> DataFrame:
+    job = all_jobs(packages).get(given.job)
     if job is None:
         parser.error(f"there is no job {given.job!r}; 'list' shows them all")
     options = dict(given.set, **({"target": given.target} if given.target else {}))
@@ -68,18 +70,20 @@ def _run_query(given: argparse.Namespace) -> DataFrame:
     return spark.sql(given.query)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that ``arguments``, or else the process's own, give."""
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[str] = WEATHER_PACKAGES
+) -> None:
+    """Run the command in ``arguments``, or else the process's own, on the jobs of ``packages``."""
     parser = _parser()
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, job in all_jobs().items():
+        for name, job in all_jobs(packages).items():
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sectorcast").setLevel(logging.INFO)
-    result = _run_job(parser, given) if given.command == "run" else _run_query(given)
+    result = _run_job(parser, given, packages) if given.command == "run" else _run_query(given)
     if given.output:
         result.write.parquet(given.output)
     else:

@@ -8,18 +8,24 @@ store tables take a ``target`` folder, and use a new scratch folder if they are
 from __future__ import annotations
 
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import sectorcast
+WEATHER_PACKAGES = tuple(
+    f"sectorcast.{name}" for name in ("loads", "lookups", "models", "plans", "star", "streaming")
+)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job of the library, grouped by module."""
-    found = pkgutil.walk_packages(sectorcast.__path__, "sectorcast.")
-    modules = [import_module(info.name) for info in found if not info.name.endswith("__main__")]
+def all_jobs(packages: Sequence[str] = WEATHER_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of those packages, grouped by module."""
+    modules = [
+        import_module(found.name)
+        for package in packages
+        for found in pkgutil.iter_modules(import_module(package).__path__, f"{package}.")
+        if not found.name.endswith("__main__")
+    ]
     return {
         name.removeprefix("run_"): job
         for module in modules

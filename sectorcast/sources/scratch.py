@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,12 +23,46 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read it back.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the true size
-    of the result, so that later joins broadcast it only if it really is small.
+    of the result, so that later joins broadcast it only if it really is small. The table stays, as
+    a lazy result may read it at any time; ``Steps`` is for those that no result reads.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "step").path
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+class Steps:
+    """Scratch tables that a job needs only for a while. Leaving the ``with`` block frees them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.free(*self._folders)
+
+    def materialize(self, frame: DataFrame, **write_options: str) -> DataFrame:
+        """Compute ``frame`` once into a scratch table and read it back."""
+        folder = scratch_folder(frame.sparkSession, "step")
+        table = _stored(frame, folder, **write_options)
+        self._folders[table] = folder
+        return table
+
+    def advance(self, previous: DataFrame, frame: DataFrame) -> DataFrame:
+        """Materialize the next state of a loop, then free the ``previous`` one."""
+        table = self.materialize(frame)
+        self.free(previous)
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that this object made."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _stored(frame: DataFrame, folder: OwnFolder, **write_options: str) -> DataFrame:
+    frame.write.options(**write_options).parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -35,9 +70,13 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="sectorcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder
