@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorcast.sources.scratch import materialize
+from sectorcast.sources.scratch import Steps, materialize
 
 # The task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,39 +35,41 @@ def with_component(
 
     ``edges`` has the bigint columns ``src`` and ``dst``; direction and repeats do not matter.
     """
-    merges = []
-    for seed in count():
-        edges = materialize(
-            edges.where("src != dst")
-            .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_merge_locally(edges, seed, edges_per_chunk)))
-        edges = _follow(_follow(edges, "src", merges[-1]), "dst", merges[-1])
-
     labelled = rows.withColumn("component", F.col("node"))
-    if not merges:
-        return labelled
-    # Later merges are ever smaller, so resolve them backwards and join the rows only once.
-    final = merges.pop()
-    for earlier in reversed(merges):
-        final = _follow(earlier, "root", final)
-    return _follow(labelled, "component", final)
-
-
-def _merge_locally(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    """Give every ``node`` of the edges a ``root`` from its own component."""
+    with Steps() as steps:
+        edges, merges = steps.materialize(_simplified(edges)), []
+        while not edges.isEmpty():
+            # A chunk's stars connect what its edges did, and are never more than its nodes.
+            stars = steps.advance(edges, _local_stars(edges, len(merges), edges_per_chunk))
+            best = stars.groupBy("node").agg(F.min_by("root", "rank").alias("root"))
+            merges.append(steps.materialize(best))
+            bridges = _follow(stars.selectExpr("node AS src", "root AS dst"), "src", merges[-1])
+            bridges = _follow(bridges.where("src != dst").distinct(), "dst", merges[-1])
+            edges = steps.advance(stars, _simplified(bridges))
+        if not merges:
+            return labelled
+        # Later merges are ever smaller, so resolve them backwards and join the rows only once.
+        final = merges.pop()
+        for earlier in reversed(merges):
+            final = _follow(earlier, "root", final)
+        return _follow(labelled, "component", materialize(final))
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return ordered.where("src != dst").distinct()
+
+
+def _local_stars(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """Give every ``node`` of each chunk the ``root`` of its component there, with its ``rank``."""
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
     find_roots = partial(_roots_by_chunk, size=edges_per_chunk)
     return (
         edges.repartitionByRange("src", "dst")
         .sortWithinPartitions("src", "dst")
+        .coalesce(ceil(edges.count() / edges_per_chunk))
         .withColumns(ranks)
         .mapInArrow(find_roots, "node long, root long, rank long")
-        .groupBy("node")
-        .agg(F.min_by("root", "rank").alias("root"))
     )
 
 

@@ -55,9 +55,10 @@ class Steps:
         return table
 
     def free(self, *tables: DataFrame) -> None:
-        """Remove tables that this object made."""
+        """Remove those of the tables that this object made."""
         for table in tables:
-            self._folders.pop(table).remove()
+            if table in self._folders:
+                self._folders.pop(table).remove()
 
 
 def _stored(frame: DataFrame, folder: OwnFolder, **write_options: str) -> DataFrame:
