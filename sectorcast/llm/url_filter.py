@@ -43,11 +43,12 @@ DEFAULT_RULES = (
 class TreeSettings:
     """How templates are formed and judged.
 
-    A branch is like its siblings if its blocked labels are within ``max_deviation`` standard
-    deviations of their share. It is then merged if it has ``min_labels`` to show this, or if it holds
-    under ``variable_share`` of their URLs, as the values of a variable do. Segments beyond
-    ``max_depth`` are one wildcard. Purity is smoothed with ``prior_labels`` imagined labels, of which
-    ``prior_purity`` are blocked at the root, and a template is rejected from ``reject_from``.
+    A branch with under ``variable_share`` of its siblings' URLs is taken for one value of a variable
+    and joins the wildcard ``*``, unless its labels stray over ``max_deviation`` standard deviations
+    from theirs. Other branches with ``min_labels`` merge, as ``{first..last}``, if their shares of
+    blocked labels are too alike for that many labels to tell apart. Segments beyond ``max_depth``
+    are ``**``. Purity is smoothed with ``prior_labels`` imagined labels, of which ``prior_purity``
+    are blocked at the root, and a template is rejected from ``reject_from``.
     """
 
     max_deviation: float = 2.0
@@ -62,6 +63,7 @@ class TreeSettings:
 _COUNTS = ("urls", "labelled", "blocked")
 # Closes every shape, so that a page and the folder of the same name are different templates.
 _END = "?"
+_VARIABLE = "/"
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], label: Column | None = None) -> DataFrame:
@@ -175,7 +177,10 @@ def _descend(placed: DataFrame, level: int, settings: TreeSettings, steps: Steps
     branches = steps.materialize(branches.withColumn("child", _child(settings)))
 
     children = branches.groupBy(*node, "child", *carried).agg(
-        F.expr("IF(count(*) > 1, '*', min(segment))").alias("name"),
+        F.when(F.count("*") == 1, F.min("segment"))
+        .when(F.col("child") == _VARIABLE, "*")
+        .otherwise(F.format_string("{%s..%s}", F.min("segment"), F.max("segment")))
+        .alias("name"),
         *[F.sum(count).alias(count) for count in _COUNTS],
     )
     # A child's prior leaves out its own labels, so that none counts twice on the way down.
@@ -195,13 +200,19 @@ def _descend(placed: DataFrame, level: int, settings: TreeSettings, steps: Steps
 
 
 def _child(settings: TreeSettings) -> Column:
-    """A branch's own segment, or the empty text for the wildcard that it is merged into."""
+    """A branch's own segment, or a key for those it merges with; no segment holds a slash."""
     share = F.try_divide("node_blocked", "node_labelled")
     others = F.try_divide(F.expr("node_labelled - labelled"), F.expr("node_labelled - 1"))
     variance = F.col("labelled") * share * (1 - share) * others
     surprise = F.abs(F.col("blocked") - F.col("labelled") * share)
-    differs = F.coalesce(surprise > settings.max_deviation * F.sqrt(variance) + 1e-9, F.lit(False))
-    shown_alike = F.expr("least(labelled, node_labelled - labelled)") >= settings.min_labels
+    strays = F.coalesce(surprise > settings.max_deviation * F.sqrt(variance) + 1e-9, F.lit(False))
     variable = F.col("urls") < settings.variable_share * F.col("node_urls")
-    merged = (F.col("segment") != _END) & ~differs & (shown_alike | variable)
-    return F.when(merged, "").otherwise(F.col("segment"))
+    # On the arcsine scale, a share of n labels has a standard error of 1 / (2 sqrt(n)) throughout.
+    width = settings.max_deviation / (2 * settings.min_labels**0.5)
+    band = F.expr(f"concat('/', floor(asin(sqrt(blocked / labelled)) / {width}D))")
+    return (
+        F.when(F.col("segment") == _END, _END)
+        .when(variable & ~strays, _VARIABLE)
+        .when(F.col("labelled") >= settings.min_labels, band)
+        .otherwise(F.col("segment"))
+    )
