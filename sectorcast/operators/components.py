@@ -44,7 +44,7 @@ def with_component(
             best = stars.groupBy("node").agg(F.min_by("root", "rank").alias("root"))
             merges.append(steps.materialize(best))
             bridges = _follow(stars.selectExpr("node AS src", "root AS dst"), "src", merges[-1])
-            bridges = _follow(bridges.where("src != dst").distinct(), "dst", merges[-1])
+            bridges = _follow(bridges.distinct(), "dst", merges[-1])
             edges = steps.advance(stars, _simplified(bridges))
         if not merges:
             return labelled
