@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import Generic, TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorcast.sources.scratch import materialize
@@ -51,13 +51,32 @@ def is_held_out(folds: int, fold: int = 2, key: str = "doc_id") -> Column:
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(fold)
 
 
+def text_digest() -> Column:
+    """A hash of the text. With ``doc_id`` it tells apart rows whose ids are null or shared."""
+    return F.xxhash64(text_or_empty()).alias("digest")
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``; null counts as an id.
+    """The rows of ``docs`` whose ``doc_id`` and ``digest`` are not in ``rejected``.
 
-    The ids are stored first, so that Spark knows their size and moves no text while they are few.
+    Those are stored first, so that Spark knows their size and moves no text while they are few.
     """
-    ids = materialize(rejected.select("doc_id").distinct())
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "anti")
+    return _matching(docs, materialize(rejected.select("doc_id", "digest").distinct()), "anti")
+
+
+def once_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``digest`` in ``repeated``."""
+    whole_row = F.to_json(F.struct("*"))
+    place = F.row_number().over(Window.partitionBy("doc_id", text_digest()).orderBy(whole_row))
+    copies = _matching(docs, repeated, "semi")
+    numbered = copies.select(F.struct("*").alias("row"), place.alias("place"))
+    return numbered.where("place = 1").select("row.*")
+
+
+def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    digest = F.xxhash64(F.coalesce(F.col("docs.text").cast("string"), F.lit("")))
+    same = [F.expr("docs.doc_id <=> keys.doc_id"), digest == F.col("keys.digest")]
+    return docs.alias("docs").join(keys.alias("keys"), same, how)
 
 
 def look_up(

@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorcast.llm import ragged
-from sectorcast.llm.corpus import read_corpus, text_or_empty, texts_of, without_documents
+from sectorcast.llm.corpus import (
+    read_corpus,
+    text_digest,
+    text_or_empty,
+    texts_of,
+    without_documents,
+)
 from sectorcast.llm.words import ALPHANUMERIC, PhraseHasher, Words
 from sectorcast.sources.scratch import materialize
 
@@ -48,9 +54,9 @@ def find_contamination(
 
     Words are runs of letters, digits and non-ASCII characters, compared with A-Z in lower case. A
     window is ``window_words`` consecutive words of an item, or all of a shorter item. Returns
-    ``doc_id``, ``n_words``, the ``spans`` of words inside any occurrence of a window (ends
-    exclusive), their size ``n_hit``, the sorted ``item_ids`` as text, and ``contaminated``: whether
-    some words, and at least ``min_percent`` of all, are hit.
+    ``doc_id`` and ``digest``, ``n_words``, the ``spans`` of words inside any occurrence of a window
+    (ends exclusive), their size ``n_hit``, the sorted ``item_ids`` as text, and ``contaminated``:
+    whether some words, and at least ``min_percent`` of all, are hit.
 
     Null and empty texts have no words, on either side. Texts of any length are searched whole.
     Repeated documents each get their row, repeated items count once, and an item without an id hits
@@ -68,11 +74,12 @@ def find_contamination(
         "spans",
         F.array_sort(F.array_compact(F.array_distinct("item_ids"))).alias("item_ids"),
         F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words").alias("contaminated"),
+        "digest",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id no contaminated document has."""
+    """The rows of ``docs``, with all their columns, that are not contaminated."""
     found = find_contamination(docs, benchmark, **options)
     return without_documents(docs, found.where("contaminated"))
 
@@ -216,7 +223,7 @@ def _join_block(texts: DataFrame, items: DataFrame, window_words: int) -> DataFr
     counts = texts.select("text").mapInArrow(count, "shingle long, n long")
     counts = share(counts.groupBy("shingle").agg(F.sum("n").alias("n")).toArrow())
     match = partial(_match, block=block, counts=counts, window_words=window_words)
-    return texts.withColumn("digest", F.xxhash64("text")).mapInArrow(match, _MATCHES)
+    return texts.select("*", text_digest()).mapInArrow(match, _MATCHES)
 
 
 def _count_shingles(
@@ -271,8 +278,12 @@ def _merged_spans(words: Words, text: np.ndarray, first: np.ndarray, end: np.nda
 def _items_by_text(windows: _Windows, text: np.ndarray, window: np.ndarray, count: int) -> pa.Array:
     text, window = ragged.distinct_pairs(text, window)
     sharers = windows.item_bounds[window + 1] - windows.item_bounds[window]
-    item = windows.items[ragged.ranges(windows.item_bounds[window], sharers)]
-    text, item = ragged.distinct_pairs(np.repeat(text, sharers), item)
+    # Thousands of items may share a passage, so the pairs are thinned out as they are made.
+    pairs = [np.empty((2, 0), np.int64)]
+    for part in ragged.portions(sharers, _CANDIDATES_AT_ONCE):
+        item = windows.items[ragged.ranges(windows.item_bounds[window[part]], sharers[part])]
+        pairs.append(ragged.distinct_pairs(np.repeat(text[part], sharers[part]), item))
+    text, item = ragged.distinct_pairs(*np.hstack(pairs))
     return ragged.to_lists(windows.item_ids.take(item), text, count)
 
 

@@ -12,7 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorcast.llm.corpus import look_up, read_corpus, text_or_empty, without_documents
+from sectorcast.llm.corpus import (
+    look_up,
+    read_corpus,
+    text_digest,
+    text_or_empty,
+    without_documents,
+)
 from sectorcast.llm.robust_covariance import (
     chi_square_quantile,
     fit_robust_covariance,
@@ -63,7 +69,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(F.col("words"), REPEAT_WINDOW),
     }
     columns = [count.cast("long").alias(name) for name, count in counts.items()]
-    return split.select("doc_id", "lang", "source", F.xxhash64("text").alias("digest"), *columns)
+    return split.select("doc_id", "lang", "source", text_digest(), *columns)
 
 
 def judge_quality(
@@ -78,16 +84,17 @@ def judge_quality(
 
     A document fails the base rules with fewer than ``min_words`` words, or none, or with more than
     ``max_repeat_percent`` of them repeated; it then has no distance. It is an outlier if a normal
-    member of its group would be as far out with less than ``tail_probability``. The shares of a text
-    under ``steady_words`` are noisy, so its distance is discounted in proportion.
+    member of its group would be as far out with less than ``tail_probability``. The shares of a
+    text under ``steady_words`` are noisy, so its distance is discounted in proportion.
 
     A group is a ``lang`` and ``source``, null being a value like any other. One with fewer than
     ``min_group`` distinct texts borrows the estimate of its language, or else of the whole corpus.
     Copies count once in an estimate, and each gets its own row and the same verdict. Null texts are
     empty, texts of any length count whole, and no documents give no rows.
     """
-    fails = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    counted = materialize(text_statistics(docs)).withColumn("base_failed", F.expr(fails))
+    too_short = F.col("n_words") < max(min_words, 1)
+    repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    counted = materialize(text_statistics(docs)).withColumn("base_failed", too_short | repetitive)
     scopes = [F.struct("lang", "source"), F.struct("lang", F.lit("any").alias("scope"))]
     described = counted.withColumns(
         {
@@ -100,7 +107,7 @@ def judge_quality(
         points = described.where("NOT base_failed").select("own", "language", "digest", "x")
         points = steps.materialize(points.distinct().drop("digest"))
         references = materialize(_reference_groups(points, min_group))
-        members = points.select(F.explode(F.array("own", "language", F.lit("all"))).alias("group"), "x")
+        members = points.selectExpr("explode(array(own, language, 'all')) AS group", "x")
         in_use = references.select("group", F.lit(True).alias("in_use")).distinct()
         members = look_up(members, in_use, ["group"], "x").where("in_use").drop("in_use")
         estimates = fit_robust_covariance(steps.materialize(members), list(_FEATURES.values()))
@@ -109,18 +116,18 @@ def judge_quality(
     distance = squared_distance(len(_FEATURES)) * F.least(F.col("n_words") / steady_words, F.lit(1))
     measured = look_up(placed, estimates, ["group"], "doc_id").withColumn("distance", distance)
     limit = chi_square_quantile(1 - tail_probability, len(_FEATURES))
-    kept = ~F.col("base_failed") & (F.col("distance") <= limit)
-    return measured.select("doc_id", *_BASE_COLUMNS, "base_failed", kept.alias("kept"), "distance")
+    kept = (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept")
+    return measured.select("doc_id", *_BASE_COLUMNS, "base_failed", kept, "distance", "digest")
 
 
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id no rejected document has."""
+    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
     return without_documents(docs, judge_quality(docs, **options).where("NOT kept"))
 
 
 def run_quality_outliers(spark: SparkSession, data_dir: str, **options: float) -> DataFrame:
     """Judge every document by its statistics, against those of its language and source."""
-    return judge_quality(read_corpus(spark, data_dir), **options)
+    return judge_quality(read_corpus(spark, data_dir), **options).drop("digest")
 
 
 def _reference_groups(points: DataFrame, min_group: int) -> DataFrame:

@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorcast.llm import ragged
-from sectorcast.llm.corpus import look_up, read_corpus, texts_of, without_documents
+from sectorcast.llm.corpus import (
+    look_up,
+    once_each,
+    read_corpus,
+    text_digest,
+    texts_of,
+    without_documents,
+)
 from sectorcast.llm.words import Words
 from sectorcast.operators.components import with_component
 from sectorcast.parallel import spread
@@ -39,44 +46,49 @@ _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each row's ``doc_id`` and the 64 bits of its ``fingerprint``.
+    """Each row's ``doc_id``, ``digest`` and the 64 bits of its ``fingerprint``.
 
     A bit is set if over half of the XXH64 hashes of the text's shingles, repeats included, have it.
     A text with too few words is one shingle; a null text, or one without words, gives zero.
     """
     compute = partial(_fingerprint_task, shingle_words=shingle_words)
-    return texts_of(docs).mapInArrow(compute, "doc_id long, fingerprint long")
+    texts = texts_of(docs).select("*", text_digest())
+    return texts.mapInArrow(compute, "doc_id long, digest long, fingerprint long")
 
 
 def group_fingerprints(
     marked: DataFrame, max_distance: int = MAX_DISTANCE, crowded_bucket: int = CROWDED_BUCKET
 ) -> DataFrame:
-    """Add to ``doc_id`` and ``fingerprint`` the ``component_id``: the smallest id reachable in
-    steps of at most ``max_distance`` differing bits. ``crowded_bucket`` affects only the speed."""
+    """Add ``component_id``, the smallest id reachable in steps of at most ``max_distance`` bits,
+    and ``is_first`` for the text that has it. ``crowded_bucket`` affects only the speed."""
     if not 0 <= max_distance < _SEGMENT_BITS:
         raise ValueError(f"max_distance must be from 0 to {_SEGMENT_BITS - 1}")
-    marked = materialize(marked.select("doc_id", "fingerprint"))
+    marked = materialize(marked.select("doc_id", "digest", "fingerprint"))
+    standing = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
     with Steps() as steps:
         classes = marked.groupBy(F.col("fingerprint").alias("node"))
-        classes = classes.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        classes = classes.agg(F.min(standing).alias("first"), F.count("*").alias("copies"))
         classes = steps.materialize(classes)
         links = _links(spread(classes.select("node"), "node"), max_distance, crowded_bucket, steps)
         labelled = steps.materialize(with_component(classes, links))
         groups = labelled.groupBy("component").agg(
-            F.min("first_id").alias("component_id"), F.sum("copies").alias("size")
+            F.min("first").alias("leader"), F.sum("copies").alias("size")
         )
         groups = steps.materialize(groups.where("size > 1"))
         grouped = look_up(labelled, groups, ["component"], "node").where("size > 1")
-        grouped = materialize(grouped.selectExpr("node AS fingerprint", "component_id"))
+        grouped = materialize(grouped.selectExpr("node AS fingerprint", "leader"))
+    leader = F.coalesce("leader", standing)
     return look_up(marked, grouped, ["fingerprint"], "doc_id").select(
-        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
+        *marked.columns,
+        leader["doc_id"].alias("component_id"),
+        (leader == standing).alias("is_first"),
     )
 
 
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and the smallest id of its group, ``component_id``.
+    """The ``fingerprints`` of all rows with their groups, as ``group_fingerprints`` gives them.
 
     Texts of any length count whole. Null and wordless texts all have fingerprint zero and so form
     one group. Repeated rows each get their row. A row without an id links like any other, and a
@@ -86,15 +98,23 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id of their group."""
+    """One row of ``docs``, with all its columns, for each group: that with the smallest id.
+
+    Null ids come last, and a hash of the text decides between rows with one id.
+    """
     found = find_near_duplicates(docs, **options)
-    return without_documents(docs, found.where("NOT doc_id <=> component_id"))
+    firsts = found.where("is_first").groupBy("doc_id", "digest").count()
+    repeated = materialize(firsts.where("count > 1").drop("count"))
+    others = found.where("NOT is_first").select(repeated.columns)
+    kept = without_documents(docs, others.union(repeated))
+    return kept if repeated.isEmpty() else kept.union(once_each(docs, repeated))
 
 
 def run_simhash_groups(spark: SparkSession, data_dir: str, **options: int) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
     found = find_near_duplicates(read_corpus(spark, data_dir), **options)
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def _fingerprint_task(
@@ -113,7 +133,7 @@ def _fingerprint_task(
         ]
         majority = 2 * np.hstack(votes) > np.bincount(text, minlength=len(chunk))[:, None]
         bits = np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": bits})
+        yield chunk.drop_columns("text").append_column("fingerprint", pa.array(bits))
 
 
 def _flips(bits: int, radius: int) -> Column:
