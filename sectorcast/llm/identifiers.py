@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -42,6 +42,23 @@ def find_identifiers(text: str) -> list[Span]:
     ]
 
 
+def find_adjacent(text: str, found: Sequence[Span]) -> list[Span]:
+    """Identifiers that show only once those ``found`` are gone, with ``adjacent_`` before the kind.
+
+    A card number right after an IP address, say, fails its check together with the last part of
+    that.
+    """
+    adjacent = []
+    while found:
+        characters = list(text)
+        for _, start, end in found:
+            characters[start:end] = "#" * (end - start)
+        text = "".join(characters)
+        found = find_identifiers(text)
+        adjacent += [span._replace(kind=f"adjacent_{span.kind}") for span in found]
+    return adjacent
+
+
 def canonical(text: str, span: Span) -> str:
     """The identifier without the case and separators in which its mentions may differ."""
     value = text[span.start : span.end].lower()

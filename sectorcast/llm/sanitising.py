@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from sectorcast.llm import ragged
 from sectorcast.llm.corpus import look_up, read_corpus, text_or_empty
-from sectorcast.llm.identifiers import HINT, KINDS, Span, canonical, find_identifiers
+from sectorcast.llm.identifiers import HINT, KINDS, Span, canonical, find_adjacent, find_identifiers
 from sectorcast.llm.words import ALPHANUMERIC, Words, combine_counts
 from sectorcast.sources.scratch import Steps, materialize
 
@@ -44,8 +44,9 @@ class Policy:
 
     A term is near an entity within ``context_words`` on either side. It must have been so in
     ``min_contexts`` different surroundings, since copies of one passage are no evidence. From a
-    disclosure of ``generalise_from`` it becomes [NAME], [NUMBER] or [WORD], and from ``remove_from``
-    it is deleted. Only texts with an identifier are touched, unless ``everywhere`` is set.
+    disclosure of ``generalise_from`` it becomes [NAME], [NUMBER] or [WORD], and from
+    ``remove_from`` it is deleted. Only texts with an identifier are touched, unless ``everywhere``
+    is set.
     """
 
     context_words: int = 8
@@ -80,10 +81,11 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Give each row its sanitised ``text``, the ``spans`` that went, and its other columns as ``row``.
+    """Each row's sanitised ``text``, the ``spans`` that went, and its other columns as ``row``.
 
     Identifiers become [EMAIL], [IP], [CARD] or [PHONE]; overlapping ones go together, under the
-    first one's name. Spans refer to the original text, and those of the kind ``term`` come last.
+    first one's name. Spans refer to the original text: first the identifiers, then those that
+    ``find_adjacent`` uncovers, then the revealing words as the kind ``term``.
 
     A null text stays null and has no spans, and texts of any length are treated whole. Repeated
     rows each get their row, with the same result. An entity that every document mentions carries no
@@ -238,7 +240,8 @@ def _sanitise_unsuspected(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in ragged.chunks(batches):
         identifiers, suspects = screen(chunk["text"])
-        sanitised = _rewritten(chunk, {at: (spans, {}) for at, spans in identifiers.items()}, policy)
+        findings = {place: (spans, {}) for place, spans in identifiers.items()}
+        sanitised = _rewritten(chunk, findings, policy)
         yield sanitised.filter(~np.isin(np.arange(len(chunk)), list(suspects)))
 
 
@@ -265,6 +268,7 @@ def _rewritten(
 def _rewrite(
     text: str, identifiers: list[Span], disclosures: dict[bytes, float], policy: Policy
 ) -> tuple[str, list[Span]]:
+    identifiers = identifiers + find_adjacent(text, identifiers)
     spans = list(identifiers)
 
     def generalised(start: int, end: int) -> str:
@@ -283,6 +287,6 @@ def _rewrite(
     parts, cursor = [], 0
     for span in sorted(identifiers, key=lambda span: span.start):
         if span.start >= cursor:
-            parts += [generalised(cursor, span.start), f"[{span.kind.upper()}]"]
+            parts += [generalised(cursor, span.start), f"[{span.kind.split('_')[-1].upper()}]"]
         cursor = max(cursor, span.end)
     return "".join([*parts, generalised(cursor, len(text))]), spans
