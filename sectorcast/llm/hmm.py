@@ -43,7 +43,8 @@ def initial_model(symbol_counts: np.ndarray, states: int, seed: int = 0) -> Hidd
     tilt = np.random.default_rng(seed).lognormal(sigma=0.7, size=(len(symbol_counts), states))
     emission = (symbol_counts[:, None] + 1) * tilt
     transition = 0.95 * np.eye(states) + 0.05 / states
-    return HiddenMarkovModel(np.full((2, states), 1 / states), transition, emission / emission.sum(0))
+    entry = np.full((2, states), 1 / states)
+    return HiddenMarkovModel(entry, transition, emission / emission.sum(0))
 
 
 def reestimate(counts: HiddenMarkovModel) -> HiddenMarkovModel:

@@ -41,7 +41,8 @@ _PARTIAL_SCORES = """doc_id long, n_tokens long, n_known long, log_counts double
 class Lexicon:
     """The bounded part of the vocabulary that every task holds.
 
-    ``words`` and ``counts`` list the commonest words first. The leading ``own`` of them are symbols.
+    ``words`` and ``counts`` list the commonest words first. The leading ``own`` of them are
+    symbols.
     """
 
     words: pa.Array
@@ -180,9 +181,9 @@ class _Reader:
         listed = lexicon.words.to_numpy(zero_copy_only=False).tolist()
         self._places = {word: place for place, word in enumerate(listed)}
         self.dtype = np.min_scalar_type(_END + lexicon.own)
-        symbols = [*range(_END + 1, _END + 1 + lexicon.own), *map(word_class, listed[lexicon.own :])]
+        own = range(_END + 1, _END + 1 + lexicon.own)
         # An unlisted word has place -1, and finds the extra last entries.
-        self._symbols = np.array([*symbols, 0], self.dtype)
+        self._symbols = np.array([*own, *map(word_class, listed[lexicon.own :]), 0], self.dtype)
         self._log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
 
     def read(self, texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray, np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Scoring document quality with a regularised quadratic discriminant.
 
 Each class is a Gaussian over transformed statistics of the text alone. Its covariance is shrunk
-towards the pooled one and towards the overall variances, so it stays invertible with few examples or
-constant statistics. See Friedman, "Regularized Discriminant Analysis" (1989).
+towards the pooled one and towards the overall variances, so it stays invertible with few examples
+or constant statistics. See Friedman, "Regularized Discriminant Analysis" (1989).
 """
 
 from __future__ import annotations
@@ -149,6 +149,7 @@ def _features(texts: pa.Array) -> dict[str, np.ndarray]:
     n_words = words.counts + _PRIOR_WORDS
     owner, word = ragged.owners(words.counts), words.dictionary()[1]
     used, uses = np.unique(owner << 32 | word, return_counts=True)
+    n_distinct = np.bincount(used >> 32, minlength=count) + _PRIOR_WORDS
     commonest = np.zeros(count, np.int64)
     np.maximum.at(commonest, used >> 32, uses)
     text, first, length = words.shingles(3)
@@ -156,14 +157,14 @@ def _features(texts: pa.Array) -> dict[str, np.ndarray]:
     new_phrases = np.bincount(ragged.distinct_pairs(text, phrases)[0], minlength=count)
 
     shares = {
-        name: np.sqrt((byte_counts[:, list(members)].sum(1)) / characters)
+        name: np.sqrt(byte_counts[:, list(members)].sum(1) / characters)
         for name, members in _CHARACTERS.items()
     }
     return shares | {
         "length": np.log(n_words),
         "word_length": np.log(characters / n_words),
         "line_length": np.log(n_words / (byte_counts[:, ord("\n")] + 1)),
-        "variety": np.log(np.bincount(used >> 32, minlength=count) + _PRIOR_WORDS) / np.log(n_words),
+        "variety": np.log(n_distinct) / np.log(n_words),
         "top_word": np.sqrt(commonest / n_words),
         "echo": (np.bincount(text, minlength=count) - new_phrases) / n_words,
     }

@@ -1,12 +1,12 @@
 """Minimum-covariance-determinant estimates for many groups at once, in SQL expressions alone.
 
 A concentration step keeps the share of a group that lies nearest to its current estimate and takes
-that share's mean and covariance, which never raises the determinant. Here a step is one aggregation:
-moments are summed per narrow ring of distance, and the innermost rings are added up. A hot group is
-thus reduced within each task and never sorted. See Rousseeuw and Van Driessen, "A Fast Algorithm for
-the Minimum Covariance Determinant Estimator" (1999), and for the ridge that keeps a constant
-statistic from making the covariance singular, Boudt et al., "The Minimum Regularized Covariance
-Determinant Estimator" (2020).
+that share's mean and covariance, which never raises the determinant. Here a step is one
+aggregation: moments are summed per narrow ring of distance, and the innermost rings are added up. A
+hot group is thus reduced within each task and never sorted. See Rousseeuw and Van Driessen, "A Fast
+Algorithm for the Minimum Covariance Determinant Estimator" (1999), and for the ridge that keeps a
+constant statistic from making the covariance singular, Boudt et al., "The Minimum Regularized
+Covariance Determinant Estimator" (2020).
 """
 
 from __future__ import annotations
@@ -88,7 +88,8 @@ def _concentrate(measured: DataFrame, ridge: Sequence[float], support: float) ->
     moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in combinations_with_replacement(axes, 2)}
     ring = F.floor(_RINGS_PER_DOUBLING * F.log2(F.greatest(squared_distance(size), F.lit(1e-4))))
     rings = measured.groupBy("group", "log_det", ring.alias("ring")).agg(
-        F.count("*").alias("n"), *[F.expr(f"avg({term}) AS {name}") for name, term in moments.items()]
+        F.count("*").alias("n"),
+        *[F.expr(f"avg({term}) AS {name}") for name, term in moments.items()],
     )
     # The ring at the edge of the support counts in part.
     group = Window.partitionBy("group")
@@ -131,7 +132,8 @@ def _swept(matrix: str, size: int) -> str:
           'cells', transform(m.cells, (cell, n) -> CASE
             WHEN n = k * {size} + k THEN -1 / cell
             WHEN n div {size} = k OR n % {size} = k THEN cell / {pivot}
-            ELSE cell - m.cells[n - n % {size} + k] * m.cells[k * {size} + n % {size}] / {pivot} END),
+            ELSE cell - m.cells[n - n % {size} + k] * m.cells[k * {size} + n % {size}] / {pivot}
+            END),
           'log_det', m.log_det + ln({pivot})))"""
 
 

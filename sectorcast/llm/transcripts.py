@@ -144,7 +144,7 @@ def _name_row(name: str) -> int:
 
 
 def _observe(lines: list[str]) -> tuple[list[int], list[str], np.ndarray]:
-    """For each line that is not blank: its number, its text after any marker, and its table rows."""
+    """For each line that is not blank: its number, its text after any marker, and its features."""
     numbers = [number for number, line in enumerate(lines) if line.strip()]
     markers = [_MARKER.match(lines[number]) for number in numbers]
     styles = Counter(marker.group("open", "close") for marker in markers if marker)

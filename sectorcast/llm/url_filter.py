@@ -1,9 +1,10 @@
 """Judging URLs by rules, and by a tree of path templates that is learned from labelled URLs.
 
-Each host has a tree whose levels are path segments. Numbers and opaque ids become placeholders. Then,
-level by level, sibling branches whose labels do not tell them apart are merged into a wildcard. A
-template is rejected if its share of blocked labels, smoothed towards the rest of the tree above it,
-is high. So a few labels on ``/casino/17`` and ``/casino/942`` also block ``/casino/5``.
+Each host has a tree whose levels are path segments. Numbers and opaque ids become placeholders.
+Then, level by level, sibling branches whose labels do not tell them apart are merged into a
+wildcard. A template is rejected if its share of blocked labels, smoothed towards the rest of the
+tree above it, is high. So a few labels on ``/casino/17`` and ``/casino/942`` also block
+``/casino/5``.
 
 Everything is built from SQL functions, on counts of distinct path shapes rather than on URLs.
 """
@@ -43,12 +44,12 @@ DEFAULT_RULES = (
 class TreeSettings:
     """How templates are formed and judged.
 
-    A branch with under ``variable_share`` of its siblings' URLs is taken for one value of a variable
-    and joins the wildcard ``*``, unless its labels stray over ``max_deviation`` standard deviations
-    from theirs. Other branches with ``min_labels`` merge, as ``{first..last}``, if their shares of
-    blocked labels are too alike for that many labels to tell apart. Segments beyond ``max_depth``
-    are ``**``. Purity is smoothed with ``prior_labels`` imagined labels, of which ``prior_purity``
-    are blocked at the root, and a template is rejected from ``reject_from``.
+    A branch with under ``variable_share`` of its siblings' URLs is taken for one value of a
+    variable and joins the wildcard ``*``, unless its labels stray over ``max_deviation`` standard
+    deviations from theirs. Other branches with ``min_labels`` merge, as ``{first..last}``, if their
+    shares of blocked labels are too alike for that many labels to tell apart. Segments beyond
+    ``max_depth`` are ``**``. Purity is smoothed with ``prior_labels`` imagined labels, of which
+    ``prior_purity`` are blocked at the root, and a template is rejected from ``reject_from``.
     """
 
     max_deviation: float = 2.0
@@ -130,8 +131,8 @@ def judge_urls(
 ) -> DataFrame:
     """Give each ``page_id`` and ``url`` a ``verdict``: its rule's, or else its template's.
 
-    The tree learns from the URLs that a rule fits, and from ``label`` ('allow', 'block' or null) for
-    the others. Also returns ``host``, ``path``, ``rule``, ``template`` and ``purity``.
+    The tree learns from the URLs that a rule fits, and from ``label`` ('allow', 'block' or null)
+    for the others. Also returns ``host``, ``path``, ``rule``, ``template`` and ``purity``.
 
     A null URL, or one without ``://``, has an empty host and path. Of equally long rules a blocking
     one wins. Repeated URLs count each time and each get their row. URLs of any length are matched
