@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorcast import schemas
 from sectorcast.functions.clock import month_of
-from sectorcast.operators.hourly import HOURLY_VERSION
+from sectorcast.operators.hourly import HOURLY_FORECAST, HOURLY_VERSION
 from sectorcast.operators.latest import SECTOR_TIME
 from sectorcast.sources.tables import read_hourly
 from sectorcast.sources.warehouse import Partitioning, Warehouse
@@ -31,13 +31,24 @@ def compacted(hourly: DataFrame, keep_issues_from: str) -> DataFrame:
     return ranked.where("place = 1").drop("place")
 
 
+def not_among(hourly: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of ``hourly`` whose forecast ``others`` lack. Null equals null."""
+    same_forecast = [F.col(f"mine.{c}").eqNullSafe(F.col(f"other.{c}")) for c in HOURLY_FORECAST]
+    return hourly.alias("mine").join(others.alias("other"), same_forecast, "anti")
+
+
 def compact_archive(warehouse: Warehouse, hourly: DataFrame, keep_issues_from: str) -> DataFrame:
     """Publish the compacted rows as the archive, and count rows per month before and after.
 
-    ``hourly`` may be the archive itself, which stays readable until the new one is complete.
+    The input is ``hourly`` together with the archived forecasts that have since left it. An
+    existing archive keeps its partitioning, and stays readable until the new one is complete.
     """
-    by_month = Partitioning("validity_date_and_time", "month")
-    archive = warehouse.replace(HOURLY_ARCHIVE, compacted(hourly, keep_issues_from), by_month)
+    stored = warehouse.snapshot()
+    if HOURLY_ARCHIVE in stored:
+        departed = not_among(stored.read(HOURLY_ARCHIVE), hourly)
+        hourly = hourly.unionByName(departed, allowMissingColumns=True)
+    by = Partitioning("validity_date_and_time", stored.period(HOURLY_ARCHIVE, "month"))
+    archive = warehouse.replace(HOURLY_ARCHIVE, compacted(hourly, keep_issues_from), by)
     month = month_of("validity_date_and_time").alias("valid_month")
     both = hourly.select(month, F.lit(False).alias("is_stored")).union(
         archive.select(month, F.lit(True))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorcast import schemas
+from sectorcast.functions.clock import date_of
+from sectorcast.parallel import in_parallel
 from sectorcast.sources.warehouse import Warehouse
 
 
@@ -29,20 +33,43 @@ def catch_up(
     feeds: Sequence[DataFrame],
     cutoffs: Sequence[str],
 ) -> None:
-    """Call ``merge(release, number, *rows_of_each_feed)`` for every batch not yet loaded.
+    """Call ``merge(release, number, *rows_of_each_feed)`` for every batch with rows not yet loaded.
 
-    Batch 1 ends at the first cutoff, batch 2 at the second, and so on. Each is published whole
-    together with its number, so a restart goes on with the first unfinished one. The rows after
-    the last cutoff form an open batch that every call merges again, as it may have grown; ``merge``
-    must therefore ignore rows that it has seen before.
+    Batch 1 ends at the first cutoff, batch 2 at the second, and the last takes the rest. Each is
+    published whole, together with how many rows of each feed and delivery day are now loaded. A
+    restart goes on from the first day that holds more, whatever the cutoffs are by then and however
+    far back the day lies. That day's earlier rows come again, so ``merge`` must ignore repeats.
     """
     if any(a >= b for a, b in pairwise(map(datetime.fromisoformat, cutoffs))):
         raise ValueError(f"cutoffs must increase: {list(cutoffs)}")
-    loaded = warehouse.snapshot()
-    for number, (since, before) in enumerate(pairwise([None, *cutoffs, None]), start=1):
-        if loaded.has_batch(job, number):
+    ends = [*cutoffs, None]
+    arrived = in_parallel(warehouse.spark, partial(_rows_by_day, ends=ends), feeds)
+    loaded = warehouse.snapshot().progress(job)
+    for number, (before, *due) in enumerate(zip(ends, *arrived), start=1):
+        # The very first batch runs even without rows, so that the tables come to exist.
+        is_first = not isinstance(loaded, list)
+        loaded = [{} for _ in feeds] if is_first else loaded
+        starts = list(map(_first_day_behind, loaded, due))
+        if not is_first and not any(starts):
             continue
+        batch = [
+            delivered_between(feed, since, before) if since else feed.limit(0)
+            for feed, since in zip(feeds, starts)
+        ]
+        loaded = [Counter(old) | Counter(new) for old, new in zip(loaded, due)]
         with warehouse.release() as release:
-            merge(release, number, *[delivered_between(feed, since, before) for feed in feeds])
-            if before is not None:
-                release.record_batch(job, number)
+            merge(release, number, *batch)
+            release.record_progress(job, loaded)
+
+
+def _rows_by_day(feed: DataFrame, ends: Sequence[str | None]) -> list[dict[str, int]]:
+    """For each end, the rows of every delivery day before it. The calendar bounds their number."""
+    time = F.col("delivered_at")
+    counts = [F.count_if(time < F.lit(end).cast(schemas.TIME)) for end in ends[:-1]]
+    days = feed.where(time.isNotNull()).groupBy(date_of("delivered_at").cast("string"))
+    rows = days.agg(*counts, F.count("*")).collect()
+    return [{day: totals[place] for day, *totals in rows} for place in range(len(ends))]
+
+
+def _first_day_behind(loaded: Mapping[str, int], due: Mapping[str, int]) -> str | None:
+    return min((day for day, rows in due.items() if rows > loaded.get(day, 0)), default=None)

@@ -6,13 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from sectorcast import schemas
 from sectorcast.loads.deliveries import catch_up
 from sectorcast.parallel import in_parallel
 from sectorcast.sources.tables import read_daily
 from sectorcast.sources.warehouse import Release, Warehouse
 from sectorcast.star.dimensions import DIMENSIONS, LOCATION, Dimension
 
+FIRST_BATCH = StructField("first_batch", schemas.INT)
+
 
 def new_rows(dimension: Dimension, daily: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows for the members that ``stored`` lacks, with keys above all of its. Null equals null."""
@@ -27,10 +31,11 @@ def merge_dimensions(release: Release, batch: int, daily: DataFrame) -> None:
 
     def merge(dimension: Dimension) -> None:
         if dimension.name in release:
+            release.add_column(dimension.name, FIRST_BATCH)
             rows = new_rows(dimension, daily, release.read(dimension.name))
         else:
             rows = dimension.build(daily)
-        release.append(dimension.name, rows.withColumn("first_batch", F.lit(batch)))
+        release.append(dimension.name, rows.withColumn(FIRST_BATCH.name, F.lit(batch)))
 
     in_parallel(release.spark, merge, DIMENSIONS)
 
@@ -41,7 +46,11 @@ def run_dimension_insert_only_merge(
     target: str | None = None,
     cutoffs: Sequence[str] = ("2024-03-01", "2024-03-15"),
 ) -> DataFrame:
-    """Add each delivery batch's new members to the dimensions, and show the stored locations."""
+    """Add each delivery batch's new members to the dimensions, and show the stored locations.
+
+    Members that a full refresh put into the target have ``first_batch`` 0.
+    """
     warehouse = Warehouse(spark, target)
-    catch_up(warehouse, "dimensions", merge_dimensions, [read_daily(spark, data_dir)], cutoffs)
-    return warehouse.read(LOCATION.name)
+    catch_up(warehouse, LOCATION.name, merge_dimensions, [read_daily(spark, data_dir)], cutoffs)
+    columns = StructType([*LOCATION.schema, FIRST_BATCH])
+    return schemas.conform(warehouse.read(LOCATION.name), columns).fillna(0, FIRST_BATCH.name)

@@ -1,8 +1,9 @@
 """Sector-day facts that are kept current by merging deliveries.
 
-A delivery rewrites the partitions that it has rows for. Because a delta looks back to the sector's
-previous date, however far that is, it may also put the first row of a later partition out of date,
-and then that partition is repaired. All other partitions are only scanned for their end rows.
+A delta looks back to the sector's previous date, however far that is. A small table of each
+sector's unbroken runs of dates tells which dates lie on either side of a delivery. So a batch
+rewrites its own dates and the ones that follow them, reads the ones before, and touches no other
+history.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from sectorcast.loads.deliveries import catch_up
 from sectorcast.loads.upsert import revise_means
 from sectorcast.operators.latest import SECTOR_DAY, with_keys
 from sectorcast.plans.forecasts import with_temperature_delta
+from sectorcast.sources.scratch import Steps
 from sectorcast.sources.tables import read_daily, read_hourly
 from sectorcast.sources.warehouse import Partitioning, Release, Warehouse
 
 SECTOR_DAY_FACTS = "sector_day_facts"
+DATE_RUNS = "sector_date_runs"
 DAILY_VALUES = ["issued_at", "max_temperature_day", "min_temperature_night"]
 
 # A change in any of these moves a row's last_changed_batch.
@@ -29,7 +32,7 @@ _TRACKED = [*DAILY_VALUES, "avg_temperature_day", "past_day_temperature_delta"]
 
 
 def merge_sector_days(
-    release: Release, batch: int, daily: DataFrame, hourly: DataFrame, period: str = "month"
+    release: Release, batch: int, daily: DataFrame, hourly: DataFrame, period: str = "day"
 ) -> set[str]:
     """Merge one batch of both feeds into ``sector_day_facts``; return the partitions rewritten.
 
@@ -38,75 +41,97 @@ def merge_sector_days(
     by = Partitioning("validity_date", period)
     if SECTOR_DAY_FACTS not in release:
         release.create(SECTOR_DAY_FACTS, schemas.SECTOR_DAY_FACT, by)
-    forecast = F.struct(*DAILY_VALUES).alias("forecast")
     arrivals = schemas.conform(
         with_keys(daily, SECTOR_DAY).select(*SECTOR_DAY, *DAILY_VALUES), schemas.SECTOR_DAY_FACT
-    ).select(*SECTOR_DAY, forecast)
+    ).select(*SECTOR_DAY, _as_forecast())
     means, touched = revise_means(release, hourly, period, also_for=arrivals)
     if not touched:
         return touched
 
-    # Stored rows, arrivals and new means meet in one aggregation instead of two joins.
-    stored = release.read(SECTOR_DAY_FACTS, touched).select(*SECTOR_DAY, forecast, _as_stored())
-    revised = (
-        means.unionByName(arrivals, allowMissingColumns=True)
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(SECTOR_DAY)
-        .agg(*[F.max(name).alias(name) for name in ("forecast", "stored", "hours", "daily_avg")])
-        .where("forecast IS NOT NULL")
-        .selectExpr(
-            *SECTOR_DAY,
-            "forecast.*",
-            "nvl2(hours, daily_avg, stored.tracked.avg_temperature_day) AS avg_temperature_day",
-            "stored",
-        )
-    )
-    _rewrite(release, batch, revised, by, touched)
-
-    later = {name for name in release.partitions(SECTOR_DAY_FACTS) - touched if name > min(touched)}
-    if later and (stale := _stale_partitions(release.read(SECTOR_DAY_FACTS), by)):
-        rows = release.read(SECTOR_DAY_FACTS, stale).select("*", _as_stored())
-        _rewrite(release, batch, rows, by, stale)
+    runs = _extend_runs(release, arrivals)
+    news = means.unionByName(arrivals, allowMissingColumns=True)
+    with Steps() as steps:
+        looked_back_to = set()
+        if release.partitions(SECTOR_DAY_FACTS):
+            news = steps.materialize(_with_neighbours(_greatest(news), runs))
+            own, before, after = (
+                news.selectExpr("pc_sect", f"{date} AS validity_date").dropna()
+                for date in ("validity_date", "previous_date", "next_date")
+            )
+            touched, looked_back_to = by.partitions_of(own.union(after)), by.partitions_of(before)
+            news = news.drop("previous_date", "next_date").unionByName(after, True)
+        stored = release.read(SECTOR_DAY_FACTS, touched)
+        earlier = release.read(SECTOR_DAY_FACTS, looked_back_to - touched)
+        facts = _merged(stored, news, earlier, batch)
+        release.replace_partitions(SECTOR_DAY_FACTS, facts, by, touched)
     return release.written_partitions(SECTOR_DAY_FACTS)
 
 
-def _as_stored() -> Column:
-    return F.struct(F.struct(*_TRACKED).alias("tracked"), "last_changed_batch").alias("stored")
-
-
-def _rewrite(
-    release: Release, batch: int, rows: DataFrame, by: Partitioning, partitions: set[str]
-) -> None:
-    """Store ``rows`` as the content of ``partitions``, with fresh deltas and batch numbers."""
-    rows = rows.withColumn("is_rewritten", F.lit(True))
-    others = release.partitions(SECTOR_DAY_FACTS) - partitions
-    if earlier := {name for name in others if name < max(partitions)}:
-        ends = _partition_ends(release.read(SECTOR_DAY_FACTS, earlier), by)
-        rows = rows.unionByName(ends, allowMissingColumns=True)
-    unchanged = F.struct(*_TRACKED).eqNullSafe(F.col("stored.tracked"))
-    last_changed = F.when(unchanged, F.col("stored.last_changed_batch")).otherwise(batch)
-    facts = (
-        with_temperature_delta(rows, mean="avg_temperature_day")
-        .where("is_rewritten")
-        .withColumn("last_changed_batch", last_changed)
+def _as_forecast() -> Column:
+    return F.struct(*DAILY_VALUES).alias("forecast")
+
+
+def _greatest(rows: DataFrame) -> DataFrame:
+    others = rows.drop(*SECTOR_DAY).columns
+    return rows.groupBy(SECTOR_DAY).agg(*[F.max(name).alias(name) for name in others])
+
+
+def _extend_runs(release: Release, arrivals: DataFrame) -> DataFrame:
+    """Add the arriving dates to each sector's runs, of which the calendar bounds the number."""
+    as_runs = "pc_sect", "validity_date AS first_date", "validity_date AS last_date"
+    if DATE_RUNS in release:
+        known = release.read(DATE_RUNS)
+    else:
+        known = release.read(SECTOR_DAY_FACTS).selectExpr(*as_runs)
+    in_order = Window.partitionBy("pc_sect").orderBy("first_date")
+    reach = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        known.union(arrivals.selectExpr(*as_runs).distinct())
+        .withColumn("follows_gap", F.datediff("first_date", reach) > 1)
+        .withColumn("run", F.count_if("follows_gap").over(in_order))
+        .groupBy("pc_sect", "run")
+        .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
     )
-    release.replace_partitions(SECTOR_DAY_FACTS, facts, by, partitions)
+    return release.replace(DATE_RUNS, runs.drop("run"))
 
 
-def _partition_ends(facts: DataFrame, by: Partitioning) -> DataFrame:
-    """Per sector and partition, the last date and mean, and what the first row looks back to."""
-    return facts.groupBy("pc_sect", by.first_day().alias(by.name)).agg(
-        F.max("validity_date").alias("validity_date"),
-        F.max_by("avg_temperature_day", "validity_date").alias("avg_temperature_day"),
-        F.min_by("prev_avg", "validity_date").alias("looks_back_to"),
+def _with_neighbours(days: DataFrame, runs: DataFrame) -> DataFrame:
+    """The days that have a fact, with their sector's ``previous_date`` and ``next_date``."""
+    in_order = Window.partitionBy("pc_sect").orderBy("first_date")
+    runs = runs.withColumns(
+        {"before": F.lag("last_date").over(in_order), "after": F.lead("first_date").over(in_order)}
+    )
+    inside = days.join(runs, "pc_sect").where("validity_date BETWEEN first_date AND last_date")
+    return inside.selectExpr(
+        *days.columns,
+        "if(validity_date > first_date, validity_date - 1, before) AS previous_date",
+        "if(validity_date < last_date, validity_date + 1, after) AS next_date",
     )
 
 
-def _stale_partitions(facts: DataFrame, by: Partitioning) -> set[str]:
-    """The partitions in which a sector's first row no longer agrees with the row before it."""
-    in_order = Window.partitionBy("pc_sect").orderBy("validity_date")
-    ends = _partition_ends(facts, by).withColumn("due", F.lag("avg_temperature_day").over(in_order))
-    return by.partitions_of(ends.where("looks_back_to IS DISTINCT FROM due"))
+def _merged(stored: DataFrame, news: DataFrame, earlier: DataFrame, batch: int) -> DataFrame:
+    """The ``stored`` facts with the ``news`` applied. Only rows with news look back afresh."""
+    old = F.struct(F.struct(*_TRACKED).alias("tracked"), "prev_avg", "last_changed_batch")
+    stored = stored.select(*SECTOR_DAY, _as_forecast(), old.alias("old"))
+    # Stored rows, arrivals and new means meet in one aggregation instead of two joins.
+    rows = _greatest(news.selectExpr("*", "true AS has_news").unionByName(stored, True))
+    rows = rows.where("forecast IS NOT NULL").withColumn(
+        "avg_temperature_day", F.expr("nvl2(hours, daily_avg, old.tracked.avg_temperature_day)")
+    )
+    rows = rows.unionByName(earlier.select(*SECTOR_DAY, "avg_temperature_day"), True)
+    delta = "past_day_temperature_delta"
+    facts = with_temperature_delta(rows, mean="avg_temperature_day").where("forecast IS NOT NULL")
+    facts = facts.selectExpr(
+        *SECTOR_DAY,
+        "forecast.*",
+        "avg_temperature_day",
+        "if(has_news, prev_avg, old.prev_avg) AS prev_avg",
+        f"if(has_news, {delta}, old.tracked.{delta}) AS {delta}",
+        "old",
+    )
+    unchanged = F.struct(*_TRACKED).eqNullSafe(F.col("old.tracked"))
+    last_changed = F.when(unchanged, F.col("old.last_changed_batch")).otherwise(batch)
+    return facts.withColumn("last_changed_batch", last_changed)
 
 
 def run_incremental_fact_upsert(
@@ -114,7 +139,7 @@ def run_incremental_fact_upsert(
     data_dir: str,
     target: str | None = None,
     cutoffs: Sequence[str] = ("2024-03-01", "2024-03-15", "2024-03-25"),
-    period: str = "month",
+    period: str = "day",
 ) -> DataFrame:
     """Bring the sector-day facts up to date one delivery batch at a time, without a rebuild."""
     warehouse = Warehouse(spark, target)

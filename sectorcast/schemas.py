@@ -73,6 +73,8 @@ COMPANY_SITES = _schema(site_id=KEY, site_kind=TEXT, site_name=TEXT, pc_sect=TEX
 
 ROAD_LINKS = _schema(link_id=KEY, from_sect=TEXT, to_sect=TEXT, length_m=INT, is_lit=BOOLEAN)
 
+ROAD_DRIVE_TIMES = _schema(link_id=KEY, drive_seconds=INT)
+
 TRUCK_LEGS = _schema(
     leg_id=KEY,
     trip_id=KEY,

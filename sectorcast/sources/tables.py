@@ -5,6 +5,7 @@ A data folder holds each table as ``NAME.parquet``, which may be one file or a f
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
@@ -27,6 +28,7 @@ INPUT_SCHEMAS = {
     "daily_export": schemas.EXPORT_LINES,
     "company_sites": schemas.COMPANY_SITES,
     "road_links": schemas.ROAD_LINKS,
+    "road_drive_times": schemas.ROAD_DRIVE_TIMES,
     "truck_legs": schemas.TRUCK_LEGS,
 }
 
@@ -78,11 +80,20 @@ def read_three_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed(
     spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A feed as a stream of its files, oldest first; by default all waiting files are one batch."""
-    reader = spark.readStream.schema(schemas.as_delivered(INPUT_SCHEMAS[feed]))
+    """A feed as a stream of its files, oldest first; by default all waiting files are one batch.
+
+    A file is taken however old its modification time is, as after a copy that keeps times.
+    """
+    path, schema = table_path(data_dir, feed), schemas.as_delivered(INPUT_SCHEMAS[feed])
+    try:
+        # A stream would read a missing column as nulls.
+        read_source(spark, path, schema)
+    except AnalysisException as problem:
+        if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, feed)
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = table_path(data_dir, "{" + feed + "}")

@@ -18,10 +18,11 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from sectorcast.functions.clock import date_of
 from sectorcast.parallel import in_parallel
@@ -89,7 +90,7 @@ class Snapshot:
     """The tables of one release. Later loads do not change what it reads."""
 
     def __init__(
-        self, root: Location, number: int, tables: dict[str, _Table], batches: dict[str, int]
+        self, root: Location, number: int, tables: dict[str, _Table], batches: dict[str, Any]
     ) -> None:
         self.spark = root.spark
         self.number = number
@@ -103,9 +104,14 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
-    def has_batch(self, job: str, batch: int) -> bool:
-        """Whether a job has recorded this batch, or a later one, as loaded."""
-        return batch <= self._batches.get(job, -1)
+    def progress(self, job: str, default: Any = None) -> Any:
+        """How far a job has recorded its input as loaded."""
+        return self._batches.get(job, default)
+
+    def period(self, table: str, default: str) -> str:
+        """The period by which a table is partitioned, or ``default`` if it is yet to be made."""
+        stored = self._tables.get(table)
+        return stored.partitioned_by.removeprefix("valid_") if stored else default
 
     def partitions(self, table: str) -> set[str]:
         """The partitions that a table holds, each named by its first day."""
@@ -140,9 +146,12 @@ class Release(Snapshot):
         self._folder = folder
         self._written: dict[str, list[str]] = {}
 
-    def record_batch(self, job: str, batch: int) -> None:
-        """Publish a job's batch number with the tables, so that a restart knows where to go on."""
-        self._batches[job] = batch
+    def record_progress(self, job: str, progress: Any) -> None:
+        """Publish how far a job got with the tables, so that a restart knows where to go on.
+
+        What is recorded under a table's name is forgotten when that table is replaced.
+        """
+        self._batches[job] = progress
 
     def written_partitions(self, table: str) -> set[str]:
         """The partitions of a table that this load has written rows to."""
@@ -152,8 +161,16 @@ class Release(Snapshot):
         """Declare an empty table, in place of any earlier one."""
         self._tables[table] = _Table(schema.jsonValue(), by and by.name, [])
 
+    def add_column(self, table: str, column: StructField) -> None:
+        """Give a table a column unless it has one of that name. Its rows so far are null in it."""
+        stored, schema = self._tables[table], StructType.fromJson(self._tables[table].schema)
+        if column.name not in schema.names:
+            widened = schema.add(column).jsonValue()
+            self._tables[table] = _Table(widened, stored.partitioned_by, stored.folders)
+
     def replace(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
         """Create or replace a table, and return it as read back."""
+        self._batches.pop(table, None)
         return self._store(table, rows, by, kept=[])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sectorcast import schemas
 from sectorcast.functions.weather import FOG_BELOW_M, FROST_BELOW_C, fog_level
 from sectorcast.functions.wind import is_risky_wind, wind_category
+from sectorcast.loads.deliveries import delivered_between
 from sectorcast.operators.latest import SECTOR_DAY, greatest_per_key, ranking_for, with_keys
 from sectorcast.operators.skew import has_crowded_key, sliced_join
 from sectorcast.operators.timeline import MAX_WINDOW_ROWS, with_history
@@ -17,31 +18,23 @@ from sectorcast.streaming.current import CURRENT_DAILY, update_current_daily
 from sectorcast.streaming.runner import StreamJob
 
 FOG_ALERT_LOG = "fog_alert_log"
-FOG_ALERT_STATE = "fog_alert_state"
+FOG_DELIVERIES = "fog_deliveries"
 SITE_WARNINGS = "site_warnings"
 
 _FOG_FORECAST = ranking_for(schemas.DAILY, ["wind_speed_approx_local_midnight"])
+_MOMENT = [*SECTOR_DAY, "delivered_at"]
 
 
-def fog_alert_changes(
-    deliveries: DataFrame, in_force: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
-    """The delivery times at which the fog level of a sector and date changes.
-
-    ``in_force`` holds the forecasts that stood before these deliveries; without one the level is 0.
-    """
-    moment = [*SECTOR_DAY, "delivered_at"]
-    forecast = F.struct(*_FOG_FORECAST)
-    arrivals = greatest_per_key(deliveries, moment, _FOG_FORECAST).select(
-        *moment, forecast.alias("arrived")
+def fog_alert_changes(deliveries: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """The delivery times at which the fog level of a sector and date changes, starting from 0."""
+    arrivals = greatest_per_key(deliveries, _MOMENT, _FOG_FORECAST).select(
+        *_MOMENT, F.struct(*_FOG_FORECAST).alias("arrived")
     )
     by_hour = has_crowded_key(deliveries, SECTOR_DAY, max_window_rows)
     return (
         with_history(arrivals, SECTOR_DAY, "delivered_at", "arrived", by_hour=by_hour)
-        .join(in_force.select(*SECTOR_DAY, forecast.alias("stood")), SECTOR_DAY, "left")
-        .withColumn("old", F.greatest("stood", "earlier_max"))
-        .withColumn("new", F.greatest("old", "arrived"))
-        .select(*moment, _fog_level_of("old"), _fog_level_of("new"), "new.issued_at")
+        .withColumns({"old": F.col("earlier_max"), "new": F.greatest("earlier_max", "arrived")})
+        .select(*_MOMENT, _fog_level_of("old"), _fog_level_of("new"), "new.issued_at")
         .where("old_level != new_level")
     )
 
@@ -53,17 +46,25 @@ def _fog_level_of(forecast: str) -> Column:
 
 
 def update_fog_alerts(release: Release, deliveries: DataFrame, period: str) -> None:
-    """Log a batch's changes of fog level, and remember the forecasts now in force."""
+    """Append a batch's changes of fog level to the log.
+
+    A batch that reaches back to or before a delivery already applied can alter what happened since.
+    The log of its valid dates is then written afresh from all their deliveries.
+    """
     by = Partitioning("validity_date", period)
-    forecasts = deliveries.drop("delivered_at")
-    if FOG_ALERT_STATE not in release:
-        release.create(FOG_ALERT_STATE, forecasts.schema, by)
-    touched = by.partitions_of(deliveries)
-    in_force = release.read(FOG_ALERT_STATE, touched)
-    changes = fog_alert_changes(deliveries, in_force)
-    release.append(FOG_ALERT_LOG, changes, Partitioning("delivered_at", period))
-    current = greatest_per_key(forecasts.unionByName(in_force), SECTOR_DAY, _FOG_FORECAST)
-    release.replace_partitions(FOG_ALERT_STATE, current, by, touched)
+    is_first_batch = FOG_DELIVERIES not in release
+    added = release.append(FOG_DELIVERIES, greatest_per_key(deliveries, _MOMENT, _FOG_FORECAST), by)
+    touched = release.written_partitions(FOG_DELIVERIES)
+    history = added if is_first_batch else release.read(FOG_DELIVERIES, touched)
+    span = added.selectExpr("string(min(delivered_at))", "string(max(delivered_at))").first()
+    earliest, latest = (time or "" for time in span)
+    applied_until = release.progress(FOG_ALERT_LOG, "")
+    if is_first_batch or earliest <= applied_until:
+        release.replace_partitions(FOG_ALERT_LOG, fog_alert_changes(history), by, touched)
+    else:
+        changes = fog_alert_changes(history.join(added.select(SECTOR_DAY), SECTOR_DAY, "semi"))
+        release.append(FOG_ALERT_LOG, delivered_between(changes, earliest, None), by)
+    release.record_progress(FOG_ALERT_LOG, max(applied_until, latest))
 
 
 def site_warnings(current: DataFrame, sites: DataFrame) -> DataFrame:
@@ -85,8 +86,7 @@ def site_warnings(current: DataFrame, sites: DataFrame) -> DataFrame:
 def run_stream_fog_alert_changes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Follow the daily feed and log every raising, changing and clearing of a fog alert.
 
-    Files must appear in delivery order, with all rows of one delivery time in one batch. Within a
-    batch the order of rows does not matter.
+    The log follows ``delivered_at``, whatever the order in which files appear.
     """
     job = StreamJob(spark, data_dir, **settings)
     known = with_keys(job.feed(DAILY_FEED), SECTOR_DAY)

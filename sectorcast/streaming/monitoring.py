@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorcast.functions.clock import date_of, hour_start, hours, in_seconds
-from sectorcast.loads.compaction import HOURLY_ARCHIVE
+from sectorcast.loads.compaction import HOURLY_ARCHIVE, not_among
+from sectorcast.loads.upsert import merge_newest
 from sectorcast.operators.hourly import HOURLY_FORECAST
+from sectorcast.sources.scratch import Steps
 from sectorcast.sources.tables import DAILY_FEED, HOURLY_FEED
 from sectorcast.sources.warehouse import Partitioning, Release
 from sectorcast.streaming.runner import StreamJob
@@ -22,12 +24,10 @@ SILENT_AFTER_HOURS = 48
 
 def update_archive(release: Release, hourly: DataFrame, period: str) -> None:
     """Append the forecasts that the archive lacks, looking only where they would be stored."""
-    by = Partitioning("validity_date_and_time", period)
+    by = Partitioning("validity_date_and_time", release.period(HOURLY_ARCHIVE, period))
     unseen = hourly.distinct()
     if HOURLY_ARCHIVE in release:
-        stored = release.read(HOURLY_ARCHIVE, by.partitions_of(hourly))
-        same_forecast = [unseen[name].eqNullSafe(stored[name]) for name in HOURLY_FORECAST]
-        unseen = unseen.join(stored, same_forecast, "anti")
+        unseen = not_among(unseen, release.read(HOURLY_ARCHIVE, by.partitions_of(hourly)))
     release.append(HOURLY_ARCHIVE, unseen, by)
 
 
@@ -53,9 +53,10 @@ def feed_freshness(feed: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) ->
 
 
 def update_freshness(release: Release, counts: DataFrame, period: str) -> None:
-    """Store the running counts. With one row per hour, a file per partition is plenty."""
+    """Store the running counts of the hours that a batch added to. Counts only ever rise."""
     by = Partitioning("delivery_hour", period)
-    release.replace(FEED_FRESHNESS, counts.repartition(by.first_day()), by)
+    with Steps() as steps:
+        merge_newest(release, FEED_FRESHNESS, steps.materialize(counts), ["delivery_hour"], by)
 
 
 def update_silences(release: Release, deliveries: DataFrame, period: str) -> None:
@@ -105,7 +106,7 @@ def run_stream_feed_freshness(spark: SparkSession, data_dir: str, **settings) ->
     """
     job = StreamJob(spark, data_dir, **settings)
     counts = feed_freshness(job.feed(HOURLY_FEED))
-    return job.run(FEED_FRESHNESS, counts, update_freshness, "complete").read(FEED_FRESHNESS)
+    return job.run(FEED_FRESHNESS, counts, update_freshness, "update").read(FEED_FRESHNESS)
 
 
 def run_stream_feed_silences(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -24,7 +24,7 @@ class StreamJob:
 
     ``target`` holds its tables and checkpoint; run again with the same one, the job resumes.
     ``every``, such as ``"1 minute"``, keeps it running; without, it ends when it has caught up.
-    ``period`` is the size of the stored partitions. The bigger the feed, the shorter it should be.
+    ``period`` is the size of the stored partitions, and so the least that a batch rewrites.
     """
 
     spark: SparkSession
@@ -32,7 +32,7 @@ class StreamJob:
     target: str | None = None
     files_per_batch: int | None = None
     every: str | None = None
-    period: str = "month"
+    period: str = "day"
 
     def feed(self, name: str) -> DataFrame:
         """One of the data folder's feeds as a stream."""
@@ -58,13 +58,13 @@ class StreamJob:
             return json.loads((checkpoint / "metadata").read_text())["id"]
 
         def publish(batch: DataFrame, number: int) -> None:
-            if warehouse.snapshot().has_batch(stream_id(), number):
+            if number <= warehouse.snapshot().progress(stream_id(), -1):
                 # A stateful stream saves its state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
             with warehouse.release() as release:
                 apply(release, batch, self.period)
-                release.record_batch(stream_id(), number)
+                release.record_progress(stream_id(), number)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
@@ -78,7 +78,7 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if not warehouse.snapshot().has_batch(stream_id(), 0):
+        if warehouse.snapshot().progress(stream_id()) is None:
             # A feed without files triggers no batch, but readers should still find the tables.
             with warehouse.release() as release:
                 apply(release, empty_frame(self.spark, stream.schema), self.period)

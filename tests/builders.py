@@ -1,7 +1,9 @@
 """Building small input tables. Every value in the tests' own tables is made up."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +19,8 @@ _FROM_TEXT = {
     schemas.MEASURE: Decimal,
 }
 
+_file_clock = count(1_700_000_000)
+
 
 def schema_of(table):
     """The columns of an input table as it is delivered."""
@@ -62,3 +66,13 @@ def write_data_folder(folder, tables):
     for table in INPUT_SCHEMAS:
         pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
+
+
+def deliver(data_dir, feed, rows, days_old=0):
+    """Add a file to a feed, with a later modification time than all before unless ``days_old``."""
+    folder, tick = data_dir / f"{feed}.parquet", next(_file_clock)
+    folder.mkdir(exist_ok=True)
+    file, modified = folder / f"{tick}.parquet", tick - days_old * 86_400
+    pq.write_table(arrow_table(feed, rows), file)
+    os.utime(file, (modified, modified))
+    return file

@@ -26,7 +26,7 @@ def test_planners_know_the_same_hour_by_hour(spark, awkward_dir):
 
 def test_fog_alerts_change_alike_hour_by_hour(spark, awkward_dir):
     deliveries = with_keys(read_daily(spark, awkward_dir), SECTOR_DAY)
-    changes = fog_alert_changes(deliveries, deliveries.limit(0), max_window_rows=10)
+    changes = fog_alert_changes(deliveries, max_window_rows=10)
     assert assert_matches_statement(changes, awkward_dir, "fog_alert_changes")
 
 

@@ -80,10 +80,10 @@ def test_a_failed_release_leaves_nothing_behind(spark, warehouse):
     warehouse.replace("a", spark.range(1))
     with pytest.raises(KeyboardInterrupt), warehouse.release() as release:
         release.replace("a", spark.range(2))
-        release.record_batch("job", 0)
+        release.record_progress("job", 0)
         raise KeyboardInterrupt
     assert warehouse.read("a").count() == 1
-    assert not warehouse.snapshot().has_batch("job", 0)
+    assert warehouse.snapshot().progress("job") is None
     assert warehouse.obsolete_folders() == []
 
 

@@ -1,13 +1,11 @@
 """Streams end at the batch result, whatever the batches, the arrival order and the restarts."""
 
-import os
 import shutil
 from bisect import bisect
 from datetime import datetime
 from itertools import count
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,7 +15,7 @@ from sectorcast.streaming.current import run_stream_latest_daily, run_stream_tem
 from sectorcast.streaming.monitoring import run_stream_feed_silences
 from sectorcast.streaming.runner import StreamJob
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, forecast
+from tests.builders import deliver, forecast
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_statement, text_rows
 
@@ -25,16 +23,6 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
 FED_IN_ORDER = ("stream_fog_alert_changes", "stream_feed_silences")
 CUTOFFS = [datetime(2024, 2, 26), datetime(2024, 3, 9, 12)]
 
-_file_clock = count(1_700_000_000)
-
-
-def deliver(data_dir, feed, rows):
-    """Add a file to a feed, with a later modification time than all before it."""
-    folder, tick = data_dir / f"{feed}.parquet", next(_file_clock)
-    folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(feed, rows), folder / f"{tick}.parquet")
-    os.utime(folder / f"{tick}.parquet", (tick, tick))
-
 
 def forget_last_commit(target):
     """Leave the checkpoint as a crash would between publishing a batch and committing it."""
