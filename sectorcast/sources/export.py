@@ -18,19 +18,18 @@ HEADER_START = "PC_SECT,"
 
 # The text formats of the daily schema's types.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DEGREES = r"-?[0-9]+(?:\.[0-9]+)?"
+_DEGREES = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _FORMATS = {
     schemas.DATE: _DAY,
     schemas.TIME: _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
     schemas.INT: r"-?[0-9]+",
-    schemas.MEASURE: r"-?[0-9]+(?:\.[0-9]{1,2})?",
+    schemas.MEASURE: r"-?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})",
     schemas.POINT: rf"POINT\({_DEGREES} {_DEGREES}\)",
 }
 _QUOTED_GEOJSON = rf'"\{{""type"":""Point"",""coordinates"":\[{_DEGREES},{_DEGREES}\]\}}"'
-# Possessive, so that a long broken line fails at once instead of backtracking.
-_ANY_TEXT = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-# The next field of a well-formed line, without the quotes around it.
-_CONTENT = r'\G"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?,'
+# Only a quote at its start encloses a field. Possessive, so that a long broken line fails at once.
+_ANY_TEXT = r'(?>"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_NEXT_FIELD = rf"\G({_ANY_TEXT}),"
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
@@ -41,8 +40,8 @@ def parse_export(lines: DataFrame) -> DataFrame:
     """
     line, columns = F.col("raw_line"), schemas.DAILY.names
     well_formed = line.rlike(rf"\A{','.join(map(_pattern, schemas.DAILY))}\z")
-    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT))
-    fields = F.transform(contents, lambda content: F.when(content != "", content))
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    fields = F.transform(contents, _unquoted)
     records = lines.where(line.isNull() | ~line.startswith(HEADER_START)).withColumn(
         "fields", F.when(well_formed, fields)
     )
@@ -66,9 +65,14 @@ def _pattern(field: StructField) -> str:
     return f"(?:{'|'.join(spellings)})?+"
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
 def _typed(text: Column, field: StructField) -> Column:
     if field.dataType == schemas.TEXT:
-        value = F.replace(text, F.lit('""'), F.lit('"'))
+        value = text
     elif field.dataType == schemas.POINT:
         value = parse_point(text)
     else:

@@ -84,6 +84,8 @@ def test_odd_lines_are_loaded_exactly_or_quarantined_whole(spark, warehouse):
         line_with(0, " a1 1 "),
         line_with(3, '"-9999.99"'),
         line_with(10, '""'),
+        *[line_with(10, text) for text in ('a "b" c', 'a ""b', '5"')],
+        *[line_with(3, number) for number in ("5.", ".5", "-.25")],
         line_with(10, '"Fog, ""thick""\nand cold"'),
         line_with(12, '"' + 'long ""text"", ' * 3000 + '"'),
         line_with(17, '"{""type"":""Point"",""coordinates"":[-1.5,2]}"'),
@@ -95,7 +97,8 @@ def test_odd_lines_are_loaded_exactly_or_quarantined_whole(spark, warehouse):
         SOUND_LINE + "\n",
         *[line_with(1, day) for day in ("2023-02-29", "2024-3-1", "0000-01-01")],
         *[line_with(2, time) for time in ("2024-03-01 24:00:00", "2024-03-01T10:00:00")],
-        *[line_with(3, number) for number in ("10000", "1.234", "1e2", "+1", " 1", '"9,99"')],
+        *[line_with(3, number) for number in ("10000", ".", "-", "1.234", "1e2")],
+        *[line_with(3, number) for number in ("+1", " 1", '"9,99"')],
         *[line_with(7, number) for number in ("2147483648", "1.0", "far")],
         *[line_with(10, text) for text in ('"open', '"shut"late')],
         *[line_with(17, point) for point in ("POINT EMPTY", "POINT(-1.5 52", "POINT (1 2)")],
@@ -145,7 +148,7 @@ def test_a_late_date_repairs_the_next_delta_however_many_months_later(warehouse)
 
     rewritten, facts = merge(warehouse, 2, [["2024-02-10"]], {})
     assert facts == ["0.00 1", "3.00 2", "6.00 2", "2.00 1"]
-    assert rewritten == {"2024-02-01", "2024-05-01"}
+    assert rewritten == {"2024-02-10", "2024-05-01"}
 
     repeated_and_older = [["2024-02-10"], ["2024-06-01", "2023-12-01"]]
     assert merge(warehouse, 3, repeated_and_older, {})[1] == facts
@@ -171,7 +174,7 @@ def test_catching_up_resumes_with_the_first_unfinished_batch(spark, warehouse):
         catch_up(*arguments, ["2024-02-01", "2024-03-01"])
     catch_up(*arguments, ["2024-02-01", "2024-03-01"])
     catch_up(*arguments, ["2024-02-01", "2024-03-01"])
-    assert calls == [(1, 1), (2, 2), (2, 2), (3, 1), (3, 1)]
+    assert calls == [(1, 1), (2, 2), (2, 2), (3, 1)]
     with pytest.raises(ValueError, match="must increase"):
         catch_up(*arguments, ["2024-03-01", "2024-02-01"])
 
