@@ -22,6 +22,19 @@ SHOCK_ABOVE_C = 3.5
 # Phrases that mark a weather description as fair. They are matched case-sensitively.
 FAIR_WEATHER = ("Clear", "Partly Cloudy")
 
+# What the feeds send as visibility when they have none. Negative readings are faults too.
+VISIBILITY_FAULT = 999_999
+
+
+def real_visibility(metres: str) -> Column:
+    """A visibility, or null in place of a fault marker."""
+    return F.when(F.col(metres).between(0, VISIBILITY_FAULT - 1), F.col(metres))
+
+
+def real_speed(speed: str) -> Column:
+    """A wind speed, or null in place of a fault marker."""
+    return F.when(F.col(speed) >= 0, F.col(speed))
+
 
 def fog_level(
     visibility: Column,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorcast.functions.clock import SEASON_MONTHS, hours, midnight_of
-from sectorcast.functions.weather import FOG_BELOW_M, FROST_BELOW_C, fog_level
+from sectorcast.functions.weather import FOG_BELOW_M, FROST_BELOW_C, fog_level, real_speed
 from sectorcast.functions.wind import LIGHT, STANDARD_SCALE, compass_point, wind_category
 from sectorcast.operators.latest import SECTOR_DAY, current_daily
 from sectorcast.plans.forecasts import with_daily_mean
@@ -113,8 +113,8 @@ def run_means_within_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_wind_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by how much the wind picks up or drops between midnight and midday."""
-    shift = F.abs(F.col(_DAY_WIND) - F.col(_NIGHT_WIND)).alias("speed_shift")
+    """Show by how much the wind changes between midnight and midday, if both are known."""
+    shift = F.abs(real_speed(_DAY_WIND) - real_speed(_NIGHT_WIND)).alias("speed_shift")
     return forecasts_in_force(spark, data_dir, _DAY_WIND, _NIGHT_WIND).select(*SECTOR_DAY, shift)
 
 
@@ -132,10 +132,10 @@ def run_wind_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_warmest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all sectors and dates by their maximum, the warmest first."""
-    return forecasts_in_force(spark, data_dir, _MAXIMUM).orderBy(F.desc(_MAXIMUM))
+    return forecasts_in_force(spark, data_dir, _MAXIMUM).orderBy(F.desc(_MAXIMUM), *SECTOR_DAY)
 
 
 def run_coldest_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nights from the latest date back, and within a date the coldest sector first."""
     nights = forecasts_in_force(spark, data_dir, _MINIMUM)
-    return nights.orderBy(F.desc("validity_date"), F.asc_nulls_last(_MINIMUM))
+    return nights.orderBy(F.desc("validity_date"), F.asc_nulls_last(_MINIMUM), "pc_sect")

@@ -1,5 +1,5 @@
 -- uses: current_daily
 SELECT pc_sect, validity_date,
-    abs(wind_speed_approx_local_midday - wind_speed_approx_local_midnight)::DECIMAL(7, 2)
-        AS speed_shift
+    abs(nullif(wind_speed_approx_local_midday, -1) - nullif(wind_speed_approx_local_midnight, -1))
+        ::DECIMAL(7, 2) AS speed_shift
 FROM current_daily

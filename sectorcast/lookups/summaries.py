@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorcast.functions.clock import season
 from sectorcast.functions.numeric import precise_mean, rounded_mean
-from sectorcast.functions.weather import FROST_BELOW_C
+from sectorcast.functions.weather import FROST_BELOW_C, real_speed, real_visibility
 from sectorcast.lookups.days import forecasts_in_force
 from sectorcast.plans.wind import current_wind_readings
 from sectorcast.sources.tables import read_daily
@@ -18,12 +18,12 @@ _VISIBILITY = "visibility_approx_local_midday"
 
 
 def run_sector_normals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sector's usual midday, with every measure to the places that it deserves."""
+    """Give each sector's usual midday, without fault markers and suitably rounded."""
     wind = "wind_speed_approx_local_midday"
     sectors = forecasts_in_force(spark, data_dir, _VISIBILITY, wind, _MAXIMUM).groupBy("pc_sect")
     return sectors.agg(
-        rounded_mean(_VISIBILITY, places=0).alias("mean_visibility"),
-        rounded_mean(wind, places=1).alias("mean_wind_speed"),
+        rounded_mean(real_visibility(_VISIBILITY), places=0).alias("mean_visibility"),
+        rounded_mean(real_speed(wind), places=1).alias("mean_wind_speed"),
         rounded_mean(_MAXIMUM, places=2).alias("mean_maximum"),
     )
 
@@ -68,7 +68,8 @@ def run_forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_best_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the clearest midday of each sector and month."""
+    """Give the clearest midday of each sector and month, ignoring fault markers."""
+    days = forecasts_in_force(spark, data_dir, _VISIBILITY)
     return spark.sql(
         """
         SELECT pc_sect, trunc(validity_date, 'month') AS valid_month,
@@ -76,7 +77,7 @@ def run_monthly_best_visibility(spark: SparkSession, data_dir: str) -> DataFrame
         FROM {days}
         GROUP BY 1, valid_month
         """,
-        days=forecasts_in_force(spark, data_dir, _VISIBILITY),
+        days=days.withColumn(_VISIBILITY, real_visibility(_VISIBILITY)),
     )
 
 
