@@ -34,13 +34,12 @@ def safe_supply_distance(daily: DataFrame, network: RoadNetwork, sites: DataFram
         "bigint(NULL) AS budget",
     )
 
-    def open_roads(wanted: DataFrame) -> DataFrame:
+    def open_roads(dates: DataFrame) -> DataFrame:
         ends = open_days.select(SECTOR_DAY)
         return (
             network.links.join(ends.toDF("a", "validity_date"), "a")
             .join(ends.toDF("b", "validity_date"), ["b", "validity_date"], "semi")
-            .join(wanted, ["validity_date", "region"])
-            .withColumn("cost", F.col("length_m"))
+            .join(dates, "validity_date")
         )
 
     distances = cheapest_routes(network, starts, ["validity_date"], open_roads)
@@ -66,8 +65,11 @@ def night_detours(
         .select(night_trips.columns)
         .distinct()
     )
-    starts = affected.where("origin IS NOT NULL AND destination IS NOT NULL").selectExpr(
-        "trip_id AS search",
+    # Trips that make the same journey in one night share a search.
+    journey = ["night_date", "origin", "destination"]
+    journeys = affected.dropna().groupBy(journey).agg(F.min("trip_id").alias("search"))
+    starts = journeys.selectExpr(
+        "search",
         "night_date",
         "origin AS sector",
         "0L AS cost",
@@ -75,16 +77,16 @@ def night_detours(
         "bigint(NULL) AS budget",
     )
 
-    def safe_roads(wanted: DataFrame) -> DataFrame:
-        roads = network.links_for(wanted)
+    def safe_roads(nights: DataFrame) -> DataFrame:
+        roads = network.links_for(nights)
         for end in "ab":
             in_the_dark = F.expr(f"{end} = foggy AND night_date = fog_date AND NOT is_lit")
             roads = roads.join(fog.toDF("foggy", "fog_date"), in_the_dark, "anti")
-        return roads.withColumn("cost", F.col("length_m"))
+        return roads
 
     routes = cheapest_routes(network, starts, ["night_date"], safe_roads, max_links=max_links)
-    lengths = routes.selectExpr("search AS trip_id", "cost AS route_m")
-    return affected.join(lengths, "trip_id", "left")
+    lengths = journeys.join(routes, "search").selectExpr(*journey, "cost AS route_m")
+    return affected.join(lengths, journey, "left").select(*affected.columns, "route_m")
 
 
 def _network(spark: SparkSession, data_dir: str) -> RoadNetwork:
