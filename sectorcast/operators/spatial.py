@@ -11,11 +11,12 @@ import math
 from collections.abc import Iterable, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorcast.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
 from sectorcast.operators.skew import sliced_join
+from sectorcast.parallel import spread
 from sectorcast.sources.scratch import materialize
 
 MAX_CELL_ROWS = 500
@@ -24,6 +25,9 @@ _AXES = "xyz"
 # A cell's three indices are packed into one bigint, which allows cubes down to 10 metres.
 _STRIDES = (1 << 42, 1 << 21, 1)
 _SMALLEST_RADIUS_KM = 0.02
+# A search for the nearest point splits cells until they hold this few points, or are this small.
+_LEAF_POINTS = 32
+_FINEST_CELL_KM = 0.0002
 # Keeps the straight-line shortcuts from losing a pair to rounding.
 _SLACK_KM = 1e-6
 
@@ -63,40 +67,63 @@ def within_distance(
     )
 
 
-def nearest(places: DataFrame, candidates: DataFrame, label: str, max_km: float) -> DataFrame:
+def nearest(
+    places: DataFrame, candidates: DataFrame, label: str, max_km: float, on: Sequence[str] = ()
+) -> DataFrame:
     """For each distinct ``point`` of places, the nearest candidate's ``label`` and distance.
 
-    Ties go to the smallest label; places with nothing within ``max_km`` are left out. Each place
-    searches only the smallest of a ladder of radii that is sure to hold a candidate, so a place in
-    a dense town is compared with its own street and not with the whole town.
+    Both must agree in ``on``. Ties go to the smallest label; places with nothing within ``max_km``
+    are left out. A place descends through ever smaller cells. One point of each cell bounds its
+    distance from above, and cells whose box lies beyond the best bound are dropped. So it is
+    compared only with the near edge of a dense town, whether it lies inside the town or far from
+    it.
     """
-    radii = [max_km]
-    while radii[-1] / 4 >= _SMALLEST_RADIUS_KM:
-        radii.append(radii[-1] / 4)
-    rungs = ", ".join(f"({km}D AS _radius, {_patch_side(km)}D AS _side)" for km in radii)
-    cell = _cell(f"_at.{axis} / _side" for axis in _AXES)
-
-    def on_every_rung(points: DataFrame) -> DataFrame:
-        return (
-            points.withColumn("_at", position_km("point"))
-            .selectExpr("*", f"inline(array({rungs}))")
-            .select(*points.columns, "_radius", cell.alias("_in"))
-        )
+    place, reach = [*on, "point"], max_km + _SLACK_KM
+    widest = 2 * max(reach, _SMALLEST_RADIUS_KM)
+    levels = max(math.ceil(math.log(widest / _FINEST_CELL_KM, 4)), 1)
+
+    def cell_of(at: str, level: int | str, step: str = "0") -> str:
+        """Cells are the leading bits of the finest ones, so that they nest exactly."""
+        index = f"shiftright(floor(({at}) / {widest / 4**levels}D), 2 * ({levels} - ({level})))"
+        return _struct(f"{index} + {step}")
+
+    points = candidates.groupBy(place).agg(F.min(label).alias(label))
+    points = materialize(points.withColumn("_there", position_km("point")))
+    cells = points.selectExpr("*", f"explode(sequence(0, {levels})) AS _level").groupBy(
+        *on,
+        "_level",
+        F.expr(cell_of("_there.{axis}", "_level - 1")).alias("_cell"),
+        F.expr(cell_of("_there.{axis}", "_level")).alias("_child"),
+    )
+    cells = materialize(cells.agg(*_box("_there"), F.min("_there").alias("_one")))
+    crowded = cells.where(F.col("size") > _LEAF_POINTS).select(F.max("_level") + 1).first()[0]
+    depth = min(crowded or 0, levels)
 
-    one_per_point = materialize(candidates.groupBy("point").agg(F.min(label).alias(label)))
-    ladder = on_every_rung(one_per_point).withColumnRenamed("point", "other_point")
-    occupied = ladder.selectExpr("_radius", "_in", "_radius AS _enough").distinct()
-    searches = (
-        on_every_rung(places.select("point").distinct())
-        .join(occupied, ["_radius", "_in"], "left")
-        .groupBy("point")
-        .agg(F.coalesce(F.min("_enough"), F.max("_radius")).alias("_radius"))
+    # A ball overlaps at most two cubes of its own diameter along each axis.
+    corners = ", ".join(f"({x} AS x, {y} AS y, {z} AS z)" for x, y, z in product((0, 1), repeat=3))
+    first_cell = cell_of(f"_at.{{axis}} - {reach}D", 0, step="_corner.{axis}")
+    probes = (
+        spread(places.select(place).distinct(), *place)
+        .withColumns({"_at": position_km("point"), "_corner": F.expr(f"explode(array({corners}))")})
+        .selectExpr(*place, "_at", f"{first_cell} AS _cell")
     )
+    to_one = F.expr(_length(f"_at.{axis} - _one.{axis}" for axis in _AXES))
+    for level in range(1, depth + 1):
+        probes = (
+            probes.join(cells.where(F.col("_level") == level), [*on, "_cell"])
+            .where(f"{_gap_to_box()} <= {reach}D")
+            .withColumn("_enough", F.min(to_one).over(Window.partitionBy(*place)))
+            .where(f"{_gap_to_box()} <= _enough + {_SLACK_KM}D")
+            .selectExpr(*place, "_at", "_child AS _cell")
+        )
+    leaves = points.withColumn("_cell", F.expr(cell_of("_there.{axis}", depth)))
     return (
-        within_distance(searches, ladder.drop("_in"), "_radius", on=["_radius"])
-        .groupBy("point")
+        probes.join(leaves.withColumnRenamed("point", "other_point"), [*on, "_cell"])
+        .withColumn("distance_km", distance_km("point", "other_point"))
+        .where(F.col("distance_km") <= max_km)
+        .groupBy(place)
         .agg(F.min(F.struct("distance_km", label)).alias("best"))
-        .select("point", f"best.{label}", "best.distance_km")
+        .select(*place, f"best.{label}", "best.distance_km")
     )
 
 
@@ -109,13 +136,13 @@ def with_patch(rows: DataFrame, radius_km: float, name: str) -> DataFrame:
 
 
 def touch_graph(
-    rows: DataFrame, radius_km: float, on: Sequence[str]
+    rows: DataFrame, radius_km: float, on: Sequence[str], max_cell_rows: int = MAX_CELL_ROWS
 ) -> tuple[DataFrame, DataFrame]:
     """A graph whose components are the chains of rows at most ``radius_km`` apart.
 
     Returns the rows with a ``node``, and the edges as ``src`` and ``dst``. A node is a patch, whose
-    points all touch, and two patches are linked at the first touching pair found. However dense the
-    points, no pair of them is ever emitted. Nearby nodes get nearby numbers.
+    points all touch, and two patches are linked at the first touching pair found. In a patch of
+    more than ``max_cell_rows`` only the nearest point is sought. Nearby nodes get nearby numbers.
     """
     keys = [*on, "_patch"]
     placed = materialize(with_patch(rows, radius_km, "_patch"))
@@ -123,7 +150,7 @@ def touch_graph(
     # The numbers are stable from here on, because they are stored before anything uses them.
     patches = materialize(
         placed.groupBy(keys)
-        .agg(*[F.expr(f"{end}(_at.{a}) AS {end}_{a}") for a in _AXES for end in ("min", "max")])
+        .agg(*_box("_at"))
         .orderBy(keys)
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -132,16 +159,18 @@ def touch_graph(
 
     # A point looks into another patch only if the box around that patch's points is in range.
     boxes = _sent_to_neighbours(patches.withColumnRenamed("node", "dst"), radius_km)
-    gap_to_box = _length(f"greatest(min_{a} - _at.{a}, _at.{a} - max_{a}, 0)" for a in _AXES)
+    lookers = points.join(boxes.hint("merge"), keys)
+    lookers = lookers.where(f"{_gap_to_box()} <= {radius_km + _SLACK_KM}D")
     others = points.selectExpr("node AS other_node", "point AS other_point")
     touches = F.expr("dst = other_node") & (distance_km("point", "other_point") <= radius_km)
-    edges = (
-        points.join(boxes.hint("merge"), keys)
-        .where(f"{gap_to_box} <= {radius_km + _SLACK_KM}D")
-        .join(others, touches, "semi")
-        .selectExpr("node AS src", "dst")
-    )
-    return numbered.select(*rows.columns, "node"), edges
+    is_dense = F.col("size") > max_cell_rows
+    edges = lookers.where(~is_dense).join(others, touches, "semi").select("node", "dst")
+    if not patches.where(is_dense).isEmpty():
+        lookers = materialize(lookers.where(is_dense).select("node", "dst", "point"))
+        crowds = points.join(patches.where(is_dense), "node", "semi").selectExpr("*", "node AS dst")
+        reached = nearest(lookers, crowds, "node", radius_km, on=["dst"])
+        edges = edges.union(lookers.join(reached, ["dst", "point"], "semi").select("node", "dst"))
+    return numbered.select(*rows.columns, "node"), edges.toDF("src", "dst")
 
 
 def _sent_to_neighbours(patches: DataFrame, radius_km: float) -> DataFrame:
@@ -175,6 +204,20 @@ def _cell(coordinates: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"floor({c}) * {stride}" for c, stride in zip(coordinates, _STRIDES)))
 
 
+def _struct(field: str) -> str:
+    return f"struct({', '.join(f'{field.format(axis=axis)} AS {axis}' for axis in _AXES)})"
+
+
+def _box(position: str) -> list[Column]:
+    """Aggregates: the ``size`` of a group of points, and the box around them."""
+    ends = [f"{end}({position}.{a}) AS {end}_{a}" for a in _AXES for end in ("min", "max")]
+    return [F.count("*").alias("size"), *map(F.expr, ends)]
+
+
+def _gap_to_box() -> str:
+    return _length(f"greatest(min_{a} - _at.{a}, _at.{a} - max_{a}, 0)" for a in _AXES)
+
+
 def _packed(offset: Sequence[int]) -> int:
     return sum(step * stride for step, stride in zip(offset, _STRIDES))
 

@@ -143,6 +143,30 @@ def test_the_touch_graph_connects_exactly_the_chains_of_near_points(spark, radiu
     assert groups_by_component(labelled, "id") == connected_groups(range(len(points)), near)
 
 
+def dense_town(seed, lat, size=700):
+    """Points in a disc of 200 metres' radius."""
+    draw = random.Random(seed).uniform
+    square = ((draw(-0.003, 0.003), lat + draw(-0.002, 0.002)) for _ in range(9 * size))
+    return [point for point in square if km_between(point, (0, lat)) <= 0.2][:size]
+
+
+def test_the_nearest_candidate_is_found_in_a_dense_town_far_away(spark):
+    places, candidates = dense_town(1, 50), dense_town(2, 50.1)
+    best = {p: min((km_between(p, c), i) for i, c in enumerate(candidates)) for p in places}
+    tables = [spark.createDataFrame(list(enumerate(ps)), POINT_ROWS) for ps in (places, candidates)]
+    found = nearest(*tables, "id", 25).select("point.*", "distance_km", "id")
+    assert_same_rows(found, [(*place, *closest) for place, closest in best.items()])
+
+
+@pytest.mark.parametrize("margin_km, groups", [(-1e-4, 2), (1e-4, 1)])
+def test_two_dense_towns_touch_exactly_if_their_nearest_points_do(spark, margin_km, groups):
+    south, north = dense_town(1, 50), dense_town(2, 50.09)
+    radius_km = min(km_between(a, b) for a in south for b in north) + margin_km
+    table = spark.createDataFrame(list(enumerate(south + north)), POINT_ROWS)
+    labelled = with_component(*touch_graph(table, radius_km, on=[], max_cell_rows=20))
+    assert len(groups_by_component(labelled, "id")) == groups
+
+
 def test_components_join_up_across_chunks(spark):
     nodes = random.Random(6).sample(range(-(10**15), 10**15), 900)
     chain, star = pairwise(nodes[:500]), [(nodes[500], leaf) for leaf in nodes[500:800]]
@@ -181,7 +205,7 @@ def test_routes_are_the_cheapest_however_the_network_is_cut(
         network,
         starts,
         ["day"],
-        lambda wanted: network.links_for(wanted).withColumn("cost", F.col("length_m")),
+        network.links_for,
         max_links=max_links,
         searches_per_task=12,
     )
