@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorcast.functions.clock import month_of
 from sectorcast.functions.geo import is_valid_point
-from sectorcast.functions.weather import degree_days
+from sectorcast.functions.numeric import precise_mean
+from sectorcast.functions.weather import degree_days, real_speed
 from sectorcast.operators.latest import current_daily
-from sectorcast.operators.spatial import nearest
+from sectorcast.operators.skew import sliced_join
+from sectorcast.operators.spatial import nearest, within_distance
 from sectorcast.sources.scratch import materialize
 from sectorcast.sources.tables import read_daily, read_table
 from sectorcast.sources.warehouse import Warehouse
@@ -67,6 +69,44 @@ def site_nearest_sector(sites: DataFrame, daily: DataFrame, max_km: float = 25)
     )
 
 
+def site_forecast_interpolation(
+    sites: DataFrame, daily: DataFrame, radius_km: float = 10, least_km: float = 0.1
+) -> DataFrame:
+    """Each site's daily temperatures and wind, from the forecasts within ``radius_km`` of it.
+
+    A forecast weighs one over its squared distance, of at least ``least_km``. Distances are worked
+    out once per pair of distinct points, not per date, site or sector.
+    """
+    speed = "wind_speed_approx_local_midday"
+    measures = {name: F.col(name) for name in ("max_temperature_day", "min_temperature_night")}
+    current = current_daily(daily, *measures, speed, "point").where(is_valid_point())
+    measures["wind_speed_midday"] = real_speed(speed)
+    sources = materialize(
+        current.groupBy(F.col("point").alias("other_point"), "validity_date").agg(
+            F.count("*").alias("sectors"),
+            *[precise_mean(value).alias(name) for name, value in measures.items()],
+            *[F.count(value).alias(f"n_{name}") for name, value in measures.items()],
+        )
+    )
+    spots = sites.where(is_valid_point()).select("site_id", "point")
+    near = within_distance(
+        spots.select("point").distinct(), sources.select("other_point").distinct(), radius_km
+    ).withColumn("weight", F.pow(F.greatest("distance_km", F.lit(least_km)), -2))
+
+    def estimate(name: str) -> Column:
+        """The weighted mean, which rounding must not carry outside the values used."""
+        mean = f"try_divide(sum(weight * n_{name} * {name}), sum(weight * n_{name}))"
+        return F.expr(f"least(greatest({mean}, min({name})), max({name})) AS {name}")
+
+    estimates = (
+        near.join(sources, "other_point")
+        .groupBy("point", "validity_date")
+        .agg(F.sum("sectors").alias("sectors"), *map(estimate, measures))
+    )
+    at_sites = sliced_join(estimates, spots, ["point"])
+    return at_sites.select("site_id", "validity_date", "sectors", *measures)
+
+
 def run_heating_budget_shares(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -85,3 +125,9 @@ def run_site_nearest_sector(spark: SparkSession, data_dir: str, **options) -> Da
     """Locate each site's sector from its coordinates, and flag hand-typed sectors that differ."""
     sites = read_table(spark, data_dir, "company_sites")
     return site_nearest_sector(sites, read_daily(spark, data_dir), **options)
+
+
+def run_site_forecast_interpolation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Estimate each day's temperatures and wind at the very spot of every company site."""
+    sites = read_table(spark, data_dir, "company_sites")
+    return site_forecast_interpolation(sites, read_daily(spark, data_dir), **options)
