@@ -80,14 +80,18 @@ def is_risky_wind(speed: str, scale: WindScale = STANDARD_SCALE) -> Column:
     return F.coalesce(is_windy(speed, scale), F.lit(True))
 
 
-def register_wind_functions(spark: SparkSession, scale: WindScale = STANDARD_SCALE) -> None:
+def register_wind_functions(
+    spark: SparkSession, scale: WindScale = STANDARD_SCALE, schema: str | None = None
+) -> None:
     """Define or redefine ``get_wind_direction`` and ``get_wind_category`` for SQL text.
 
-    They are SQL functions, which Catalyst inlines into the calling query.
+    They are SQL functions, which Catalyst inlines into the calling query. In a ``schema`` of the
+    catalog they last; otherwise they end with the session.
     """
     bodies = {
         "get_wind_direction(degrees DOUBLE)": compass_point_sql("degrees"),
         "get_wind_category(speed DOUBLE)": wind_category_sql("speed", scale),
     }
+    kind = f"FUNCTION {schema}." if schema else "TEMPORARY FUNCTION "
     for signature, body in bodies.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS STRING RETURN {body}")
+        spark.sql(f"CREATE OR REPLACE {kind}{signature} RETURNS STRING RETURN {body}")

@@ -11,7 +11,7 @@ from sectorcast.operators.skew import sliced_join
 from sectorcast.plans.wind import current_wind_readings
 from sectorcast.sources.tables import read_daily
 from sectorcast.sources.warehouse import Warehouse
-from sectorcast.star.dimensions import locations, weather_types, wind_types
+from sectorcast.star.dimensions import LOCATION, WEATHER_TYPE, WIND_TYPE
 from sectorcast.star.fact import WEATHER_ROLES
 from sectorcast.star.refresh import star_of
 from sectorcast.star.reports import view_of_daily_feed
@@ -21,7 +21,7 @@ def run_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each current maximum at every point that its sector has had."""
     daily = read_daily(spark, data_dir)
     maxima = current_daily(daily, "max_temperature_day").withColumnRenamed("pc_sect", "postcode")
-    return sliced_join(maxima, locations(daily), ["postcode"])
+    return sliced_join(maxima, LOCATION.members(daily), ["postcode"])
 
 
 def run_decoded_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def run_decoded_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         *SECTOR_DAY, "weather_code_midday", "weather_code_midnight"
     )
     for role in WEATHER_ROLES:
-        rows = rows.join(role.view_of(weather_types(daily)), role.lookup, "left")
+        rows = rows.join(role.view_of(WEATHER_TYPE.members(daily)), role.lookup, "left")
     return rows.select(*SECTOR_DAY, "weather_description_midday", "weather_description_midnight")
 
 
@@ -57,7 +57,7 @@ def run_wind_type_usage(spark: SparkSession, data_dir: str) -> DataFrame:
             AND wind_speed_category = get_wind_category(wind_speed)
         GROUP BY wind_direction, wind_speed_category
         """,
-        types=wind_types(daily),
+        types=WIND_TYPE.members(daily),
         winds=current_wind_readings(daily).groupBy("wind_degrees", "wind_speed").count(),
     )
 

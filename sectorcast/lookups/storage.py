@@ -13,8 +13,9 @@ from sectorcast.operators.stacking import row_counts, union_all
 from sectorcast.sources.scratch import materialize
 from sectorcast.sources.tables import read_daily, read_hourly, read_three_hourly
 from sectorcast.sources.warehouse import Warehouse
+from sectorcast.star.dimensions import FACT_TABLE
 from sectorcast.star.fact import labelled_forecasts
-from sectorcast.star.refresh import star_of
+from sectorcast.star.refresh import Star, read_star, reset_star, star_of
 from sectorcast.star.staging import STAGING_DAILY, STAGING_HOURLY, staged_feeds
 
 THREE_HOURLY_SNAPSHOT = "three_hourly_snapshot"
@@ -56,15 +57,36 @@ def run_typed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.conform(labelled_forecasts(read_daily(spark, data_dir)), wanted).drop(*derived)
 
 
-def run_star_column_fill(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """List every column of the five star tables with its type and its number of values."""
+def column_fill(star: Star) -> DataFrame:
+    """Every column of the star's tables with its type and its number of values."""
 
     def columns_of(table: str, rows: DataFrame) -> DataFrame:
         entries = ", ".join(f"'{name}', '{kind}', count({name})" for name, kind in rows.dtypes)
         listing = f"stack({len(rows.columns)}, {entries}) AS (column_name, column_type, filled)"
         return rows.selectExpr(listing).select(F.lit(table).alias("table_name"), "*")
 
-    star = star_of(Warehouse(spark, target), data_dir)
     return union_all(columns_of(table, rows) for table, rows in star.items())
+
+
+def run_star_column_fill(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """List every column of the five star tables with its type and its number of values."""
+    return column_fill(star_of(Warehouse(spark, target), data_dir))
+
+
+def run_create_star_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Create or reset the five star tables, and list their columns as read back, now empty.
+
+    ``discarded`` counts the values that each column held before. Without a ``target`` the reset is
+    rehearsed on a scratch star of the data folder's feeds.
+    """
+    warehouse = Warehouse(spark, target)
+    holds_star = target is None or FACT_TABLE in warehouse.snapshot()
+    before = star_of(warehouse, data_dir) if holds_star else None
+    reset_star(warehouse)
+    after = read_star(warehouse)
+    held = column_fill(before or after).drop("column_type").withColumnRenamed("filled", "discarded")
+    return column_fill(after).join(held, ["table_name", "column_name"])

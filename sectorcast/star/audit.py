@@ -1,4 +1,4 @@
-"""Checks on a load of the star."""
+"""Checks on a load of the star. Without a ``target`` they show what the feeds would give."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from sectorcast.operators.stacking import union_all
 from sectorcast.sources.scratch import materialize
 from sectorcast.sources.tables import read_daily
 from sectorcast.sources.warehouse import Warehouse
-from sectorcast.star.dimensions import DIMENSIONS, FACT_TABLE, LOCATION, locations, weather_types
+from sectorcast.star.dimensions import DIMENSIONS, FACT_TABLE, LOCATION, WEATHER_TYPE
 from sectorcast.star.fact import LOCATION_ROLE, ROLES
 from sectorcast.star.refresh import Star, star_of
 from sectorcast.star.reports import dated, view_of_both_feeds, view_of_daily_feed
@@ -120,9 +120,9 @@ def dimension_conflicts(daily: DataFrame) -> DataFrame:
 
     ``affected_forecasts`` counts the current forecasts that have the sector or the code.
     """
-    members = locations(daily).selectExpr("'location' AS kind", "postcode AS natural_key")
+    members = LOCATION.members(daily).selectExpr("'location' AS kind", "postcode AS natural_key")
     members = members.union(
-        weather_types(daily).selectExpr("'weather_type'", "string(weather_type_code)")
+        WEATHER_TYPE.members(daily).selectExpr("'weather_type'", "string(weather_type_code)")
     )
     conflicts = (
         members.where("natural_key IS NOT NULL")
@@ -143,19 +143,21 @@ def dimension_conflicts(daily: DataFrame) -> DataFrame:
     return conflicts.join(uses, ["kind", "natural_key"], "left").fillna(0, "affected_forecasts")
 
 
-def run_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the facts that the feeds give, and those with a change of temperature."""
-    return load_summary(view_of_both_feeds(spark, data_dir))
+def run_load_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Count the facts, and those with a change of temperature."""
+    return load_summary(view_of_both_feeds(spark, data_dir, target))
 
 
-def run_delta_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_delta_listing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List each sector's temperature changes in date order, to check them by eye."""
-    return delta_listing(view_of_both_feeds(spark, data_dir))
+    return delta_listing(view_of_both_feeds(spark, data_dir, target))
 
 
-def run_mean_heating_gap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def run_mean_heating_gap(
+    spark: SparkSession, data_dir: str, target: str | None = None, **options
+) -> DataFrame:
     """Give the country-wide mean gap to the heating base, to compare sectors against."""
-    return mean_heating_gap(view_of_daily_feed(spark, data_dir), **options)
+    return mean_heating_gap(view_of_daily_feed(spark, data_dir, target), **options)
 
 
 def run_star_integrity_audit(

@@ -6,7 +6,7 @@ seen at two points, or a weather code seen with two descriptions, is two members
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,23 +15,15 @@ from pyspark.sql.types import StructType
 
 from sectorcast import schemas
 from sectorcast.functions.clock import date_key, season
-from sectorcast.functions.wind import compass_point, wind_category
+from sectorcast.functions.wind import compass_point_sql, wind_category_sql
 from sectorcast.operators.keys import with_surrogate_key
-from sectorcast.operators.stacking import wind_readings
+from sectorcast.operators.stacking import TIMES_OF_DAY
 from sectorcast.sources.tables import read_daily
 from sectorcast.sources.warehouse import Warehouse
 
 
-def locations(daily: DataFrame) -> DataFrame:
-    """Every combination of sector and coordinates."""
-    return daily.selectExpr(
-        "pc_sect AS postcode", "point.lat AS latitude", "point.lon AS longitude"
-    ).distinct()
-
-
-def dates(daily: DataFrame) -> DataFrame:
-    """The calendar fields of every date that has a forecast. ``week_day`` is left unfilled."""
-    observed = daily.selectExpr("validity_date AS date").distinct()
+def _dates(observed: DataFrame) -> DataFrame:
+    """The calendar fields of dates. ``week_day`` is left unfilled."""
     return observed.select(
         date_key("date").alias("date_key"),
         "date",
@@ -40,55 +32,89 @@ def dates(daily: DataFrame) -> DataFrame:
     )
 
 
-def weather_types(daily: DataFrame) -> DataFrame:
-    """Every pair of weather code and description, by day or by night."""
-    return daily.selectExpr(
-        "stack(2, significant_weather_day, significant_weather_type_day,"
-        " significant_weather_night, significant_weather_type_night)"
-        " AS (weather_type_code, weather_description)"
+def _either_role(first: str, second: str) -> Callable[[DataFrame], DataFrame]:
+    """Puts the pair of columns for the day and that for the night under one another."""
+    return lambda pairs: pairs.selectExpr(
+        f"stack(2, {', '.join(pairs.columns)}) AS ({first}, {second})"
     ).distinct()
 
 
-def wind_types(daily: DataFrame) -> DataFrame:
-    """Every pair of compass point and strength, at midday or at midnight: 36 at most."""
-    labels = wind_readings(daily).select(
-        compass_point("wind_degrees").alias("wind_direction"),
-        wind_category("wind_speed").alias("wind_speed_category"),
-    )
-    return labels.distinct()
-
-
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table, whose first column is its key, and the way to find its members."""
+    """A dimension table, whose first column is its key, and the way to find its members.
+
+    ``drawn_from`` names the SQL expressions of a daily row that it depends on, and ``derive`` turns
+    their distinct combinations into members.
+    """
 
     name: str
     schema: StructType
-    members: Callable[[DataFrame], DataFrame]
+    drawn_from: Mapping[str, str]
+    derive: Callable[[DataFrame], DataFrame] = lambda combinations: combinations
 
     @property
     def key(self) -> str:
         return self.schema.names[0]
 
+    @property
+    def drawn(self) -> list[str]:
+        return [f"{value} AS {name}" for name, value in self.drawn_from.items()]
+
     def rows_for(self, members: DataFrame, keys_above: Column | int = 0) -> DataFrame:
         """Table rows for distinct members, with generated keys unless they bring their own."""
         if self.key not in members.columns:
             members = with_surrogate_key(members, self.key, keys_above)
         return schemas.conform(members, self.schema)
 
+    def members(self, daily: DataFrame) -> DataFrame:
+        """The distinct members that a daily feed has."""
+        return self.derive(daily.selectExpr(self.drawn).distinct())
+
     def build(self, daily: DataFrame) -> DataFrame:
         """The whole table for a daily feed."""
         return self.rows_for(self.members(daily))
 
 
-LOCATION = Dimension("dim_location", schemas.DIM_LOCATION, locations)
-DATE = Dimension("dim_date", schemas.DIM_DATE, dates)
-WEATHER_TYPE = Dimension("dim_weather_type", schemas.DIM_WEATHER_TYPE, weather_types)
-WIND_TYPE = Dimension("dim_wind_type", schemas.DIM_WIND_TYPE, wind_types)
+_PLACE = {"postcode": "pc_sect", "latitude": "point.lat", "longitude": "point.lon"}
+_WEATHER = {name: name for name in schemas.DAILY.names if name.startswith("significant_weather")}
+_WINDS = {
+    f"{label}_{time}": rule
+    for time in TIMES_OF_DAY
+    for label, rule in [
+        ("compass", compass_point_sql(f"double(wind_direction_approx_local_{time})")),
+        ("category", wind_category_sql(f"wind_speed_approx_local_{time}")),
+    ]
+}
+
+LOCATION = Dimension("dim_location", schemas.DIM_LOCATION, _PLACE)
+DATE = Dimension("dim_date", schemas.DIM_DATE, {"date": "validity_date"}, _dates)
+WEATHER_TYPE = Dimension(
+    "dim_weather_type",
+    schemas.DIM_WEATHER_TYPE,
+    _WEATHER,
+    _either_role("weather_type_code", "weather_description"),
+)
+WIND_TYPE = Dimension(
+    "dim_wind_type",
+    schemas.DIM_WIND_TYPE,
+    _WINDS,
+    _either_role("wind_direction", "wind_speed_category"),
+)
 DIMENSIONS = (LOCATION, DATE, WEATHER_TYPE, WIND_TYPE)
 FACT_TABLE = "fact_weather_forecast"
 
 
+def members_in_one_scan(
+    daily: DataFrame, dimensions: Sequence[Dimension], store: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """The members of several dimensions, from one grouping-sets pass that ``store`` keeps."""
+    drawn = daily.selectExpr([column for dimension in dimensions for column in dimension.drawn])
+    sets = [list(dimension.drawn_from) for dimension in dimensions]
+    marks = [(F.grouping(columns[0]) == 0).alias(d.name) for d, columns in zip(dimensions, sets)]
+    found = store(drawn.groupingSets(sets, *drawn.columns).agg(*marks))
+    return [d.derive(found.where(d.name).select(*d.drawn_from)) for d in dimensions]
+
+
 def store_dimension(warehouse: Warehouse, dimension: Dimension, daily: DataFrame) -> DataFrame:
     """Rebuild one dimension by itself, and return it as stored.
 

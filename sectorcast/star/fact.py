@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sectorcast import schemas
 from sectorcast.functions.clock import date_key, season
@@ -23,6 +24,7 @@ from sectorcast.operators.latest import SECTOR_DAY, newest, ranking_for
 from sectorcast.operators.skew import sliced_join
 from sectorcast.operators.stacking import TIMES_OF_DAY, WIND_COLUMNS
 from sectorcast.plans.forecasts import with_daily_mean, with_temperature_delta
+from sectorcast.sources.scratch import materialize
 from sectorcast.star.dimensions import (
     DATE,
     FACT_TABLE,
@@ -30,6 +32,7 @@ from sectorcast.star.dimensions import (
     WEATHER_TYPE,
     WIND_TYPE,
     Dimension,
+    members_in_one_scan,
 )
 
 # A fact id is its location key times this, plus the row's place among that location's rows.
@@ -114,20 +117,18 @@ def forecast_view(star: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def live_forecast_view(daily: DataFrame, hourly: DataFrame | None = None) -> DataFrame:
-    """The rows of ``forecast_view`` straight from the feeds, with no keys made or tables stored.
+    """The rows of ``forecast_view`` straight from the feeds, with no keys made or star stored.
 
     Without ``hourly`` the means and deltas are null, which suits the reports that ignore them.
     """
     rows = labelled_forecasts(daily, hourly)
-    descriptions = WEATHER_TYPE.members(daily)
+    locations, descriptions = members_in_one_scan(daily, [LOCATION, WEATHER_TYPE], materialize)
     for role in WEATHER_ROLES:
         rows = rows.join(role.view_of(descriptions), role.lookup, "left")
-    rows = _at_every_point(rows, LOCATION.members(daily))
-    types = {field.name: field.dataType.simpleString() for field in schemas.FACT}
     known_season = F.when(F.col("date").isNotNull(), season("date"))
-    return rows.withColumn("season", known_season).selectExpr(
-        [f"CAST({c} AS {types[c]}) AS {c}" if c in types else c for c in VIEW_COLUMNS]
-    )
+    rows = _at_every_point(rows, locations).withColumn("season", known_season)
+    fields = {field.name: field for field in [*rows.schema, *schemas.FACT]}
+    return schemas.conform(rows, StructType([fields[name] for name in VIEW_COLUMNS]))
 
 
 def _at_every_point(rows: DataFrame, locations: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sectorcast import schemas
 from sectorcast.loads.deliveries import delivered_between
 from sectorcast.operators.stacking import row_counts, union_all
+from sectorcast.sources.scratch import Steps
 from sectorcast.sources.tables import (
     DAILY_FEED,
     HOURLY_FEED,
@@ -20,8 +21,8 @@ from sectorcast.sources.tables import (
     read_hourly,
     table_path,
 )
-from sectorcast.sources.warehouse import Warehouse
-from sectorcast.star.dimensions import DIMENSIONS, FACT_TABLE, LOCATION
+from sectorcast.sources.warehouse import Release, Warehouse
+from sectorcast.star.dimensions import DIMENSIONS, FACT_TABLE, LOCATION, members_in_one_scan
 from sectorcast.star.fact import LOCATION_ROLE, build_fact, forecast_view
 from sectorcast.star.staging import staged_feeds
 
@@ -31,13 +32,20 @@ log = logging.getLogger(__name__)
 Star = dict[str, DataFrame]
 Progress = Callable[[str], None]
 
-STAR_TABLES = (*[dimension.name for dimension in DIMENSIONS], FACT_TABLE)
+STAR_TABLES = {**{d.name: d.schema for d in DIMENSIONS}, FACT_TABLE: schemas.FACT}
 
 FEEDS_STAGED = "feeds staged"
 DIMENSIONS_WRITTEN = "dimensions written"
 FACT_WRITTEN = "fact written"
 
 
+def reset_star(warehouse: Warehouse) -> Star:
+    """Publish the five tables typed and empty, in place of any earlier ones. Reads no feed."""
+    empty = {name: schemas.empty_frame(warehouse.spark, kind) for name, kind in STAR_TABLES.items()}
+    with warehouse.release() as release:
+        return release.replace_all(empty)
+
+
 def load_star(
     warehouse: Warehouse, daily: DataFrame, hourly: DataFrame, progress: Progress = log.info
 ) -> Star:
@@ -47,10 +55,19 @@ def load_star(
     again. ``progress`` is told of each finished step.
     """
     with warehouse.release() as release:
-        dimensions = release.replace_all({d.name: d.build(daily) for d in DIMENSIONS})
-        progress(DIMENSIONS_WRITTEN)
-        fact = release.replace(FACT_TABLE, build_fact(daily, hourly, dimensions))
-        progress(FACT_WRITTEN)
+        return write_star(release, daily, hourly, progress)
+
+
+def write_star(
+    release: Release, daily: DataFrame, hourly: DataFrame, progress: Progress = log.info
+) -> Star:
+    """Write the five tables as part of a release."""
+    with Steps() as steps:
+        members = zip(DIMENSIONS, members_in_one_scan(daily, DIMENSIONS, steps.materialize))
+        dimensions = release.replace_all({d.name: d.rows_for(found) for d, found in members})
+    progress(DIMENSIONS_WRITTEN)
+    fact = release.replace(FACT_TABLE, build_fact(daily, hourly, dimensions))
+    progress(FACT_WRITTEN)
     return {**dimensions, FACT_TABLE: fact}
 
 
@@ -75,12 +92,12 @@ def refresh_from_folder(warehouse: Warehouse, data_dir: str) -> Star:
     return refresh_star(warehouse, *sources)
 
 
-def star_of(warehouse: Warehouse, data_dir: str) -> Star:
-    """The stored star. A warehouse without one first has it loaded from the data folder."""
+def star_of(warehouse: Warehouse, data_dir: str, delivered_before: str | None = None) -> Star:
+    """The stored star. A warehouse without one first gets it from the folder's deliveries."""
     if FACT_TABLE in warehouse.snapshot():
         return read_star(warehouse)
-    spark = warehouse.spark
-    return load_star(warehouse, read_daily(spark, data_dir), read_hourly(spark, data_dir))
+    feeds = read_daily(warehouse.spark, data_dir), read_hourly(warehouse.spark, data_dir)
+    return load_star(warehouse, *[delivered_between(f, None, delivered_before) for f in feeds])
 
 
 class _DrillStop(Exception):

@@ -1,7 +1,8 @@
 """The ten dashboard reports.
 
 Each takes the forecast view, of a stored star (``forecast_view``) or of the feeds as they are now
-(``live_forecast_view``). Repeated fact rows count every time. Sorts put nulls last.
+(``live_forecast_view``). Repeated fact rows count every time. Sorts put nulls last. Given a
+``target``, a report's job reads the star stored there and not the feeds.
 """
 
 from __future__ import annotations
@@ -195,13 +196,17 @@ def refresh_dashboard(warehouse: Warehouse, report: str | None = None) -> DataFr
         return row_counts(release.replace_all(chosen), "report")
 
 
-def view_of_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live forecast view of a data folder, for reports that need no daily mean."""
+def view_of_daily_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The star stored at ``target``, or else the live view for reports that need no daily mean."""
+    if target:
+        return forecast_view(read_star(Warehouse(spark, target)))
     return live_forecast_view(read_daily(spark, data_dir))
 
 
-def view_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live forecast view of a data folder."""
+def view_of_both_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The forecast view of the star stored at ``target``, or else the live one of a data folder."""
+    if target:
+        return forecast_view(read_star(Warehouse(spark, target)))
     return live_forecast_view(read_daily(spark, data_dir), read_hourly(spark, data_dir))
 
 
@@ -219,51 +224,71 @@ def run_dashboard_refresh(
     return refresh_dashboard(warehouse, report)
 
 
-def run_forecast_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_forecast_lead_time(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Report how long before its day each forecast was issued, to reveal a stalled feed."""
-    return forecast_lead_time(view_of_daily_feed(spark, data_dir))
+    return forecast_lead_time(view_of_daily_feed(spark, data_dir, target))
 
 
-def run_outdoor_work_days(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def run_outdoor_work_days(
+    spark: SparkSession, data_dir: str, target: str | None = None, **options
+) -> DataFrame:
     """Report where and when to schedule work in the open."""
-    return outdoor_work_days(view_of_both_feeds(spark, data_dir), **options)
+    return outdoor_work_days(view_of_both_feeds(spark, data_dir, target), **options)
 
 
-def run_regional_volatility(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def run_regional_volatility(
+    spark: SparkSession, data_dir: str, target: str | None = None, **options
+) -> DataFrame:
     """Report which sectors have the least settled weather."""
-    return regional_volatility(view_of_both_feeds(spark, data_dir), **options)
+    return regional_volatility(view_of_both_feeds(spark, data_dir, target), **options)
 
 
-def run_fog_risk(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def run_fog_risk(
+    spark: SparkSession, data_dir: str, target: str | None = None, **options
+) -> DataFrame:
     """Report where morning traffic should expect fog."""
-    return fog_risk(view_of_daily_feed(spark, data_dir), **options)
+    return fog_risk(view_of_daily_feed(spark, data_dir, target), **options)
 
 
-def run_temperature_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_temperature_amplitude(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Report the swing from night to day, which strains roads, crops and heating."""
-    return temperature_amplitude(view_of_daily_feed(spark, data_dir))
+    return temperature_amplitude(view_of_daily_feed(spark, data_dir, target))
 
 
-def run_visibility_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_visibility_by_region(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Report midday visibility so that the most dangerous sectors come first."""
-    return visibility_by_region(view_of_daily_feed(spark, data_dir))
+    return visibility_by_region(view_of_daily_feed(spark, data_dir, target))
 
 
-def run_daily_chill_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_chill_factor(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Report the gap between real and felt temperature, which keeps shoppers at home."""
-    return daily_chill_factor(view_of_daily_feed(spark, data_dir))
+    return daily_chill_factor(view_of_daily_feed(spark, data_dir, target))
 
 
-def run_temperature_shocks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def run_temperature_shocks(
+    spark: SparkSession, data_dir: str, target: str | None = None, **options
+) -> DataFrame:
     """Report sudden changes of the daily mean, which bring condensation and jumps in demand."""
-    return temperature_shocks(view_of_both_feeds(spark, data_dir), **options)
+    return temperature_shocks(view_of_both_feeds(spark, data_dir, target), **options)
 
 
-def run_day_night_instability(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_day_night_instability(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Report on which dates the weather turns between night and day."""
-    return day_night_instability(view_of_daily_feed(spark, data_dir))
+    return day_night_instability(view_of_daily_feed(spark, data_dir, target))
 
 
-def run_heating_degree_days(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def run_heating_degree_days(
+    spark: SparkSession, data_dir: str, target: str | None = None, **options
+) -> DataFrame:
     """Report the heating need of every sector and date."""
-    return heating_degree_days(view_of_both_feeds(spark, data_dir), **options)
+    return heating_degree_days(view_of_both_feeds(spark, data_dir, target), **options)

@@ -1,6 +1,6 @@
 """Staging: a private, unfiltered copy of the feed columns that the star needs.
 
-A refresh reads the daily feed five times. The copy makes sure that all five see the same rows
+A refresh reads the daily feed twice. The copy makes sure that both passes see the same rows
 while deliveries go on arriving at the source.
 """
 

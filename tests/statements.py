@@ -10,6 +10,7 @@ _NAMED_OTHERWISE = {
     "stage_daily": "staged_daily",
     "stage_hourly": "staged_hourly",
     "dashboard_refresh": "report_row_counts",
+    "star_conflict_repair": "repaired_facts",
     "star_integrity_audit": "star_findings",
     "validate_daily_feed": "rule_failures",
     "incremental_fact_upsert": "merged_sector_days",
@@ -33,11 +34,15 @@ _NAMED_OTHERWISE = {
 
 # These are tested against brute force or by their laws, in the test module of their package.
 _WITHOUT_STATEMENT = {
+    "create_star_tables",
     "fact_preview",
     "feed_coverage",
     "ingest_daily_export",
+    "load_reconciliation",
+    "publish_star_catalog",
     "refresh_restart",
     "star_column_fill",
+    "stored_star_reports",
     "trip_replanning",
     "unusual_weather_scores",
 }

@@ -10,6 +10,7 @@ from sectorcast.sources.tables import read_daily, read_hourly
 from sectorcast.star import reports
 from sectorcast.star.fact import build_fact, forecast_view
 from sectorcast.star.refresh import star_of
+from sectorcast.star.stored import ANSWERS
 from tests.support import plan_of, rows_of
 
 JOBS = all_jobs()
@@ -19,7 +20,7 @@ _STORING_MODULES = "loads models streaming routes replanning zones refresh stora
 ONE_PLAN_JOBS = [
     name
     for name, job in JOBS.items()
-    if "target" not in inspect.signature(job).parameters
+    if (name in ANSWERS or "target" not in inspect.signature(job).parameters)
     and not any(part in job.__module__ for part in _STORING_MODULES)
 ]
 
@@ -68,6 +69,7 @@ def test_the_fact_shuffles_only_days_and_reports_join_what_they_use(spark, sampl
 
 def test_sorted_lookups_put_missing_values_last(spark, awkward_dir):
     warmest = rows_of(JOBS["warmest_days"](spark, awkward_dir))
-    assert warmest == sorted(warmest, key=lambda row: (row[2] is None, -(row[2] or 0)))
+    assert warmest == sorted(warmest, key=lambda row: (row[2] is None, -(row[2] or 0), row[:2]))
     coldest = rows_of(JOBS["coldest_by_date"](spark, awkward_dir))
-    assert coldest == sorted(coldest, key=lambda r: (-r[1].toordinal(), r[2] is None, r[2] or 0))
+    by_sector = sorted(coldest, key=lambda row: row[0])
+    assert coldest == sorted(by_sector, key=lambda r: (-r[1].toordinal(), r[2] is None, r[2] or 0))
