@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -128,9 +128,9 @@ def pack_sequences(
     Rows with null or repeated ids are packed like any other. Of equally good windows the one that
     has waited longest is taken. No documents give no sequences.
     """
-    tokenizer = tokenizing.share_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = tokenizing.SharedEncoder(docs.sparkSession, tokenizer_path)
     schema = from_arrow_schema(_WINDOWS)
-    pack = partial(_pack_task, tokenizer=tokenizer, end_id=end_id, rules=rules)
+    pack = partial(_pack_task, encoder=encoder, end_id=end_id, rules=rules)
     windows = materialize(texts_of(docs).mapInArrow(pack, schema))
     merged = (
         windows.where("leftover")
@@ -168,9 +168,12 @@ def run_sequence_packing(spark: SparkSession, data_dir: str, **options) -> DataF
 
 
 def _pack_task(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast[str], end_id: int, rules: PackingRules
+    batches: Iterator[pa.RecordBatch],
+    encoder: tokenizing.SharedEncoder,
+    end_id: int,
+    rules: PackingRules,
 ) -> Iterator[pa.RecordBatch]:
-    encoder, packer = tokenizing.Encoder(tokenizer.value), _BestFit(rules)
+    packer = _BestFit(rules)
     sequence_ids = count(TaskContext.get().partitionId() << _SERIAL_BITS)
     for chunk in ragged.chunks(batches, size=tokenizing.CHUNK_BYTES):
         ids, bounds = encoder.encode(chunk["text"], end_id)

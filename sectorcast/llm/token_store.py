@@ -53,11 +53,11 @@ def write_token_store(
     system, path = _resolve(folder)
     if system.get_file_info(f"{path}/manifest").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds a token store")
-    tokenizer = tokenizing.share_tokenizer(spark, tokenizer_path)
-    vocabulary = max(tokenizing.highest_id(tokenizer.value), end_id) + 1
+    encoder = tokenizing.SharedEncoder(spark, tokenizer_path)
+    vocabulary = max(encoder.highest_id(), end_id) + 1
     narrow = np.min_scalar_type(vocabulary - 1)
     with Steps() as steps:
-        tokenize = partial(_tokenize, tokenizer=tokenizer, end_id=end_id, dtype=narrow)
+        tokenize = partial(_tokenize, encoder=encoder, end_id=end_id, dtype=narrow)
         tokens = texts_of(docs).mapInArrow(tokenize, "doc_id long, ids binary")
         tokens = steps.materialize(tokens, compression="zstd")
         by_rank = _ids_by_frequency(tokens, vocabulary, narrow)
@@ -101,9 +101,11 @@ def run_token_store(
 
 
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast[str], end_id: int, dtype: np.dtype
+    batches: Iterator[pa.RecordBatch],
+    encoder: tokenizing.SharedEncoder,
+    end_id: int,
+    dtype: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
-    encoder = tokenizing.Encoder(tokenizer.value)
     for chunk in ragged.chunks(batches, size=tokenizing.CHUNK_BYTES):
         ids, bounds = encoder.encode(chunk["text"], end_id)
         packed = ragged.to_binary(ids.astype(dtype), bounds)

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once in a task.
+"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once by a worker.
 
 Byte-pair tokenizers first split a text by a pattern and never merge across those splits. Cutting a
 text at places where the pattern is sure to split therefore changes no id, and the pieces repeat so
@@ -16,7 +16,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -26,7 +25,9 @@ TOKEN_ID = np.dtype("<u4")
 # Larger chunks repeat more of their pieces, which saves lookups in the cache.
 CHUNK_BYTES = 2 << 20
 
-_CACHED_PIECES = 500_000
+# A full cache takes about 150 MB.
+_CACHED_PIECES = 1_000_000
+_CACHED_PIECE_BYTES = 40
 
 # Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -74,14 +75,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a tokenizer's definition, whose size is fixed, to executors that may lack the file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+class SharedEncoder:
+    """A tokenizer file, whose size is fixed, broadcast to executors that may not have it.
 
+    A Python worker keeps its encoder inside its copy of the broadcast. The cache thus serves all of
+    the worker's tasks in a stage, and is freed with the broadcast.
+    """
 
-def highest_id(definition: str) -> int:
-    """The greatest id that a tokenizer can give."""
-    return max(Tokenizer.from_str(definition).get_vocab().values())
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        definition = Path(path).read_text(encoding="utf-8")
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def highest_id(self) -> int:
+        """The greatest id that the tokenizer can give."""
+        return max(Tokenizer.from_str(self._shared.value["definition"]).get_vocab().values())
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``Encoder.encode``."""
+        local = self._shared.value
+        if "encoder" not in local:
+            local["encoder"] = Encoder(local["definition"])
+        return local["encoder"].encode(texts, end_id)
 
 
 class Encoder:
@@ -107,15 +121,19 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._cache) > self._cached_pieces:
-            self._cache.clear()
+        # The pieces that turned up last are the rarest, so those make room.
+        while len(self._cache) > self._cached_pieces:
+            self._cache.popitem()
         data, offsets = ragged.from_binary(texts)
         cuts = _cut_points(data, offsets)
         pieces = ragged.to_binary(data, cuts).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._cache.get, distinct))
         for place in [place for place, ids in enumerate(found) if ids is None]:
-            found[place] = self._cache[distinct[place]] = self._encode_piece(distinct[place])
+            piece = distinct[place]
+            found[place] = self._encode_piece(piece)
+            if len(piece) <= _CACHED_PIECE_BYTES:
+                self._cache[piece] = found[place]
         packed = pa.array(found, pa.binary()).take(pieces.indices)
         ids, bounds = ragged.from_binary(packed, TOKEN_ID)
         return ids, bounds[np.searchsorted(cuts, offsets)]
