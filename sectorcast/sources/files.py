@@ -17,10 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The location in full, with the scheme of the file system that Spark takes it to be on."""
         system, path = self._open()
-        return system.makeQualified(path).toUri().toASCIIString()
+        return system.makeQualified(path).toString()
 
     def is_file(self) -> bool:
         system, path = self._open()
