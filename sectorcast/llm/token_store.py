@@ -12,17 +12,17 @@ next 65,280 two, and the ranks are written in ``stream_vbyte`` coding. A store i
 
 from __future__ import annotations
 
-import os
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from sectorcast.llm import ragged, stream_vbyte, tokenizing
 from sectorcast.llm.corpus import read_corpus, texts_of
 from sectorcast.parallel import spread
+from sectorcast.sources.files import Location
 from sectorcast.sources.scratch import Steps, scratch_folder
 
 SHARD_BYTES = 16 << 20
@@ -50,6 +51,7 @@ def write_token_store(
     tokens are ranked by id. No documents give a store without shards.
     """
     spark = docs.sparkSession
+    folder = Location(spark, folder).qualified()
     system, path = _resolve(folder)
     if system.get_file_info(f"{path}/manifest").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds a token store")
@@ -84,6 +86,7 @@ def write_token_store(
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` in the store, ``n_tokens`` and 32-bit ``ids``."""
+    folder = Location(spark, folder).qualified()
     shards = spread(spark.read.parquet(f"{folder}/manifest").select("file", "start"), "file")
     read = partial(_read_shards, folder=folder)
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
@@ -212,7 +215,9 @@ def read_shard(file: str, by_rank: np.ndarray, start: int = 0) -> Iterator[pa.Re
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
+    if ":/" not in location:
+        return LocalFileSystem(), location
+    return FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def _write_file(location: str, parts: list[bytes | np.ndarray]) -> None:

@@ -79,8 +79,10 @@ def test_a_store_is_never_overwritten_and_damage_is_noticed(spark, path, tmp_pat
 
 
 def test_no_documents_give_an_empty_store(spark, path, tmp_path):
-    token_store.write_token_store(documents(spark, []), str(tmp_path), path, 2)
-    assert token_store.read_token_store(spark, str(tmp_path)).isEmpty()
+    folder = tmp_path / "a 100% odd name"
+    token_store.write_token_store(documents(spark, []), str(folder), path, 2)
+    assert token_store.read_token_store(spark, str(folder)).isEmpty()
+    assert {entry.name for entry in folder.iterdir()} == {"manifest", "ranks.bin"}
 
 
 def test_the_job_lists_true_places_and_checksums(spark, sample_dir, path):
