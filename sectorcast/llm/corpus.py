@@ -41,6 +41,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def decodable(name: str = "text") -> Column:
+    """A text column under its own name, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and a ``text`` that is never null."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty())

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from sectorcast.llm import ragged
-from sectorcast.llm.corpus import look_up, read_corpus, text_or_empty
+from sectorcast.llm.corpus import decodable, look_up, read_corpus
 from sectorcast.llm.identifiers import HINT, KINDS, Span, canonical, find_adjacent, find_identifiers
 from sectorcast.llm.words import ALPHANUMERIC, Words, combine_counts
 from sectorcast.sources.scratch import Steps, materialize
@@ -58,7 +58,7 @@ class Policy:
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``word`` and greatest ``disclosure`` of every term that the policy would not leave."""
-    texts = docs.select(text_or_empty())
+    texts = docs.select(decodable()).fillna("")
     sight = partial(_sightings, context_words=policy.context_words)
     sightings = texts.mapInArrow(sight, "entity long, word binary, context long")
     pairs = sightings.groupBy("entity", "word").agg(
@@ -87,13 +87,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     first one's name. Spans refer to the original text: first the identifiers, then those that
     ``find_adjacent`` uncovers, then the revealing words as the kind ``term``.
 
-    A null text stays null and has no spans, and texts of any length are treated whole. Repeated
-    rows each get their row, with the same result. An entity that every document mentions carries no
-    information, so no term reveals it. No documents give no rows.
+    A null text stays null and has no spans, bytes that are not UTF-8 become U+FFFD, and texts of
+    any length are treated whole. Repeated rows each get their row, with the same result. An entity
+    that every document mentions carries no information, so no term reveals it. No documents give no
+    rows.
     """
     terms = revealing_terms(docs, policy)
     others = [docs[f"`{name}`"] for name in docs.columns if name.lower() != "text"]
-    rows = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.struct(*others).alias("row"), decodable())
     result = StructType([*rows.schema]).add("spans", from_arrow_type(_SPANS))
     screen = partial(_screen, suspicious=_TermFilter(terms), everywhere=policy.everywhere)
 

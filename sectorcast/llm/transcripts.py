@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sectorcast.llm import hmm, ragged
-from sectorcast.llm.corpus import text_or_empty
+from sectorcast.llm.corpus import decodable
 
 # The roles, with the speaker names that count for them even before any training.
 SPEAKERS = {
@@ -89,9 +89,8 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     Lines under a null or unknown role teach nothing. Without any rows the model knows just the
     usual speaker names, and that speakers take turns.
     """
-    partial_counts = labelled.select(text_or_empty("transcript"), "openings").mapInArrow(
-        _count_task, "cell long, n long"
-    )
+    examples = labelled.select(decodable("transcript"), "openings").dropna()
+    partial_counts = examples.mapInArrow(_count_task, "cell long, n long")
     cells, totals = partial_counts.groupBy("cell").sum("n").toArrow().columns
     counts = _prior_counts()
     counts.flat[cells.to_numpy()] += totals.to_numpy()
@@ -120,7 +119,7 @@ def parse_transcripts(
 
         return pa.array(map(described, texts), _PARSED, size=len(texts))
 
-    parsed = F.arrow_udf(parse, from_arrow_type(_PARSED))(F.col("transcript").cast("string"))
+    parsed = F.arrow_udf(parse, from_arrow_type(_PARSED))(decodable("transcript"))
     return transcripts.withColumn(into, parsed)
 
 
@@ -177,7 +176,7 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in ragged.chunks(batches, "transcript"):
         for row in chunk.to_pylist():
             numbers, _, features = _observe(_LINE_BREAK.split(row["transcript"]))
-            states = list(_labelled_states(numbers, row["openings"] or ()))
+            states = list(_labelled_states(numbers, row["openings"]))
             for rows, (previous, state) in zip(features, pairwise([_STATES, *states])):
                 if state is not None:
                     counts[rows, state] += 1

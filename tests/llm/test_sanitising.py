@@ -102,6 +102,11 @@ def test_documents_keep_their_columns_and_overlapping_identifiers_go_together(sp
     assert sanitising.sanitised_documents(docs.limit(0)).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_the_job(spark):
+    docs = spark.sql("SELECT 1L AS doc_id, concat(string(X'FF'), ' a@b.c') AS text, now() AS at")
+    assert rows_of(sanitising.sanitised_documents(docs).select("text")) == [("\ufffd [EMAIL]",)]
+
+
 def test_the_job_matches_the_plain_patterns(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
     found = {row.doc_id: row for row in sanitising.run_personal_data(spark, sample_dir).collect()}
