@@ -16,6 +16,7 @@ from sectorcast.sources.tables import table_path
 BROADCAST_BYTES = 8 << 20
 
 _SALTS = 1024
+_KEY_BYTES = 16
 
 Value = TypeVar("Value")
 
@@ -64,7 +65,7 @@ def text_digest() -> Column:
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``digest`` are not in ``rejected``.
 
-    Those are stored first, so that Spark knows their size and moves no text while they are few.
+    Those are broadcast if counted to be few. Beyond that, the documents are shuffled once.
     """
     return _matching(docs, materialize(rejected.select("doc_id", "digest").distinct()), "anti")
 
@@ -81,6 +82,8 @@ def once_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     digest = F.xxhash64(F.coalesce(F.col("docs.text").cast("string"), F.lit("")))
     same = [F.expr("docs.doc_id <=> keys.doc_id"), digest == F.col("keys.digest")]
+    if keys.count() * _KEY_BYTES <= BROADCAST_BYTES:
+        keys = F.broadcast(keys)
     return docs.alias("docs").join(keys.alias("keys"), same, how)
 
 

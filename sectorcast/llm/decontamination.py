@@ -13,7 +13,7 @@ The benchmark is broadcast in blocks of a checked size, and the corpus is read t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from math import ceil
 
@@ -24,13 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorcast.llm import ragged
-from sectorcast.llm.corpus import (
-    read_corpus,
-    text_digest,
-    text_or_empty,
-    texts_of,
-    without_documents,
-)
+from sectorcast.llm.corpus import read_corpus, text_digest, text_or_empty
 from sectorcast.llm.words import ALPHANUMERIC, PhraseHasher, Words
 from sectorcast.sources.scratch import materialize
 
@@ -39,8 +33,7 @@ SHINGLE_WORDS = 3
 BLOCK_BYTES = 8 << 20
 
 _CANDIDATES_AT_ONCE = 200_000
-_MATCHES = """doc_id long, digest long, n_words long,
-    spans array<struct<start: long, end: long>>, item_ids array<string>"""
+_MATCHES = "n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>"
 
 
 def find_contamination(
@@ -49,23 +42,29 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     min_percent: int = 5,
     block_bytes: int = BLOCK_BYTES,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
     """Say for every document which of its words repeat a ``benchmark`` (``item_id``, ``text``).
 
     Words are runs of letters, digits and non-ASCII characters, compared with A-Z in lower case. A
     window is ``window_words`` consecutive words of an item, or all of a shorter item. Returns
-    ``doc_id`` and ``digest``, ``n_words``, the ``spans`` of words inside any occurrence of a window
+    ``doc_id``, ``n_words``, the ``spans`` of words inside any occurrence of a window
     (ends exclusive), their size ``n_hit``, the sorted ``item_ids`` as text, and ``contaminated``:
     whether some words, and at least ``min_percent`` of all, are hit.
 
     Null and empty texts have no words, on either side. Texts of any length are searched whole.
     Repeated documents each get their row, repeated items count once, and an item without an id hits
-    words but is not listed. An empty benchmark leaves every document clean.
+    words but is not listed. An empty benchmark leaves every document clean. Columns ``carried``
+    along come back with each row.
     """
-    texts = texts_of(docs)
+    texts = docs.select("doc_id", text_digest(), text_or_empty(), *carried)
+    extra = texts.columns[3:]
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_or_empty())
-    by_block = [_join_block(texts, block, window_words) for block in _blocks(items, block_bytes)]
-    matches = by_block[0] if len(by_block) == 1 else _combine(list(map(materialize, by_block)))
+    first, *further = _blocks(items, block_bytes)
+    matches = _join_block(texts, first, window_words)
+    if further:
+        more = [_join_block(texts.drop(*extra), block, window_words) for block in further]
+        matches = _combine(list(map(materialize, [matches, *more])))
     n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
     return matches.withColumn("n_hit", n_hit).select(
         "doc_id",
@@ -74,14 +73,14 @@ def find_contamination(
         "spans",
         F.array_sort(F.array_compact(F.array_distinct("item_ids"))).alias("item_ids"),
         F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words").alias("contaminated"),
-        "digest",
+        *extra,
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are not contaminated."""
-    found = find_contamination(docs, benchmark, **options)
-    return without_documents(docs, found.where("contaminated"))
+    found = find_contamination(docs, benchmark, carried=[F.struct("*").alias("row")], **options)
+    return found.where("NOT contaminated").select("row.*")
 
 
 def run_benchmark_contamination(spark: SparkSession, data_dir: str, **options: int) -> DataFrame:
@@ -223,7 +222,7 @@ def _join_block(texts: DataFrame, items: DataFrame, window_words: int) -> DataFr
     counts = texts.select("text").mapInArrow(count, "shingle long, n long")
     counts = share(counts.groupBy("shingle").agg(F.sum("n").alias("n")).toArrow())
     match = partial(_match, block=block, counts=counts, window_words=window_words)
-    return texts.select("*", text_digest()).mapInArrow(match, _MATCHES)
+    return texts.mapInArrow(match, f"{texts.drop('text').schema.toDDL()}, {_MATCHES}")
 
 
 def _count_shingles(
@@ -254,8 +253,7 @@ def _match(
         text, first, window = index.search(words)
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
-                "digest": chunk["digest"],
+                **{name: chunk[name] for name in chunk.schema.names if name != "text"},
                 "n_words": words.counts,
                 "spans": _merged_spans(words, text, first, first + windows.length[window]),
                 "item_ids": _items_by_text(windows, text, window, len(chunk)),

@@ -7,18 +7,12 @@ their group. Everything is built from SQL functions, and no text is ever shuffle
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorcast.llm.corpus import (
-    look_up,
-    read_corpus,
-    text_digest,
-    text_or_empty,
-    without_documents,
-)
+from sectorcast.llm.corpus import look_up, read_corpus, text_digest, text_or_empty
 from sectorcast.llm.robust_covariance import (
     chi_square_quantile,
     fit_robust_covariance,
@@ -41,14 +35,14 @@ _FEATURES = {
 _BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, carried: Sequence[Column] = ()) -> DataFrame:
     """Count words, their characters, symbols, capitals, marks, lines and repetitions in each text.
 
     A duplicate line has a word and equals an earlier line. A repeated word lies in a run of eight
     that occurs at least twice in its text.
     """
     blank = r"\x20\x09-\x0D"
-    split = docs.select("doc_id", "lang", "source", text_or_empty()).withColumns(
+    split = docs.select("doc_id", "lang", "source", text_or_empty(), *carried).withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(f"[^{blank}]+"), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{blank}]")),
@@ -69,7 +63,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(F.col("words"), REPEAT_WINDOW),
     }
     columns = [count.cast("long").alias(name) for name, count in counts.items()]
-    return split.select("doc_id", "lang", "source", text_digest(), *columns)
+    return split.select("*", text_digest(), *columns).drop("text", "words", "lines")
 
 
 def judge_quality(
@@ -79,6 +73,7 @@ def judge_quality(
     tail_probability: float = 1e-5,
     min_group: int = 100,
     steady_words: int = 60,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
     """Give each row its counts, ``base_failed``, squared ``distance`` and the verdict ``kept``.
 
@@ -90,11 +85,13 @@ def judge_quality(
     A group is a ``lang`` and ``source``, null being a value like any other. One with fewer than
     ``min_group`` distinct texts borrows the estimate of its language, or else of the whole corpus.
     Copies count once in an estimate, and each gets its own row and the same verdict. Null texts are
-    empty, texts of any length count whole, and no documents give no rows.
+    empty, texts of any length count whole, and no documents give no rows. Columns ``carried`` along
+    come back with each row, which spares joining the verdicts to the texts.
     """
     too_short = F.col("n_words") < max(min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    counted = materialize(text_statistics(docs)).withColumn("base_failed", too_short | repetitive)
+    counted = materialize(text_statistics(docs, carried))
+    counted = counted.withColumn("base_failed", too_short | repetitive)
     scopes = [F.struct("lang", "source"), F.struct("lang", F.lit("any").alias("scope"))]
     described = counted.withColumns(
         {
@@ -117,17 +114,19 @@ def judge_quality(
     measured = look_up(placed, estimates, ["group"], "doc_id").withColumn("distance", distance)
     limit = chi_square_quantile(1 - tail_probability, len(_FEATURES))
     kept = (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept")
-    return measured.select("doc_id", *_BASE_COLUMNS, "base_failed", kept, "distance", "digest")
+    extra = docs.select(*carried).columns
+    return measured.select("doc_id", *_BASE_COLUMNS, "base_failed", kept, "distance", *extra)
 
 
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
-    return without_documents(docs, judge_quality(docs, **options).where("NOT kept"))
+    judged = judge_quality(docs, carried=[F.struct("*").alias("row")], **options)
+    return judged.where("kept").select("row.*")
 
 
 def run_quality_outliers(spark: SparkSession, data_dir: str, **options: float) -> DataFrame:
     """Judge every document by its statistics, against those of its language and source."""
-    return judge_quality(read_corpus(spark, data_dir), **options).drop("digest")
+    return judge_quality(read_corpus(spark, data_dir), **options)
 
 
 def _reference_groups(points: DataFrame, min_group: int) -> DataFrame:

@@ -58,7 +58,7 @@ def test_matches_brute_force_in_one_block_or_several(spark, block_bytes):
     found = decontamination.find_contamination(
         documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes
     )
-    assert_same_rows(found.drop("spans", "digest"), list(brute_force(rows, items)))
+    assert_same_rows(found.drop("spans"), list(brute_force(rows, items)))
 
 
 def test_a_twentieth_is_contaminated_and_less_is_not(spark):
@@ -77,7 +77,7 @@ def test_a_twentieth_is_contaminated_and_less_is_not(spark):
 def test_empty_tables(spark):
     find, items = decontamination.find_contamination, benchmark(spark, [(1, "one")])
     assert find(documents(spark, []), items).isEmpty()
-    unopposed = find(documents(spark, ["one"]), items.limit(0)).drop("digest")
+    unopposed = find(documents(spark, ["one"]), items.limit(0))
     assert rows_of(unopposed) == [(0, 1, 0, [], [], False)]
 
 

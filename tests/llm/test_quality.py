@@ -42,7 +42,7 @@ def test_base_counts_match_plain_counting_without_python_in_the_plan(spark):
     docs = documents(spark, rows)
     judged = quality_rules.judge_quality(docs)
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in rows]
-    assert_same_rows(judged.drop("kept", "distance", "digest"), expected)
+    assert_same_rows(judged.drop("kept", "distance"), expected)
     assert [plain_counts(text)[-1] for text in texts[:4]] == [True, False, True, False]
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
     plans = plan_of(quality_rules.text_statistics(docs)) + plan_of(judged)
