@@ -53,7 +53,7 @@ class PackingRules:
     capacity: int = 2048
     open_windows: int = 128
     max_padding: int = 8
-    merged_tasks: int = 64
+    merged_tasks: int = 16
 
     def __post_init__(self) -> None:
         if min(self.capacity, self.open_windows, self.merged_tasks) < 1 or self.max_padding < 0:
