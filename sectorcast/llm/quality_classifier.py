@@ -61,7 +61,7 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def fit_discriminant(
-    examples: DataFrame, pooling: float = 0.3, shrinkage: float = 0.1
+    examples: DataFrame, pooling: float = 0.3, shrinkage: float = 0.01
 ) -> Discriminant:
     """Fit on the ``FEATURES`` of all rows whose ``label`` is 0 or 1.
 
