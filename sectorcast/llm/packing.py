@@ -39,6 +39,8 @@ _WINDOWS = pa.schema(
 # A sequence id is its task's number followed by a serial number, in which merged ones come last.
 _SERIAL_BITS = 32
 _FIRST_MERGED = 1 << (_SERIAL_BITS - 1)
+# Packing tends to run last, beside executors whose heaps earlier stages have filled.
+_CACHED_PIECES = 200_000
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ def pack_sequences(
     Rows with null or repeated ids are packed like any other. Of equally good windows the one that
     has waited longest is taken. No documents give no sequences.
     """
-    encoder = tokenizing.SharedEncoder(docs.sparkSession, tokenizer_path)
+    encoder = tokenizing.SharedEncoder(docs.sparkSession, tokenizer_path, _CACHED_PIECES)
     schema = from_arrow_schema(_WINDOWS)
     pack = partial(_pack_task, encoder=encoder, end_id=end_id, rules=rules)
     windows = materialize(texts_of(docs).mapInArrow(pack, schema))
@@ -175,7 +177,7 @@ def _pack_task(
 ) -> Iterator[pa.RecordBatch]:
     packer = _BestFit(rules)
     sequence_ids = count(TaskContext.get().partitionId() << _SERIAL_BITS)
-    for chunk in ragged.chunks(batches, size=tokenizing.CHUNK_BYTES):
+    for chunk in ragged.chunks(batches):
         ids, bounds = encoder.encode(chunk["text"], end_id)
         documents = zip(chunk["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]))
         closed = packer.pack(_Piece(doc_id, len(own), 0, own) for doc_id, own in documents)

@@ -60,6 +60,8 @@ def chunks(
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size):
             yield batch[rows]
+        # Arrow would keep freed memory for as long as the worker lives, also while it is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def from_binary(values: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ TOKEN_ID = np.dtype("<u4")
 # Larger chunks repeat more of their pieces, which saves lookups in the cache.
 CHUNK_BYTES = 2 << 20
 
-# A full cache takes about 150 MB.
+# A piece takes about 150 bytes of cache.
 _CACHED_PIECES = 1_000_000
 _CACHED_PIECE_BYTES = 40
 
@@ -82,7 +82,8 @@ class SharedEncoder:
     the worker's tasks in a stage, and is freed with the broadcast.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, cached_pieces: int = _CACHED_PIECES) -> None:
+        self._cached_pieces = cached_pieces
         definition = Path(path).read_text(encoding="utf-8")
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -94,7 +95,7 @@ class SharedEncoder:
         """As ``Encoder.encode``."""
         local = self._shared.value
         if "encoder" not in local:
-            local["encoder"] = Encoder(local["definition"])
+            local["encoder"] = Encoder(local["definition"], self._cached_pieces)
         return local["encoder"].encode(texts, end_id)
 
 
