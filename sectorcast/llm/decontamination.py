@@ -20,13 +20,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorcast.llm import ragged
 from sectorcast.llm.corpus import read_corpus, text_digest, text_or_empty
 from sectorcast.llm.words import ALPHANUMERIC, PhraseHasher, Words
-from sectorcast.sources.scratch import materialize
+from sectorcast.sources.scratch import Steps, materialize
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -63,8 +63,7 @@ def find_contamination(
     first, *further = _blocks(items, block_bytes)
     matches = _join_block(texts, first, window_words)
     if further:
-        more = [_join_block(texts.drop(*extra), block, window_words) for block in further]
-        matches = _combine(list(map(materialize, [matches, *more])))
+        matches = _with_hits(matches, _hits_in(texts.drop(*extra), further, window_words))
     n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
     return matches.withColumn("n_hit", n_hit).select(
         "doc_id",
@@ -285,12 +284,32 @@ def _items_by_text(windows: _Windows, text: np.ndarray, window: np.ndarray, coun
     return ragged.to_lists(windows.item_ids.take(item), text, count)
 
 
-def _combine(by_block: list[DataFrame]) -> DataFrame:
-    """Merge what several blocks found. The text's digest tells apart rows that share an id."""
-    hits = reduce(DataFrame.unionByName, by_block).where("size(spans) > 0")
-    merged = F.expr(
+def _row_key() -> Column:
+    """The text's digest tells apart rows that share an id."""
+    return F.struct("doc_id", "digest").alias("row_key")
+
+
+def _hits_in(texts: DataFrame, blocks: list[DataFrame], window_words: int) -> DataFrame:
+    """A stored table of ``more_spans`` and ``more_items`` for just the rows that the blocks hit."""
+    with Steps() as steps:
+        hits = [
+            steps.materialize(_join_block(texts, block, window_words).where("size(spans) > 0"))
+            for block in blocks
+        ]
+        by_row = reduce(DataFrame.unionByName, hits).groupBy(_row_key())
+        return materialize(
+            by_row.agg(
+                F.flatten(F.collect_set("spans")).alias("more_spans"),
+                F.flatten(F.collect_set("item_ids")).alias("more_items"),
+            )
+        )
+
+
+def _with_hits(matches: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add what further blocks found. Spark broadcasts ``hits`` while its stored size allows."""
+    spans = F.expr(
         """aggregate(
-             array_sort(flatten(collect_set(spans))),
+             array_sort(concat(spans, coalesce(more_spans, array()))),
              CAST(array() AS array<struct<start: long, end: long>>),
              (done, next) -> CASE
                WHEN next.start <= try_element_at(done, -1).end THEN array_append(
@@ -299,9 +318,6 @@ def _combine(by_block: list[DataFrame]) -> DataFrame:
                               'end', greatest(element_at(done, -1).end, next.end)))
                ELSE array_append(done, next) END)"""
     )
-    key = F.struct("doc_id", "digest").alias("key")
-    found = hits.groupBy(key).agg(
-        merged.alias("spans"), F.flatten(F.collect_set("item_ids")).alias("item_ids")
-    )
-    everyone = by_block[0].select(key, "doc_id", "n_words").join(found, "key", "left")
-    return everyone.withColumns({name: F.coalesce(name, F.array()) for name in found.columns[1:]})
+    item_ids = F.expr("concat(item_ids, coalesce(more_items, array()))")
+    joined = matches.select("*", _row_key()).join(hits, "row_key", "left")
+    return joined.withColumns({"spans": spans, "item_ids": item_ids})

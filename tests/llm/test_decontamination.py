@@ -74,6 +74,14 @@ def test_a_twentieth_is_contaminated_and_less_is_not(spark):
     assert_same_rows(kept.select("text"), [("clean",), (None,)])
 
 
+def test_filtering_against_several_blocks_keeps_all_columns(spark):
+    items = [(n, prose(f"item {n}", 20)) for n in range(3)]
+    clean = [(7, prose("clean", 40)), (7, prose("clean", 40)), (None, None)]
+    docs = documents(spark, items + clean)
+    kept = decontamination.drop_contaminated(docs, benchmark(spark, items), block_bytes=400)
+    assert_same_rows(kept, documents(spark, clean))
+
+
 def test_empty_tables(spark):
     find, items = decontamination.find_contamination, benchmark(spark, [(1, "one")])
     assert find(documents(spark, []), items).isEmpty()
