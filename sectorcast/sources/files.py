@@ -26,6 +26,11 @@ class Location:
         system, path = self._open()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         system, path = self._open()

@@ -196,14 +196,30 @@ class Release(Snapshot):
     def append(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
         """Add rows by column name, in the table's types, and return the added rows as read back.
 
-        Columns left out are null. A partition that has gathered many appends is merged into one.
+        Columns left out are null. Where a partition has gathered many appends, the small ones are
+        merged and the large ones keep their files.
         """
         added = self.replace_partitions(table, rows, by, partitions=())
-        pieces = Counter(map(_partition_of, self._tables[table].folders))
-        if scattered := {name for name, count in pieces.items() if count > MAX_APPENDS}:
-            self.replace_partitions(table, self.read(table, scattered), by, scattered)
+        folders = self._tables[table].folders
+        small = set()
+        for partition, count in Counter(map(_partition_of, folders)).items():
+            if count > MAX_APPENDS:
+                small |= self._small_ones([f for f in folders if _partition_of(f) == partition])
+        if small:
+            merged = self._scan(table, [(self._root / folder).path for folder in sorted(small)])
+            self._store(table, merged, by, [folder for folder in folders if folder not in small])
         return added
 
+    def _small_ones(self, folders: list[str]) -> set[str]:
+        """The folders left once each that outweighs all smaller ones together is set aside.
+
+        Each merge thus at least doubles the piece that a row lies in, so few merges touch it.
+        """
+        sized = sorted(((self._root / folder).size(), folder) for folder in folders)
+        while sized and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+            sized.pop()
+        return {folder for _, folder in sized}
+
     def _store(
         self, table: str, rows: DataFrame, by: Partitioning | None, kept: list[str]
     ) -> DataFrame:

@@ -121,6 +121,18 @@ def test_many_appends_are_merged_without_changing_the_rows(spark, warehouse, mon
     assert len(warehouse.snapshot().paths("t")) == 2
 
 
+def test_merging_small_appends_leaves_a_large_piece_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("sectorcast.sources.warehouse.MAX_APPENDS", 3)
+    warehouse.replace("t", spark.range(50_000))
+    [large] = warehouse.snapshot().paths("t")
+    with warehouse.release() as release:
+        for _ in range(3):
+            release.append("t", spark.range(1))
+    paths = warehouse.snapshot().paths("t")
+    assert len(paths) == 2 and large in paths
+    assert warehouse.read("t").count() == 50_003
+
+
 def test_a_table_cannot_be_extended_under_another_partitioning(spark, warehouse):
     warehouse.replace("t", days(spark, "2024-01-05"), BY_MONTH)
     with pytest.raises(ValueError, match="valid_month"), warehouse.release() as release:
