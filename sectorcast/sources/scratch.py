@@ -5,6 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from sectorcast.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_enclosing_steps: ContextVar[Steps | None] = ContextVar("enclosing_steps", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder inside the one that ``spark.checkpoint.dir`` names."""
@@ -24,11 +29,25 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the true size
     of the result, so that later joins broadcast it only if it really is small. The table stays, as
-    a lazy result may read it at any time; ``Steps`` is for those that no result reads.
+    a lazy result may read it at any time; ``Steps`` is for those that no result reads, and
+    ``freeing_scratch`` for callers that store the result themselves.
     """
+    if steps := _enclosing_steps.get():
+        return steps.materialize(frame)
     return _stored(frame, scratch_folder(frame.sparkSession, "step"))
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """On leaving the block, free what this thread has written in it through ``materialize``."""
+    with Steps() as steps:
+        outer = _enclosing_steps.set(steps)
+        try:
+            yield
+        finally:
+            _enclosing_steps.reset(outer)
+
+
 class Steps:
     """Scratch tables that a job needs only for a while. Leaving the ``with`` block frees them."""
 
