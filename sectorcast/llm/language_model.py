@@ -28,7 +28,9 @@ from sectorcast.sources.scratch import Steps, materialize
 
 _CLASSES = 4096
 _END = _CLASSES
-_LISTED_WORD_BYTES = 48
+# A long word, such as an address in a shared footer, takes several of the lexicon's slots.
+_SLOT_BYTES = 48
+_LISTED_WORD_BYTES = 4096
 _SEGMENT_TOKENS = 128
 _TRAINING_CHUNK_BYTES = 256 << 10
 # The forward recursion takes a step per token of its longest text, so it wants many texts at once.
@@ -105,7 +107,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score = partial(_score_task, lexicon=share(model.lexicon), chain=share(model.chain))
     scored = texts_of(docs).mapInArrow(score, _PARTIAL_SCORES)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    # Common words never get here, and each document names a word once, so no key is hot.
+    # The commonest words are listed and never get here, and each document names a word only once.
     tail = scored.select("row", F.inline("unlisted")).join(model.vocabulary, "word")
     tail = tail.groupBy("row").agg(
         F.sum("n").alias("tail_known"), F.expr("sum(n * log10(count + 1))").alias("tail_counts")
@@ -146,8 +148,9 @@ def _lexicon(vocabulary: DataFrame, n_documents: int, own_symbols: int, listed:
     """Pick the commonest words by thresholds from a histogram, so that nothing is sorted."""
     short = F.length("word") <= _LISTED_WORD_BYTES
     histogram = vocabulary.where(short).groupBy(F.floor(16 * F.log2("count")))
-    histogram = sorted(histogram.agg(F.min("count"), F.count("*")).collect(), reverse=True)
-    sizes = np.cumsum([words for *_, words in histogram])
+    slots = F.sum(F.ceil(F.length("word") / _SLOT_BYTES))
+    histogram = sorted(histogram.agg(F.min("count"), slots).collect(), reverse=True)
+    sizes = np.cumsum([taken for *_, taken in histogram])
 
     def threshold(limit: int) -> int:
         fitting = [lowest for (_, lowest, _), size in zip(histogram, sizes) if size <= limit]

@@ -107,6 +107,15 @@ def test_scores_are_exact_probabilities_also_through_the_joined_tail(spark):
     assert_same_rows(language_model.score_documents(documents(spark, rows), model), expected)
 
 
+def test_a_long_word_that_all_documents_share_stays_out_of_the_join(spark):
+    footer = "x://made-up.example/" + "terms/" * 20
+    docs = documents(spark, [f"{prose(seed, 20)} {footer}" for seed in range(30)])
+    model = language_model.train_language_model(docs, iterations=0, own_symbols=5, listed_words=9)
+    listed = model.lexicon.words.to_pylist()
+    # At 140 bytes it takes three of the nine slots.
+    assert footer.encode() in listed and len(listed) <= 7
+
+
 def test_empty_tables(spark):
     model = language_model.train_language_model(documents(spark, []), iterations=1)
     assert language_model.score_documents(documents(spark, []), model).isEmpty()
