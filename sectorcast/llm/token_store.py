@@ -39,6 +39,7 @@ _MAGIC = b"TOKSVB01"
 # Magic, number of documents, and the CRC-32 of all that follows the header.
 _HEADER = "<8sQQ"
 _DECODED_TOKENS = 1 << 18
+_RANGE_KEY_BYTES = 32
 
 
 def write_token_store(
@@ -72,9 +73,10 @@ def write_token_store(
             "doc_id long, n_tokens long, control binary, data binary",
         )
         # Range partitioning reads its input twice, so the coding is stored rather than repeated.
+        # The first coded bytes share out the texts of a crowded id, such as null, in their order.
         shards = (
             steps.advance(tokens, coded)
-            .repartitionByRange("doc_id")
+            .repartitionByRange("doc_id", F.substring("data", 1, _RANGE_KEY_BYTES))
             .sortWithinPartitions("doc_id", "data", "control")
             .mapInArrow(
                 partial(_write_shards, folder=folder, shard_bytes=shard_bytes),

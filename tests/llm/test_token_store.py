@@ -65,6 +65,19 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, path, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.glob("*.svb")) < 1.5 * counts.total()
 
 
+def test_the_texts_of_one_id_are_written_by_several_tasks_in_the_same_order(spark, path, tmp_path):
+    def stored_by(tasks):
+        session, folder = spark.newSession(), tmp_path / str(tasks)
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        docs = documents(session, [(None, prose(seed, 30)) for seed in range(40)])
+        token_store.write_token_store(docs, str(folder), path, 2)
+        assert len(list(folder.glob("*.svb"))) == tasks
+        return token_store.read_token_store(spark, str(folder)).orderBy("start").collect()
+
+    assert stored_by(4) == stored_by(1)
+
+
 def test_a_store_is_never_overwritten_and_damage_is_noticed(spark, path, tmp_path):
     arguments = documents(spark, ["some text"]), str(tmp_path), path, 70_000
     token_store.write_token_store(*arguments)
