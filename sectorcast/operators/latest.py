@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +26,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
     """
     if len(ranking) == 1:
         return rows.groupBy(*keys).agg(F.max(ranking[0]).alias(ranking[0]))
-    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, ranking))
-    ranked = rows.select(*keys, *ranking, F.row_number().over(greatest_first).alias("_place"))
-    return ranked.where("_place = 1").drop("_place")
+    greatest_first = ", ".join(f"{name} DESC" for name in ranking)
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {greatest_first})"
+    return rows.selectExpr(*keys, *ranking, f"{place} AS _place").where("_place = 1").drop("_place")
 
 
 def ranking_for(feed: StructType, columns: Sequence[str]) -> list[str]:
@@ -50,7 +50,7 @@ def newest(
 ) -> DataFrame:
     """Per key, ``columns`` of the newest row of a feed."""
     ranking = [name for name in ranking_for(feed, columns) if name not in keys]
-    return greatest_per_key(rows, keys, ranking).select(*keys, *columns)
+    return greatest_per_key(rows, keys, ranking).selectExpr(*keys, *columns)
 
 
 def current_daily(daily: DataFrame, *columns: str) -> DataFrame:

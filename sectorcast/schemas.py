@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -146,18 +145,17 @@ def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """
     present = {field.name: field.dataType for field in frame.schema}
 
-    def column(field: T.StructField) -> Column | str:
-        name, kind = field.name, field.dataType
-        if name not in present:
-            return F.lit(None).cast(kind).alias(name)
-        if present[name] == kind:
+    def column(field: T.StructField) -> str:
+        name, kind = f"`{field.name}`", field.dataType.simpleString()
+        if field.name not in present:
+            return f"CAST(NULL AS {kind}) AS {name}"
+        if present[field.name] == field.dataType:
             return name
-        value = F.col(name)
-        problem = F.concat(F.lit(f"{name} does not fit {kind.simpleString()}: "), value.cast(TEXT))
-        checked = F.coalesce(value.try_cast(kind), F.raise_error(problem))
-        return F.when(value.isNotNull(), checked).alias(name)
+        problem = f"concat('{field.name} does not fit {kind}: ', string({name}))"
+        checked = f"coalesce(try_cast({name} AS {kind}), raise_error({problem}))"
+        return f"CASE WHEN {name} IS NOT NULL THEN {checked} END AS {name}"
 
-    return frame.select(*map(column, schema))
+    return frame.selectExpr(*map(column, schema))
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

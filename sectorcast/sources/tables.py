@@ -49,7 +49,9 @@ def read_source(spark: SparkSession, source: Source, schema: StructType) -> Data
     if missing:
         raise MissingColumns(f"the source lacks the columns {', '.join(missing)}")
     declared = schemas.as_delivered(schema) if schemas.DELIVERED_AT.name in present else schema
-    return frame.select(*[_as_declared(present[field.name], field) for field in declared])
+    columns = [_as_declared(present[field.name], field) for field in declared]
+    only_names = all(isinstance(column, str) for column in columns)
+    return frame.selectExpr(columns) if only_names else frame.select(columns)
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -110,9 +110,9 @@ def members_in_one_scan(
     """The members of several dimensions, from one grouping-sets pass that ``store`` keeps."""
     drawn = daily.selectExpr([column for dimension in dimensions for column in dimension.drawn])
     sets = [list(dimension.drawn_from) for dimension in dimensions]
-    marks = [(F.grouping(columns[0]) == 0).alias(d.name) for d, columns in zip(dimensions, sets)]
+    marks = [F.expr(f"grouping({names[0]}) = 0 AS {d.name}") for d, names in zip(dimensions, sets)]
     found = store(drawn.groupingSets(sets, *drawn.columns).agg(*marks))
-    return [d.derive(found.where(d.name).select(*d.drawn_from)) for d in dimensions]
+    return [d.derive(found.where(d.name).selectExpr(*d.drawn_from)) for d in dimensions]
 
 
 def store_dimension(warehouse: Warehouse, dimension: Dimension, daily: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from sectorcast import schemas
 from sectorcast.functions.clock import date_key, season
-from sectorcast.functions.wind import compass_point, wind_category
+from sectorcast.functions.wind import compass_point_sql, wind_category_sql
 from sectorcast.operators.latest import SECTOR_DAY, newest, ranking_for
 from sectorcast.operators.skew import sliced_join
 from sectorcast.operators.stacking import TIMES_OF_DAY, WIND_COLUMNS
@@ -113,7 +113,7 @@ def forecast_view(star: Mapping[str, DataFrame]) -> DataFrame:
         # Keys are unique already. Saying so lets Catalyst drop the joins that a query ignores.
         members = role.view_of(star[role.dimension.name]).dropDuplicates([role.foreign_key])
         rows = rows.join(members, role.foreign_key, "left")
-    return rows.select(VIEW_COLUMNS)
+    return rows.selectExpr(VIEW_COLUMNS)
 
 
 def live_forecast_view(daily: DataFrame, hourly: DataFrame | None = None) -> DataFrame:
@@ -152,8 +152,12 @@ def labelled_forecasts(daily: DataFrame, hourly: DataFrame | None = None) -> Dat
         "significant_weather_night": "weather_code_midnight",
     }
     rows = rows.toDF(*[names.get(name, name.replace("_approx_local", "")) for name in rows.columns])
-    return rows.select(
-        "*",
-        *[compass_point(f"wind_direction_{t}").alias(f"wind_compass_{t}") for t in TIMES_OF_DAY],
-        *[wind_category(f"wind_speed_{t}").alias(f"wind_category_{t}") for t in TIMES_OF_DAY],
-    )
+    winds = [
+        f"{rule} AS wind_{label}_{time}"
+        for time in TIMES_OF_DAY
+        for label, rule in [
+            ("compass", compass_point_sql(f"double(wind_direction_{time})")),
+            ("category", wind_category_sql(f"wind_speed_{time}")),
+        ]
+    ]
+    return rows.selectExpr("*", *winds)
