@@ -6,6 +6,9 @@ all probabilities taken as shares of all documents. The ratio of the two is the
 for a name that only ever stands beside one address, and about 0 for an everyday word. See Sánchez
 and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization" (2016).
 
+Every pair is scored, however seldom it was seen. As few sightings overstate ``p(e | t)``, that
+share is also smoothed towards ``p(e)``, and a term is revealing if its disclosure stands up to that.
+
 Only counts are shuffled, and the few texts that may hold a revealing term.
 """
 
@@ -42,15 +45,16 @@ _MAX_FILTER_BITS = 26
 class Policy:
     """What counts as revealing, and what is done about it.
 
-    A term is near an entity within ``context_words`` on either side. It must have been so in
-    ``min_contexts`` different surroundings, since copies of one passage are no evidence. From a
-    disclosure of ``generalise_from`` it becomes [NAME], [NUMBER] or [WORD], and from
-    ``remove_from`` it is deleted. Only texts with an identifier are touched, unless ``everywhere``
-    is set.
+    A term is near an entity within ``context_words`` on either side.
+    A term is revealing if its disclosure reaches ``generalise_from``, both as observed and with
+    ``prior_documents`` imagined ones in which it meets the entity only by chance. Texts that share
+    a passage each weigh against those, and exact copies of a text weigh as one. A revealing term
+    becomes [NAME], [NUMBER] or [WORD], and from an observed ``remove_from`` it is deleted. Only
+    texts with an identifier are touched, unless ``everywhere`` is set.
     """
 
     context_words: int = 8
-    min_contexts: int = 3
+    prior_documents: float = 2.0
     generalise_from: float = 0.8
     remove_from: float = 0.99
     everywhere: bool = False
@@ -60,23 +64,24 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``word`` and greatest ``disclosure`` of every term that the policy would not leave."""
     texts = docs.select(decodable()).fillna("")
     sight = partial(_sightings, context_words=policy.context_words)
-    sightings = texts.mapInArrow(sight, "entity long, word binary, context long")
+    sightings = texts.mapInArrow(sight, "entity long, word binary, digest long")
     pairs = sightings.groupBy("entity", "word").agg(
-        F.count("*").alias("together"), F.count_distinct("context").alias("contexts")
+        F.count("*").alias("together"), F.count_distinct("digest").alias("pair_texts")
     )
     with Steps() as steps:
-        pairs = steps.materialize(pairs.where(F.col("contexts") >= policy.min_contexts))
-        entities = pairs.where("word IS NULL").selectExpr("entity", "together AS with_entity")
+        pairs = steps.materialize(pairs)
+        entities = pairs.where("word IS NULL").selectExpr(
+            "entity", "together AS with_entity", "pair_texts AS entity_texts"
+        )
         pairs = pairs.where("word IS NOT NULL")
         count = partial(_count_documents, wanted=_TermFilter(pairs))
         terms = texts.mapInArrow(count, "word binary, count long")
         terms = steps.materialize(terms.groupBy("word").agg(F.sum("count").alias("with_term")))
 
         pairs = look_up(look_up(pairs, entities, ["entity"], "word"), terms, ["word"], "entity")
-        information = F.ln(F.lit(texts.count()) / F.col("with_entity"))
-        disclosed = information + F.ln(F.col("together") / F.col("with_term"))
-        rated = pairs.select("word", F.try_divide(disclosed, information).alias("disclosure"))
-        rated = rated.where(F.col("disclosure") >= policy.generalise_from)
+        total, together = texts.count(), F.col("together")
+        rated = pairs.where(_reveals(together, F.col("pair_texts"), total, policy))
+        rated = rated.select("word", _observed(together, total).alias("disclosure"))
         return materialize(rated.groupBy("word").agg(F.max("disclosure").alias("disclosure")))
 
 
@@ -159,6 +164,24 @@ class _TermFilter:
         return (bitmap[slots >> 6] >> (slots & 63) & 1).astype(bool)
 
 
+def _disclosure(given_term: Column, overall: Column) -> Column:
+    """From ``p(e | t)`` and ``p(e)``; null for an entity that carries no information."""
+    return 1 - F.try_divide(F.ln(given_term), F.ln(overall))
+
+
+def _observed(together: Column, total: int) -> Column:
+    return _disclosure(together / F.col("with_term"), F.col("with_entity") / total)
+
+
+def _reveals(together: Column, pair_texts: Column, total: int, policy: Policy) -> Column:
+    """The verdict on a pair in ``together`` documents, which have ``pair_texts`` distinct texts."""
+    chance, prior = F.col("entity_texts") / total, policy.prior_documents
+    term_texts = F.col("with_term") * (pair_texts / together)
+    smoothed = _disclosure((pair_texts + prior * chance) / (term_texts + prior), chance)
+    threshold = policy.generalise_from
+    return (_observed(together, total) >= threshold) & (smoothed >= threshold)
+
+
 def _terms(text: str) -> list[bytes]:
     return text.encode().translate(ALPHANUMERIC).split()
 
@@ -174,32 +197,31 @@ def _with_identifiers(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
 def _sightings(batches: Iterator[pa.RecordBatch], context_words: int) -> Iterator[pa.RecordBatch]:
     """Once per document: each entity with a null word, and with every word near it."""
     for chunk in ragged.chunks(batches):
-        entities, words, contexts = [], [], []
+        entities, words, digests = [], [], []
         for _, text, spans in _with_identifiers(chunk["text"]):
-            for (entity, word), context in _neighbours(text, spans, context_words).items():
+            digest = xxhash.xxh64_intdigest(text.encode())
+            for entity, word in _neighbours(text, spans, context_words):
                 entities.append(entity)
                 words.append(word)
-                contexts.append(context)
-        entity, context = (np.array(h, np.uint64).view(np.int64) for h in (entities, contexts))
+                digests.append(digest)
+        entity, digest = (np.array(h, np.uint64).view(np.int64) for h in (entities, digests))
         word = pa.array(words, pa.binary())
-        yield pa.record_batch({"entity": entity, "word": word, "context": context})
+        yield pa.record_batch({"entity": entity, "word": word, "digest": digest})
 
 
-def _neighbours(text: str, spans: list[Span], reach: int) -> dict[tuple[int, bytes | None], int]:
-    """For each entity and word near it, a hash of the first surroundings in which they meet."""
+def _neighbours(text: str, spans: list[Span], reach: int) -> set[tuple[int, bytes | None]]:
+    """Each entity with a null word, and with the words near any of its mentions."""
     words, mentions, cursor = [], [], 0
     for span in sorted(spans, key=lambda span: span.start):
         words += _terms(text[cursor : span.start])
         mentions.append((xxhash.xxh64_intdigest(canonical(text, span).encode()), len(words)))
         cursor = max(cursor, span.end)
     words += _terms(text[cursor:])
-    met = {}
-    for entity, place in mentions:
-        around = words[max(place - reach, 0) : place + reach]
-        context = xxhash.xxh64_intdigest(b" ".join(around))
-        for word in (None, *around):
-            met.setdefault((entity, word), context)
-    return met
+    return {
+        (entity, word)
+        for entity, place in mentions
+        for word in (None, *words[max(place - reach, 0) : place + reach])
+    }
 
 
 def _count_documents(

@@ -90,6 +90,26 @@ def test_revealing_terms_go_and_clean_documents_stay(spark, corpus, everywhere):
     assert len(rows) == len(corpus) and all(row[:2] in corpus for row in rows if not row[2])
 
 
+def revealed(spark, texts, others=400):
+    """The revealing terms of made-up letters among everyday texts."""
+    everyday = [f"Dear all, note {n % 20} is here. Regards{'!' * n}" for n in range(others)]
+    return dict(rows_of(sanitising.revealing_terms(documents(spark, texts + everyday))))
+
+
+def test_a_name_is_revealing_in_one_or_two_letters_and_in_an_unchanging_signature(spark):
+    texts = ["Regards Onslet a@example.org", *["Regards Copwell b@example.org"] * 30]
+    texts += [f"Note {n}. Regards Twyfor c@example.org" for n in range(2)]
+    texts += [f"Note {n} {'is here ' * 5} Regards Signam d@example.org" for n in range(20)]
+    names = [b"onslet", b"copwell", b"twyfor", b"signam"]
+    assert revealed(spark, texts) == dict.fromkeys(names, 1.0)
+
+
+def test_the_same_share_is_revealing_on_much_evidence_but_not_on_little(spark):
+    texts = ["Seldom a@example.org", "Seldom here"]
+    texts += [f"Often {n} {ending}" for n in range(6) for ending in ("b@example.org", "here")]
+    assert set(revealed(spark, texts, others=600)) == {b"often"}
+
+
 def test_documents_keep_their_columns_and_overlapping_identifiers_go_together(spark):
     texts = ["to 4111111111111111@example.org or +44 20 7946 0000!", "clean", None]
     texts.append("10.0.0.1 4111111111111111")
