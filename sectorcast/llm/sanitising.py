@@ -1,15 +1,16 @@
 """Removing personal data, and the words that would give it away, by information content.
 
 The protected entities are the identifiers in the corpus. An entity ``e`` carries ``-log p(e)`` of
-information, and a term ``t`` found near it discloses ``log(p(e, t) / (p(e) p(t)))`` of that, with
-all probabilities taken as shares of all documents. The ratio of the two is the term's disclosure: 1
-for a name that only ever stands beside one address, and about 0 for an everyday word. See Sánchez
+information, and a term ``t`` in the same text discloses ``log(p(e, t) / (p(e) p(t)))`` of that, all
+probabilities being shares of all documents. The ratio of the two is the term's disclosure: 1 for a
+name that only ever occurs with one address, and about 0 for an everyday word. See Sánchez
 and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization" (2016).
 
 Every pair is scored, however seldom it was seen. As few sightings overstate ``p(e | t)``, that
-share is also smoothed towards ``p(e)``, and a term is revealing if its disclosure stands up to that.
+share is also smoothed towards ``p(e)``, and a term is revealing if its disclosure withstands that.
 
-Only counts are shuffled, and the few texts that may hold a revealing term.
+Only counts are shuffled, the words of texts with an identifier, and the texts that may hold a
+revealing term.
 """
 
 from __future__ import annotations
@@ -37,6 +38,14 @@ from sectorcast.sources.scratch import Steps, materialize
 
 _TERM = re.compile(r"[A-Za-z0-9\x80-\U0010FFFF]+")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SIGHTING = pa.struct(
+    {
+        "digest": pa.int64(),
+        "entities": pa.list_(pa.int64()),
+        "words": pa.list_(pa.binary()),
+        "distances": pa.list_(pa.int32()),
+    }
+)
 _SPARK_HASH_SEED = 42
 _MAX_FILTER_BITS = 26
 
@@ -45,16 +54,20 @@ _MAX_FILTER_BITS = 26
 class Policy:
     """What counts as revealing, and what is done about it.
 
-    A term is near an entity within ``context_words`` on either side.
     A term is revealing if its disclosure reaches ``generalise_from``, both as observed and with
     ``prior_documents`` imagined ones in which it meets the entity only by chance. Texts that share
-    a passage each weigh against those, and exact copies of a text weigh as one. A revealing term
-    becomes [NAME], [NUMBER] or [WORD], and from an observed ``remove_from`` it is deleted. Only
-    texts with an identifier are touched, unless ``everywhere`` is set.
+    a passage each weigh against those, and exact copies of a text weigh as one.
+
+    Any word of a text meets its identifiers once, related or not. So the text in which a pair is
+    closest, ``d`` words apart, weighs ``d ** -distance_decay``, and every further one weighs 1 at
+    any distance. A decay of 0 takes all the rarest words of a text with an identifier.
+
+    A revealing term becomes [NAME], [NUMBER] or [WORD], and from an observed ``remove_from`` it is
+    deleted. Only texts with an identifier are touched, unless ``everywhere`` is set.
     """
 
-    context_words: int = 8
     prior_documents: float = 2.0
+    distance_decay: float = 1.0
     generalise_from: float = 0.8
     remove_from: float = 0.99
     everywhere: bool = False
@@ -63,25 +76,20 @@ class Policy:
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``word`` and greatest ``disclosure`` of every term that the policy would not leave."""
     texts = docs.select(decodable()).fillna("")
-    sight = partial(_sightings, context_words=policy.context_words)
-    sightings = texts.mapInArrow(sight, "entity long, word binary, digest long")
-    pairs = sightings.groupBy("entity", "word").agg(
-        F.count("*").alias("together"), F.count_distinct("digest").alias("pair_texts")
-    )
+    total = texts.count()
+    sightings = texts.mapInArrow(_sightings, from_arrow_type(_SIGHTING))
+    sightings = sightings.groupBy(*sightings.columns).agg(F.count("*").alias("copies"))
     with Steps() as steps:
-        pairs = steps.materialize(pairs)
-        entities = pairs.where("word IS NULL").selectExpr(
-            "entity", "together AS with_entity", "pair_texts AS entity_texts"
-        )
-        pairs = pairs.where("word IS NOT NULL")
+        sightings = steps.materialize(sightings)
+        pairs = steps.advance(sightings, _possible_pairs(sightings, total, policy, steps))
         count = partial(_count_documents, wanted=_TermFilter(pairs))
         terms = texts.mapInArrow(count, "word binary, count long")
         terms = steps.materialize(terms.groupBy("word").agg(F.sum("count").alias("with_term")))
 
-        pairs = look_up(look_up(pairs, entities, ["entity"], "word"), terms, ["word"], "entity")
-        total, together = texts.count(), F.col("together")
-        rated = pairs.where(_reveals(together, F.col("pair_texts"), total, policy))
-        rated = rated.select("word", _observed(together, total).alias("disclosure"))
+        share = F.col("together") / F.greatest("with_term", "together")
+        reveals = _reveals(share, F.col("pair_texts"), F.col("distance"), total, policy)
+        rated = look_up(pairs, terms, ["word"], "entity").where(reveals)
+        rated = rated.select("word", _observed(share, total).alias("disclosure"))
         return materialize(rated.groupBy("word").agg(F.max("disclosure").alias("disclosure")))
 
 
@@ -164,22 +172,60 @@ class _TermFilter:
         return (bitmap[slots >> 6] >> (slots & 63) & 1).astype(bool)
 
 
+def _possible_pairs(sightings: DataFrame, total: int, policy: Policy, steps: Steps) -> DataFrame:
+    """The counts of entities and words over whole texts, for all pairs that could be revealing.
+
+    Disclosure only grows with the evidence and with ``p(e | t)``. So a pair is left out only if it
+    would fail even if its word occurred nowhere else.
+    """
+    certain, entity_texts, distance = F.lit(1.0), F.col("entity_texts"), F.col("distance")
+    met = sightings.join(_mentions(sightings, steps), "digest")
+    met = met.selectExpr("*", "inline(arrays_zip(words, distances)) AS (word, distance)")
+    nearest_possible = F.when(entity_texts == 1, distance).otherwise(1)
+    met = met.where(_reveals(certain, entity_texts, nearest_possible, total, policy))
+    pairs = met.groupBy("entity", "word", "with_entity", "entity_texts").agg(
+        F.sum("copies").alias("together"),
+        F.count("*").alias("pair_texts"),
+        F.min("distance").alias("distance"),
+    )
+    possible = _reveals(certain, F.col("pair_texts"), distance, total, policy)
+    return pairs.where(distance.isNotNull() & possible)
+
+
+def _mentions(sightings: DataFrame, steps: Steps) -> DataFrame:
+    """The entities of each text, with the documents and the distinct texts that they are in.
+
+    Entities in exactly the same texts score alike, so one stands for all. A directory page is thus
+    not paired with its words once for every address that only it holds.
+    """
+    mentions = sightings.select("digest", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("entity_texts"),
+        F.bit_xor("digest").alias("found_in"),
+    )
+    alike = entities.groupBy("with_entity", "entity_texts", "found_in")
+    entities = steps.materialize(alike.agg(F.min("entity").alias("entity")).drop("found_in"))
+    mentions = look_up(mentions.drop("copies"), entities, ["entity"], "digest")
+    return steps.materialize(mentions.where("with_entity IS NOT NULL"))
+
+
 def _disclosure(given_term: Column, overall: Column) -> Column:
     """From ``p(e | t)`` and ``p(e)``; null for an entity that carries no information."""
     return 1 - F.try_divide(F.ln(given_term), F.ln(overall))
 
 
-def _observed(together: Column, total: int) -> Column:
-    return _disclosure(together / F.col("with_term"), F.col("with_entity") / total)
+def _observed(share: Column, total: int) -> Column:
+    return _disclosure(share, F.col("with_entity") / total)
 
 
-def _reveals(together: Column, pair_texts: Column, total: int, policy: Policy) -> Column:
-    """The verdict on a pair in ``together`` documents, which have ``pair_texts`` distinct texts."""
+def _reveals(share: Column, texts: Column, distance: Column, total: int, policy: Policy) -> Column:
+    """The verdict on a pair in ``share`` of its word's documents, with that many distinct texts."""
     chance, prior = F.col("entity_texts") / total, policy.prior_documents
-    term_texts = F.col("with_term") * (pair_texts / together)
-    smoothed = _disclosure((pair_texts + prior * chance) / (term_texts + prior), chance)
+    evidence = texts - 1 + F.pow(distance, -float(policy.distance_decay))
+    smoothed = _disclosure((evidence + prior * chance) / (evidence / share + prior), chance)
     threshold = policy.generalise_from
-    return (_observed(together, total) >= threshold) & (smoothed >= threshold)
+    return (_observed(share, total) >= threshold) & (smoothed >= threshold)
 
 
 def _terms(text: str) -> list[bytes]:
@@ -194,34 +240,32 @@ def _with_identifiers(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
             yield place, text, spans
 
 
-def _sightings(batches: Iterator[pa.RecordBatch], context_words: int) -> Iterator[pa.RecordBatch]:
-    """Once per document: each entity with a null word, and with every word near it."""
+def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in ragged.chunks(batches):
-        entities, words, digests = [], [], []
-        for _, text, spans in _with_identifiers(chunk["text"]):
-            digest = xxhash.xxh64_intdigest(text.encode())
-            for entity, word in _neighbours(text, spans, context_words):
-                entities.append(entity)
-                words.append(word)
-                digests.append(digest)
-        entity, digest = (np.array(h, np.uint64).view(np.int64) for h in (entities, digests))
-        word = pa.array(words, pa.binary())
-        yield pa.record_batch({"entity": entity, "word": word, "digest": digest})
-
-
-def _neighbours(text: str, spans: list[Span], reach: int) -> set[tuple[int, bytes | None]]:
-    """Each entity with a null word, and with the words near any of its mentions."""
-    words, mentions, cursor = [], [], 0
+        rows = [_sighting(text, spans) for _, text, spans in _with_identifiers(chunk["text"])]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _SIGHTING))
+
+
+def _sighting(text: str, spans: list[Span]) -> tuple[int, list[int], list[bytes], list[int | None]]:
+    """A text's digest, entities and distinct words, and each word's distance from an identifier.
+
+    Words only inside identifiers have none, but count here as they do for a term's own documents.
+    """
+    gaps, cursor = [], 0
     for span in sorted(spans, key=lambda span: span.start):
-        words += _terms(text[cursor : span.start])
-        mentions.append((xxhash.xxh64_intdigest(canonical(text, span).encode()), len(words)))
+        gaps.append(_terms(text[cursor : span.start]))
         cursor = max(cursor, span.end)
-    words += _terms(text[cursor:])
-    return {
-        (entity, word)
-        for entity, place in mentions
-        for word in (None, *words[max(place - reach, 0) : place + reach])
-    }
+    gaps.append(_terms(text[cursor:]))
+    nearest = dict.fromkeys(_terms(text))
+    for outwards in (*map(reversed, gaps[:-1]), *gaps[1:]):
+        for distance, word in enumerate(outwards, 1):
+            nearest[word] = min(distance, nearest.get(word) or distance)
+    entities = sorted({_hash(canonical(text, span)) for span in spans})
+    return _hash(text), entities, list(nearest), list(nearest.values())
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(text.encode()), "big", signed=True)
 
 
 def _count_documents(

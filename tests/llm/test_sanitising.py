@@ -5,6 +5,7 @@ All names, addresses and numbers here are made up for the test.
 
 import hashlib
 import re
+from collections import Counter, defaultdict
 from math import log
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sectorcast.llm import sanitising
-from sectorcast.llm.identifiers import HINT, KINDS, find_identifiers
+from sectorcast.llm.identifiers import HINT, KINDS, canonical, find_identifiers
 from tests.llm.corpora import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -110,6 +111,49 @@ def test_the_same_share_is_revealing_on_much_evidence_but_not_on_little(spark):
     assert set(revealed(spark, texts, others=600)) == {b"often"}
 
 
+def test_a_name_is_revealing_however_far_it_stands_from_the_address(spark):
+    body = "note is here " * 50
+    texts = [f"Dear Farlow, {n} {body} a@example.org" for n in range(4)]
+    texts += [f"Dear Mixley, {n} {body * (n % 2)} b@example.org" for n in range(6)]
+    texts += [f"Dear {'all' if n else 'Inwick'}, {n} {body} inwick@example.org" for n in range(9)]
+    texts.append(f"Happenstance {body} c@example.org")
+    assert revealed(spark, texts) == dict.fromkeys([b"farlow", b"mixley", b"inwick"], 1.0)
+
+
+def test_pruning_gives_the_terms_of_scoring_every_pair(spark, sample_dir):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].fill_null("").to_pylist()
+    texts += [" ".join(f"Name{n} box{n}@example.org" for n in range(size)) for size in (5, 40, 40)]
+
+    def words(text):
+        return re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
+
+    def distances(text):
+        spans, masked = find_identifiers(text), list(text)
+        for _, start, end in spans:
+            masked[start:end] = " " * (end - start)
+        gaps = [len(words("".join(masked[: span.start]))) - 0.5 for span in spans]
+        for place, word in enumerate(words("".join(masked))):
+            yield word, min(abs(place - gap) + 0.5 for gap in gaps)
+
+    def counted(some):
+        return Counter(word for text in some for word in set(words(text)))
+
+    with_term, holders, expected = counted(texts), defaultdict(list), {}
+    for text in texts:
+        for entity in {canonical(text, span) for span in find_identifiers(text)}:
+            holders[entity].append(text)
+    for held in holders.values():
+        together, distinct, chance = counted(held), counted(set(held)), len(set(held)) / len(texts)
+        for word, distance in (use for text in held for use in distances(text)):
+            share, evidence = together[word] / with_term[word], distinct[word] - 1 + 1 / distance
+            observed = 1 - log(share) / log(len(held) / len(texts))
+            smoothed = (evidence + 2 * chance) / (evidence / share + 2)
+            if min(observed, 1 - log(smoothed) / log(chance)) >= 0.8:
+                expected[word] = max(observed, expected.get(word, 0))
+    terms = sanitising.revealing_terms(documents(spark, texts))
+    assert b"name39" in expected and dict(rows_of(terms)) == pytest.approx(expected)
+
+
 def test_documents_keep_their_columns_and_overlapping_identifiers_go_together(spark):
     texts = ["to 4111111111111111@example.org or +44 20 7946 0000!", "clean", None]
     texts.append("10.0.0.1 4111111111111111")
