@@ -48,7 +48,8 @@ class TreeSettings:
     variable and joins the wildcard ``*``, unless its labels stray over ``max_deviation`` standard
     deviations from theirs. Other branches with ``min_labels`` merge, as ``{first..last}``, if their
     shares of blocked labels are too alike for that many labels to tell apart. Segments beyond
-    ``max_depth`` are ``**``. Purity is smoothed with ``prior_labels`` imagined labels, of which
+    ``max_depth`` are ``**`` where they cannot change the verdict, and are followed to any depth
+    where they can. Purity is smoothed with ``prior_labels`` imagined labels, of which
     ``prior_purity`` are blocked at the root, and a template is rejected from ``reject_from``.
     """
 
@@ -109,15 +110,16 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
             F.count_if(F.col("label") == "block").alias("blocked"),
         )
         shapes = steps.materialize(shapes)
-        depth = shapes.select(F.max(F.size(F.split("shape", "/")))).first()[0] or 0
         roots = steps.materialize(shapes.groupBy("host").agg(*_node_totals()))
         placed = look_up(shapes, roots, ["host"], "shape").withColumns(
             {"template": F.lit(""), "prior": F.lit(settings.prior_purity)}
         )
-        placed = steps.advance(shapes, placed)
-        for level in range(depth):
+        placed = steps.advance(shapes, placed.withColumn("ahead", F.split("shape", "/")))
+        level = 0
+        while not placed.where(F.size("ahead") > 0).isEmpty():
             with Steps() as for_level:
                 placed = steps.advance(placed, _descend(placed, level, settings, for_level))
+            level += 1
         purity = _smoothed(F.col("node_blocked"), F.col("node_labelled"), settings)
         template = F.expr(f"coalesce(nullif(replace(template, '/{_END}'), ''), '/') AS template")
         return materialize(placed.select("host", "shape", template, purity.alias("purity")))
@@ -138,7 +140,7 @@ def judge_urls(
     one wins. Repeated URLs count each time and each get their row. URLs of any length are matched
     whole, a host without labels is allowed, and no pages give no rows.
     """
-    urls = apply_rules(pages, rules, label).withColumn("shape", _shape(settings.max_depth))
+    urls = apply_rules(pages, rules, label).withColumn("shape", _shape())
     judged = look_up(urls, learn_templates(urls, settings), ["host", "shape"], "page_id")
     learned = F.when(F.col("purity") >= settings.reject_from, "block").otherwise("allow")
     verdict = F.coalesce("ruling", learned).alias("verdict")
@@ -150,12 +152,11 @@ def run_url_verdicts(spark: SparkSession, data_dir: str, **settings: float) -> D
     return judge_urls(read_corpus(spark, data_dir, "pages"), settings=TreeSettings(**settings))
 
 
-def _shape(max_depth: int) -> Column:
+def _shape() -> Column:
     """A path's segments, with placeholders for hexadecimal ids and numbers, and the end mark."""
     masked = F.regexp_replace("path", r"(?<=/)[0-9A-Fa-f-]{16,}+(?![^/.])", "{id}")
     segments = F.array_remove(F.split(F.regexp_replace(masked, "[0-9]+", "{n}"), "/"), "")
-    tail = F.when(F.size(segments) > max_depth, "**")
-    return F.concat_ws("/", F.slice(segments, 1, max_depth), tail, F.lit(_END))
+    return F.concat_ws("/", segments, F.lit(_END))
 
 
 def _node_totals() -> list[Column]:
@@ -167,11 +168,14 @@ def _smoothed(blocked: Column, labelled: Column, settings: TreeSettings) -> Colu
 
 
 def _descend(placed: DataFrame, level: int, settings: TreeSettings, steps: Steps) -> DataFrame:
-    """Move every shape that has a segment at ``level`` from its node to the child for it."""
+    """Move every shape that has segments ``ahead`` from its node to the child for the next."""
     node = ["host", "template"]
     carried = [*(f"node_{count}" for count in _COUNTS), "prior"]
-    placed = placed.withColumn("segment", F.get(F.split("shape", "/"), level))
-    moving = placed.where("segment IS NOT NULL")
+    moving = placed.where(F.size("ahead") > 0)
+    if level < settings.max_depth:
+        moving = _take(moving, F.lit(1))
+    else:
+        moving = steps.materialize(_take_deep(moving, node, settings, steps))
     branches = moving.groupBy(*node, "segment", *carried).agg(
         *[F.sum(count).alias(count) for count in _COUNTS]
     )
@@ -197,11 +201,45 @@ def _descend(placed: DataFrame, level: int, settings: TreeSettings, steps: Steps
     routed = look_up(moving.drop(*carried), routes, [*node, "segment"], "shape")
     moved = look_up(routed, steps.materialize(children), [*node, "child"], "shape")
     moved = moved.withColumn("template", F.concat_ws("/", "template", "name"))
-    return placed.where("segment IS NULL").unionByName(moved.drop("child", "name")).drop("segment")
+    return placed.where(F.size("ahead") == 0).unionByName(moved.drop("child", "name", "segment"))
+
+
+def _take(moving: DataFrame, count: Column) -> DataFrame:
+    """Take the first ``count`` segments off those ``ahead``, as one ``segment``."""
+    segment = F.array_join(F.slice("ahead", 1, count), "/")
+    ahead = F.slice("ahead", count + 1, F.size("ahead"))
+    return moving.withColumns({"segment": segment, "ahead": ahead})
+
+
+def _take_deep(
+    moving: DataFrame, node: list[str], settings: TreeSettings, steps: Steps
+) -> DataFrame:
+    """Take all the rest as ``**`` at a settled node, and elsewhere all that its shapes share.
+
+    An only child has the counts and the prior of its parent, so a shared run can be one step.
+    """
+    ends = moving.groupBy(*node).agg(F.min("ahead").alias("low"), F.max("ahead").alias("high"))
+    fork = "nullif(array_position(zip_with(low, high, (a, b) -> a <=> b), false), 0)"
+    runs = ends.selectExpr(*node, f"int(coalesce({fork} - 1, size(low))) AS shared")
+    moving = look_up(moving, steps.materialize(runs), node, "shape")
+    moving = moving.withColumn("settled", _settled(settings) & (F.size("ahead") > 1))
+    count = F.when(F.col("settled"), F.size("ahead")).otherwise(F.greatest("shared", F.lit(1)))
+    segment = F.when(F.col("settled"), "**").otherwise(F.col("segment"))
+    return _take(moving, count).withColumn("segment", segment).drop("shared", "settled")
+
+
+def _settled(settings: TreeSettings) -> Column:
+    """Whether every template below a node would get the node's own verdict.
+
+    Below labels that all agree, purity only moves towards them; with at most one it stays as it is.
+    """
+    blocked, labelled = F.col("node_blocked"), F.col("node_labelled")
+    rejected = _smoothed(blocked, labelled, settings) >= settings.reject_from
+    return (labelled <= 1) | (blocked == F.when(rejected, labelled).otherwise(0))
 
 
 def _child(settings: TreeSettings) -> Column:
-    """A branch's own segment, or a key for those it merges with; no segment holds a slash."""
+    """A branch's own segment, or a key for those it merges with; only keys start with a slash."""
     share = F.try_divide("node_blocked", "node_labelled")
     others = F.try_divide(F.expr("node_labelled - labelled"), F.expr("node_labelled - 1"))
     variance = F.col("labelled") * share * (1 - share) * others

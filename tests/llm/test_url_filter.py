@@ -1,12 +1,13 @@
 """URL rules and path templates on worked examples. All hosts are made up."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from sectorcast.llm.url_filter import Rule, apply_rules, judge_urls, run_url_verdicts
-from tests.support import plan_of, rows_of
+from sectorcast.llm.url_filter import Rule, TreeSettings, apply_rules, judge_urls, run_url_verdicts
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def pages(spark, labelled):
@@ -73,6 +74,33 @@ def test_labels_spread_through_wildcards_and_merged_branches(spark):
     assert judge_urls(table.limit(0)).isEmpty()
 
 
+def test_labels_that_differ_only_deep_in_the_path_are_told_apart(spark):
+    marks = {"casino": "block", "news": "allow"}
+    stems = ["x://deep.net/a/b/c/d/e/f", "x://deeper.net" + "/x" * 5_000]
+    folders = {f"{stem}/{topic}": mark for stem in stems for topic, mark in marks.items()}
+    labelled = [(f"{folder}/{n}", mark) for folder, mark in folders.items() for n in range(12)]
+    labelled += [("x://torn.net" + "/y" * 5_000, mark) for mark in marks.values()]
+    table = pages(spark, [(f"{folder}/777", None) for folder in folders] + labelled)
+    judged = judge_urls(table, rules=(), label=F.col("mark")).orderBy("page_id").head(len(folders))
+    assert [row.verdict for row in judged] == list(folders.values())
+    assert all(row.template == row.path.replace("777", "**") for row in judged)
+
+
+def test_folding_the_rest_of_a_path_changes_no_verdict(spark):
+    draw, labelled = random.Random(1), []
+    for host in range(60):
+        weights = draw.choice([(1, 0, 1), (0, 1, 1), (4, 1, 2), (1, 1, 20)])
+        for mark in draw.choices(["block", "allow", None], weights, k=draw.randint(5, 40)):
+            path = "/".join(draw.choices("aaab", k=draw.randint(host % 4, 3)))
+            labelled.append((f"x://h{host}.net/{path}", mark))
+    folded, full = (
+        judge_urls(pages(spark, labelled), (), F.col("mark"), TreeSettings(max_depth=depth))
+        for depth in (0, 9)
+    )
+    assert_same_rows(folded.select("page_id", "verdict"), full.select("page_id", "verdict"))
+    assert not folded.where(F.col("template").endswith("**")).isEmpty()
+
+
 def test_the_job_judges_every_page_without_python_in_the_plan(spark, sample_dir):
     result = run_url_verdicts(spark, sample_dir)
     judged = result.where("verdict IN ('allow', 'block') AND purity BETWEEN 0 AND 1")
