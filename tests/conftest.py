@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from sectorcast.operators.routing import RoadNetwork
 from sectorcast.session import build_session
 from sectorcast.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -51,6 +52,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def road_copies(monkeypatch):
+    """How many copies of the road network each call for some has asked for."""
+    copies, links_for = [], RoadNetwork.links_for
+
+    def counting(network, scopes):
+        copies.append(scopes.count())
+        return links_for(network, scopes)
+
+    monkeypatch.setattr(RoadNetwork, "links_for", counting)
+    return copies
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
