@@ -135,6 +135,17 @@ def with_patch(rows: DataFrame, radius_km: float, name: str) -> DataFrame:
     return rows.withColumn("_at", position_km("point")).select(*rows.columns, cell.alias(name))
 
 
+def with_tile(rows: DataFrame, side_km: float, max_rows: int = MAX_CELL_ROWS) -> DataFrame:
+    """Add a ``tile``, which at most about ``max_rows`` distinct points of one cell share."""
+    side = f"{float(max(side_km, _SMALLEST_RADIUS_KM))}D"
+    placed = rows.withColumn("_at", position_km("point")).withColumn(
+        "_cell", _cell(f"_at.{axis} / {side}" for axis in _AXES)
+    )
+    slices = placed.groupBy("_cell").agg(F.ceil(F.count("*") / max_rows).alias("_slices"))
+    tile = F.expr("xxhash64(_cell, pmod(xxhash64(point), _slices)) AS tile")
+    return placed.join(slices, "_cell").select(*rows.columns, tile)
+
+
 def touch_graph(
     rows: DataFrame, radius_km: float, on: Sequence[str], max_cell_rows: int = MAX_CELL_ROWS
 ) -> tuple[DataFrame, DataFrame]:

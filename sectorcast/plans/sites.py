@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from sectorcast.functions.numeric import precise_mean
 from sectorcast.functions.weather import degree_days, real_speed
 from sectorcast.operators.latest import current_daily
 from sectorcast.operators.skew import sliced_join
-from sectorcast.operators.spatial import nearest, within_distance
+from sectorcast.operators.spatial import nearest, with_tile, within_distance
+from sectorcast.parallel import shuffle_partitions
 from sectorcast.sources.scratch import materialize
 from sectorcast.sources.tables import read_daily, read_table
 from sectorcast.sources.warehouse import Warehouse
@@ -20,6 +23,9 @@ HEATED_KINDS = ("warehouse", "office")
 BUDGET_SHARES = "heating_budget_shares"
 UNBUDGETED_SITES = "unbudgeted_sites"
 
+# A task adds up about this many estimates at most, so that its sums stay in memory.
+_ESTIMATES_PER_TASK = 500_000
+
 
 def monthly_degree_days(daily: DataFrame) -> DataFrame:
     """Per sector and month, the forecast dates and the sum of their heating degree days."""
@@ -75,7 +81,9 @@ def site_forecast_interpolation(
     """Each site's daily temperatures and wind, from the forecasts within ``radius_km`` of it.
 
     A forecast weighs one over its squared distance, of at least ``least_km``. Distances are worked
-    out once per pair of distinct points, not per date, site or sector.
+    out once per pair of distinct points, not per date, site or sector. A point's forecasts are sent
+    once to each tile of sites that needs them, and meet the single sites only within the task that
+    adds them up.
     """
     speed = "wind_speed_approx_local_midday"
     measures = {name: F.col(name) for name in ("max_temperature_day", "min_temperature_night")}
@@ -89,9 +97,18 @@ def site_forecast_interpolation(
         )
     )
     spots = sites.where(is_valid_point()).select("site_id", "point")
-    near = within_distance(
-        spots.select("point").distinct(), sources.select("other_point").distinct(), radius_km
-    ).withColumn("weight", F.pow(F.greatest("distance_km", F.lit(least_km)), -2))
+    tiled = with_tile(spots.select("point").distinct(), 4 * radius_km)
+    served = materialize(
+        within_distance(tiled, sources.select("other_point").distinct(), radius_km)
+        .withColumn("weight", F.pow(F.greatest("distance_km", F.lit(least_km)), -2))
+        .groupBy("tile", "other_point")
+        .agg(F.expr("collect_list((point.lon, point.lat, weight)) AS served"))
+    )
+    series = sources.groupBy("other_point", F.year("validity_date").alias("year")).agg(
+        F.collect_list(F.struct(sources.drop("other_point").columns)).alias("series")
+    )
+    most_estimates = spots.count() * sources.select("validity_date").distinct().count()
+    tasks = max(ceil(most_estimates / _ESTIMATES_PER_TASK), shuffle_partitions(sites.sparkSession))
 
     def estimate(name: str) -> Column:
         """The weighted mean, which rounding must not carry outside the values used."""
@@ -99,9 +116,13 @@ def site_forecast_interpolation(
         return F.expr(f"least(greatest({mean}, min({name})), max({name})) AS {name}")
 
     estimates = (
-        near.join(sources, "other_point")
-        .groupBy("point", "validity_date")
+        served.join(series, "other_point")
+        .repartition(tasks, "tile", "year")
+        .selectExpr("tile", "year", "series", "inline(served)")
+        .selectExpr("tile", "year", "lon", "lat", "weight", "inline(series)")
+        .groupBy("tile", "year", "lon", "lat", "validity_date")
         .agg(F.sum("sectors").alias("sectors"), *map(estimate, measures))
+        .select(F.struct("lon", "lat").alias("point"), "validity_date", "sectors", *measures)
     )
     at_sites = sliced_join(estimates, spots, ["point"])
     return at_sites.select("site_id", "validity_date", "sectors", *measures)

@@ -3,7 +3,7 @@
 import random
 
 from sectorcast.operators.latest import SECTOR_DAY, with_keys
-from sectorcast.plans import outliers, revisions
+from sectorcast.plans import outliers, revisions, sites
 from sectorcast.sources.tables import read_daily, read_table
 from sectorcast.star.audit import audit_star
 from sectorcast.star.fact import forecast_view
@@ -53,3 +53,20 @@ def test_clearing_rows_in_a_dense_town_loses_no_outlier(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, {"forecast_daily": rows})
     found = outliers.spatial_temperature_outliers(read_daily(spark, data_dir), max_patch_rows=50)
     assert assert_matches_statement(found, data_dir, "spatial_temperature_outliers") > 100
+
+
+def test_sites_of_a_dense_town_get_all_their_sources_in_both_years(spark, tmp_path):
+    draw = random.Random(4)
+    sizes = [0] * 70 + [0.003] * 1200 + [0.4] * 100
+    points = [(draw.gauss(1, size), draw.gauss(50, size)) for size in sizes]
+    tables = {
+        "company_sites": [(n, "shop", "", None, point) for n, point in enumerate(points)],
+        "forecast_daily": [
+            forecast(f"S{n}", day, max_temperature_day=draw.randrange(20), point=point)
+            for n, point in enumerate(points[-130:])
+            for day in ("2023-12-31", "2024-01-01")
+        ],
+    }
+    data_dir = write_data_folder(tmp_path, tables)
+    found = sites.run_site_forecast_interpolation(spark, data_dir)
+    assert assert_matches_statement(found, data_dir, "site_forecast_interpolation") == 2740

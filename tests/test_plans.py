@@ -52,6 +52,12 @@ def test_hourly_rows_are_folded_into_days_before_any_sort_or_shuffle(large, samp
     assert "Sort" not in below_first_shuffle
 
 
+def test_forecasts_are_not_shuffled_once_they_are_paired_with_sites(large, awkward_dir):
+    plan = plan_of(JOBS["site_forecast_interpolation"](large, awkward_dir))
+    assert "partial_sum(sectors" in plan
+    assert not re.search(r"Exchange .*\n.*partial_sum\(sectors", plan)
+
+
 def test_only_the_columns_that_can_decide_a_result_are_read(large, sample_dir):
     plan = plan_of(JOBS["freeze_thaw_days"](large, sample_dir))
     assert re.search(r"ReadSchema: struct<pc_sect.*min_temperature_night:decimal\(6,2\)>", plan)
