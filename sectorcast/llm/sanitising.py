@@ -19,7 +19,7 @@ import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,14 +63,14 @@ class Policy:
     any distance. A decay of 0 takes all the rarest words of a text with an identifier.
 
     A revealing term becomes [NAME], [NUMBER] or [WORD], and from an observed ``remove_from`` it is
-    deleted. Only texts with an identifier are touched, unless ``everywhere`` is set.
+    deleted. That holds in every text; without ``everywhere``, only in those with an identifier.
     """
 
     prior_documents: float = 2.0
     distance_decay: float = 1.0
     generalise_from: float = 0.8
     remove_from: float = 0.99
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -154,12 +154,16 @@ def run_personal_data(spark: SparkSession, data_dir: str, **policy: float) -> Da
 
 
 class _TermFilter:
-    """A bitmap of at most 8 MB that passes all words of a table and few others."""
+    """A bitmap of at most 8 MB that passes all words of a table and few others.
+
+    A word has two bits in one cell, as an everyday word that passed would hold up most texts.
+    """
 
     def __init__(self, table: DataFrame) -> None:
         bits = min(table.count().bit_length() + 12, _MAX_FILTER_BITS)
-        slots = table.select(F.pmod(F.xxhash64("word"), F.lit(1 << bits)).alias("slot"))
-        cells = slots.groupBy(F.expr("slot >> 6")).agg(F.expr("bit_or(1L << int(slot & 63))"))
+        hashes = table.select(F.xxhash64("word").alias("hash"))
+        marks = F.expr("bit_or((1L << int(hash & 63)) | (1L << int(hash >>> 58)))")
+        cells = hashes.groupBy(F.expr(f"pmod(hash, {1 << bits}) >> 6")).agg(marks)
         places, values = cells.toArrow().columns
         bitmap = np.zeros(1 << (bits - 6), np.int64)
         bitmap[places.to_numpy()] = values.to_numpy()
@@ -168,8 +172,9 @@ class _TermFilter:
     def passes(self, words: Collection[bytes]) -> np.ndarray:
         bitmap = self._bitmap.value
         hashes = map(xxhash.xxh64_intdigest, words, repeat(_SPARK_HASH_SEED))
-        slots = np.fromiter(hashes, np.uint64, len(words)).view(np.int64) % (64 * len(bitmap))
-        return (bitmap[slots >> 6] >> (slots & 63) & 1).astype(bool)
+        hashes = np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
+        cells = bitmap[(hashes >> 6) % len(bitmap)]
+        return (cells >> (hashes & 63) & cells >> (hashes >> 58 & 63) & 1).astype(bool)
 
 
 def _possible_pairs(sightings: DataFrame, total: int, policy: Policy, steps: Steps) -> DataFrame:
@@ -287,11 +292,15 @@ def _screen(
 ) -> tuple[dict[int, list[Span]], dict[int, list[bytes]]]:
     """By place: the identifiers of the texts, and those of their words that may be revealing."""
     identifiers = {place: spans for place, _, spans in _with_identifiers(texts)}
+    if not everywhere:
+        texts = pc.if_else(np.isin(np.arange(len(texts)), list(identifiers)), texts, "")
+    words = Words(texts.fill_null(""), ALPHANUMERIC)
+    distinct, word = words.dictionary()
+    distinct = distinct.to_numpy(zero_copy_only=False)
+    uses = np.flatnonzero(suspicious.passes(distinct)[word])
     suspects = {}
-    for place in range(len(texts)) if everywhere else identifiers:
-        words = set(_terms(texts[place].as_py() or ""))
-        if passing := sorted(compress(words, suspicious.passes(words))):
-            suspects[place] = passing
+    for place, used in zip(*ragged.distinct_pairs(ragged.owners(words.counts)[uses], word[uses])):
+        suspects.setdefault(int(place), []).append(distinct[used])
     return identifiers, suspects
 
 

@@ -91,6 +91,11 @@ def test_revealing_terms_go_and_clean_documents_stay(spark, corpus, everywhere):
     assert len(rows) == len(corpus) and all(row[:2] in corpus for row in rows if not row[2])
 
 
+def test_a_revealing_term_also_goes_from_a_text_without_an_identifier(spark, corpus):
+    result = sanitising.sanitised_documents(documents(spark, corpus))
+    assert rows_of(result.where("doc_id = 4").select("text")) == [(f"[NAME] {prose(5, 30)}",)]
+
+
 def revealed(spark, texts, others=400):
     """The revealing terms of made-up letters among everyday texts."""
     everyday = [f"Dear all, note {n % 20} is here. Regards{'!' * n}" for n in range(others)]
