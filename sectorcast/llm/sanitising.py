@@ -82,9 +82,9 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     with Steps() as steps:
         sightings = steps.materialize(sightings)
         pairs = steps.advance(sightings, _possible_pairs(sightings, total, policy, steps))
-        count = partial(_count_documents, wanted=_TermFilter(pairs))
-        terms = texts.mapInArrow(count, "word binary, count long")
-        terms = steps.materialize(terms.groupBy("word").agg(F.sum("count").alias("with_term")))
+        terms = texts.mapInArrow(_count_documents, "word binary, count long")
+        terms = terms.groupBy("word").agg(F.sum("count").alias("with_term"))
+        terms = steps.materialize(terms.join(pairs.select("word").distinct(), "word", "semi"))
 
         share = F.col("together") / F.greatest("with_term", "together")
         reveals = _reveals(share, F.col("pair_texts"), F.col("distance"), total, policy)
@@ -273,16 +273,14 @@ def _hash(text: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(text.encode()), "big", signed=True)
 
 
-def _count_documents(
-    batches: Iterator[pa.RecordBatch], wanted: _TermFilter
-) -> Iterator[pa.RecordBatch]:
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's texts each word occurs, whatever the rest of the corpus holds."""
+
     def in_chunk(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
         words = Words(chunk["text"], ALPHANUMERIC)
         distinct, word = words.dictionary()
-        passing = wanted.passes(distinct.to_numpy(zero_copy_only=False))
-        uses = np.flatnonzero(passing[word])
-        _, used = ragged.distinct_pairs(ragged.owners(words.counts)[uses], word[uses])
-        return distinct.filter(passing), np.bincount(used, minlength=len(distinct))[passing]
+        _, used = ragged.distinct_pairs(ragged.owners(words.counts), word)
+        return distinct, np.bincount(used, minlength=len(distinct))
 
     return combine_counts(map(in_chunk, ragged.chunks(batches)))
 
