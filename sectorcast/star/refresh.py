refresh_restart: restart from the feeds already staged

Symptom: The restarted refresh read both feeds and wrote both staging tables again, although the stopped refresh had just staged the same rows.
Evidence: At 10 x sf0.1 two identical stages each copied 12,950,728 hourly rows, and at 12 task seconds each they were the costliest of the query.
Fix: refresh_star can be given staging that outlives a failed attempt, so the restart rebuilds all five tables from it and it is dropped afterwards; by default a refresh stages for itself as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1472 -> 1182 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.95 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6596 -> 5184 s, shuffle 14.83 -> 14.83 GB, spill 0.00 -> 0.00 GB, read 21.78 -> 17.82 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1699 -> 1504 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.29 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext, suppress
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 # The five tables of one load, by name.
 Star = dict[str, DataFrame]
 Progress = Callable[[str], None]
+Staging = Callable[[SparkSession, Source, Source], AbstractContextManager[list[DataFrame]]]
 
 STAR_TABLES = {**{d.name: d.schema for d in DIMENSIONS}, FACT_TABLE: schemas.FACT}
 
@@ -72,14 +74,34 @@ def write_star(
 
 
 def refresh_star(
-    warehouse: Warehouse, daily: Source, hourly: Source, progress: Progress = log.info
+    warehouse: Warehouse,
+    daily: Source,
+    hourly: Source,
+    progress: Progress = log.info,
+    staging: Staging = staged_feeds,
 ) -> Star:
     """Stage both sources, load the star from the staging tables, and drop those."""
-    with staged_feeds(warehouse.spark, daily, hourly) as staged:
+    with staging(warehouse.spark, daily, hourly) as staged:
         progress(FEEDS_STAGED)
         return load_star(warehouse, *staged, progress)
 
 
+@contextmanager
+def staging_for_restarts() -> Iterator[Staging]:
+    """A ``staging`` for ``refresh_star`` whose tables are dropped only when this block ends.
+
+    A refresh that is restarted on the same sources loads the rows that its first attempt staged,
+    without copying the feeds again. A copy that did not complete is made afresh.
+    """
+    with ExitStack() as kept:
+
+        @cache
+        def staged_once(spark: SparkSession, daily: Source, hourly: Source):
+            return nullcontext(kept.enter_context(staged_feeds(spark, daily, hourly)))
+
+        yield staged_once
+
+
 def read_star(warehouse: Warehouse) -> Star:
     """The five tables of the newest complete refresh."""
     snapshot = warehouse.snapshot()
@@ -110,7 +132,8 @@ def restart_drill(
     """Rehearse a failed refresh, and count the rows that a reader sees after each run.
 
     ``first`` loads the early deliveries. ``stopped`` starts on all of them and is ended between
-    the dimensions and the fact, so its counts must equal the first's. ``restarted`` completes.
+    the dimensions and the fact, so its counts must equal the first's. ``restarted`` builds all
+    five tables anew from the staging tables that ``stopped`` left, and completes.
     """
 
     def stop_before_fact(step: str) -> None:
@@ -123,10 +146,11 @@ def restart_drill(
     early = [delivered_between(feed, None, first_load_before) for feed in (daily, hourly)]
     refresh_star(warehouse, *early)
     first = visible_rows("first")
-    with suppress(_DrillStop):
-        refresh_star(warehouse, daily, hourly, stop_before_fact)
-    stopped = visible_rows("stopped")
-    refresh_star(warehouse, daily, hourly)
+    with staging_for_restarts() as staging:
+        with suppress(_DrillStop):
+            refresh_star(warehouse, daily, hourly, stop_before_fact, staging)
+        stopped = visible_rows("stopped")
+        refresh_star(warehouse, daily, hourly, staging=staging)
     return union_all([first, stopped, visible_rows("restarted")])
 
 

@@ -18,8 +18,10 @@ from sectorcast.star.refresh import (
     load_star,
     read_star,
     refresh_star,
+    restart_drill,
     run_fact_preview,
     run_refresh_restart,
+    staging_for_restarts,
 )
 from tests.builders import daily, forecast, hourly
 from tests.support import assert_same_rows, rows_of, text_rows
@@ -194,6 +196,36 @@ def test_the_restart_drill_shows_readers_only_complete_stars(spark, awkward_dir)
     assert not staging_folders(spark)
 
 
+def test_the_restart_does_not_read_the_feeds_again(spark, warehouse):
+    early, late = {"delivered_at": "2024-02-01"}, {"delivered_at": "2024-03-05"}
+    days = [forecast("A", "2024-02-02", **early), forecast(None, None, None, **late)] * 2
+    days.append(forecast("B", "2024-03-06", **late))
+    hours = [{"pc_sect": "A", **early}, late, late]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    feeds = [f.mapInArrow(counting, f.schema) for f in (daily(spark, *days), hourly(spark, *hours))]
+    counts = restart_drill(warehouse, *feeds, "2024-03-01")
+    facts = text_rows(counts.where(F.col("table_name") == FACT_TABLE), "run", "row_count")
+    assert facts == ["first 1", "stopped 1", "restarted 2"]
+    assert rows_read.value == 2 * (len(days) + len(hours))
+    assert not staging_folders(spark)
+
+
+def test_kept_staging_serves_only_its_own_sources_and_goes_after_a_failure(spark, feeds):
+    with pytest.raises(OSError), staging_for_restarts() as staging:
+        for sources in (feeds, (daily(spark), hourly(spark)), feeds):
+            with staging(spark, *sources) as staged:
+                assert [rows.count() for rows in staged] == [rows.count() for rows in sources]
+        assert len(staging_folders(spark)) == 2
+        raise OSError("made-up failure of the restart")
+    assert not staging_folders(spark)
+
+
 def test_one_dimension_is_not_rebuilt_under_an_existing_fact(loaded, feeds):
     with pytest.raises(ValueError, match="refresh the whole star"):
         store_dimension(loaded, LOCATION, feeds[0])
