stream_hourly_archive: drop repeats and lay out days in one shuffle

Symptom: Each batch crossed the network twice, once to drop repeats and once more to gather its rows by day for writing.
Evidence: At 10 x sf0.1 (0.03 GB read) those two shuffles wrote 180 and 195 MB of the 386 MB in all, and the first removed under 3 % of the rows.
Fix: One count by date plans slices of about 250,000 rows, and each task drops the repeats in its slice and writes it; crowded keys are thinned beforehand, and only the plan, at most 16 rows a date, is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 924 -> 742 s, shuffle 4.63 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.63 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 738 -> 605 MB; at 6 GB of input CPU 4198 -> 3024 s, shuffle 28.17 -> 9.82 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.91 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 738 -> 605 MB; with hot keys, at 1 GB of input CPU 916 -> 706 s, shuffle 4.48 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.86 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 705 -> 605 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorcast.functions.clock import date_of, hour_start, hours, in_seconds
 from sectorcast.loads.compaction import HOURLY_ARCHIVE, not_among
+from sectorcast.loads.slices import SLICE, SlicedPartitioning, Slices
 from sectorcast.loads.upsert import merge_newest
 from sectorcast.operators.hourly import HOURLY_FORECAST
 from sectorcast.sources.scratch import Steps
@@ -24,11 +25,13 @@ SILENT_AFTER_HOURS = 48
 
 def update_archive(release: Release, hourly: DataFrame, period: str) -> None:
     """Append the forecasts that the archive lacks, looking only where they would be stored."""
-    by = Partitioning("validity_date_and_time", release.period(HOURLY_ARCHIVE, period))
-    unseen = hourly.distinct()
+    by = SlicedPartitioning("validity_date_and_time", release.period(HOURLY_ARCHIVE, period))
+    # The hours of an issue travel together, as they compress far better that way.
+    slices = Slices(hourly, by.column, ["pc_sect", "issued_at"])
+    unseen = slices.thin_crowds(hourly, DataFrame.distinct)
     if HOURLY_ARCHIVE in release:
         unseen = not_among(unseen, release.read(HOURLY_ARCHIVE, by.partitions_of(hourly)))
-    release.append(HOURLY_ARCHIVE, unseen, by)
+    release.append(HOURLY_ARCHIVE, slices.deal(unseen).distinct().drop(SLICE), by)
 
 
 def archive_summary(archive: DataFrame) -> DataFrame:
